@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from deedline.catalog import Registry
-from deedline.plans import builders, features, market, measures, pricing, quality, staging
+from deedline.plans import builders, features, loads, market, measures, pricing, quality, staging
+from deedline.sources import csv_drop, landing, listings
 
 
 def _reg(spark: SparkSession, folder: str) -> Registry:
@@ -243,3 +244,37 @@ def check_unique(spark: SparkSession, folder: str) -> DataFrame:
 
 def check_accepted_values(spark: SparkSession, folder: str) -> DataFrame:
     return quality.accepted_value_failures(_reg(spark, folder).builder_scorecard)
+
+
+# loads and refreshes (these write tables under the session's warehouse folder)
+def ingest_feeds(spark: SparkSession, folder: str) -> DataFrame:
+    return loads.ingest_feeds(spark, folder)
+
+
+def build_marts(spark: SparkSession, folder: str) -> DataFrame:
+    return loads.build_marts(spark, folder)
+
+
+def nightly_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    return loads.nightly_refresh(spark, folder)
+
+
+def scrape_and_load(spark: SparkSession, folder: str) -> DataFrame:
+    return loads.scrape_and_load(spark, folder)
+
+
+def csv_drop_load(spark: SparkSession, folder: str) -> DataFrame:
+    return loads.csv_drop_load(spark, folder)
+
+
+# landed sources
+def listing_page_count(spark: SparkSession, folder: str) -> DataFrame:
+    return listings.listing_page_count(landing.read_table(spark, folder, landing.LISTING_PAGES))
+
+
+def listing_feed_rows(spark: SparkSession, folder: str, max_pages: int | None = None) -> DataFrame:
+    return listings.listing_feed_rows(landing.read_table(spark, folder, landing.LISTING_PAGES), max_pages)
+
+
+def landed_feed_rows(spark: SparkSession, folder: str) -> DataFrame:
+    return csv_drop.landed_feed_rows(landing.read_table(spark, folder, landing.FEED_FILES))

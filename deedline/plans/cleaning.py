@@ -69,12 +69,15 @@ def clean_projects(filings: DataFrame, order=SOURCE_ORDER, present=None) -> Data
     """Raw projects: typed dates and units, tidy names, normalised status, one row per id.
 
     ``present`` lists the landed columns that exist (all by default); a cleaning
-    step whose column is absent is skipped and the column stays null.
+    step whose column is absent is skipped and the column stays null. A
+    boolean column ``_units_present`` may say so row by row (for stacked files).
     """
     present = set(filings.columns if present is None else present)
     df = _order_columns(_ensure(filings, PROJECT_COLUMNS), order)
     pid = strip("project_id")
     units = coerce_units("approved_units") if "approved_units" in present else F.lit(None).cast("int")
+    if "_units_present" in filings.columns:
+        units = F.when(F.col("_units_present"), units)
     cleaned = df.select(
         pid.alias("project_id"),
         title_case("project_name").alias("project_name"),
