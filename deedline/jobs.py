@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from deedline.catalog import Registry
-from deedline.plans import builders, features, loads, market, measures, pricing, quality, staging
+from deedline.plans import builders, features, loads, market, measures, model, pricing, quality, staging, training
 from deedline.sources import csv_drop, landing, listings
 
 
@@ -278,3 +278,68 @@ def listing_feed_rows(spark: SparkSession, folder: str, max_pages: int | None =
 
 def landed_feed_rows(spark: SparkSession, folder: str) -> DataFrame:
     return csv_drop.landed_feed_rows(landing.read_table(spark, folder, landing.FEED_FILES))
+
+
+# delay model
+def label_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return model.label_summary(_reg(spark, folder).delay_features)
+
+
+def delay_box_stats(spark: SparkSession, folder: str) -> DataFrame:
+    return model.delay_box_stats(_reg(spark, folder).delay_features)
+
+
+def stratified_split(spark: SparkSession, folder: str, seed: int = 42) -> DataFrame:
+    return model.stratified_split(_reg(spark, folder).delay_features, seed)
+
+
+def median_impute(spark: SparkSession, folder: str, seed: int = 42) -> DataFrame:
+    feats = _reg(spark, folder).delay_features
+    return model.median_impute(feats, model.stratified_split(feats, seed))
+
+
+def standardize(spark: SparkSession, folder: str, seed: int = 42) -> DataFrame:
+    feats = _reg(spark, folder).delay_features
+    split = model.stratified_split(feats, seed)
+    medians = {r["feature"]: r["train_median"] for r in model.median_impute(feats, split).collect()}
+    return model.standardize(model.apply_impute(feats, medians), split)
+
+
+def class_weights(spark: SparkSession, folder: str, seed: int = 42) -> DataFrame:
+    return model.class_weights(model.stratified_split(_reg(spark, folder).delay_features, seed))
+
+
+def logistic_model(spark: SparkSession, folder: str) -> DataFrame:
+    return model.test_predictions(training.fitted(spark, folder), "logistic").drop("model")
+
+
+def boosted_model(spark: SparkSession, folder: str) -> DataFrame:
+    return model.test_predictions(training.fitted(spark, folder), "boosted").drop("model")
+
+
+def classification_report(spark: SparkSession, folder: str) -> DataFrame:
+    return model.classification_report(model.all_test_predictions(training.fitted(spark, folder)))
+
+
+def roc_auc(spark: SparkSession, folder: str) -> DataFrame:
+    return model.roc_auc(model.all_test_predictions(training.fitted(spark, folder)))
+
+
+def roc_curve(spark: SparkSession, folder: str) -> DataFrame:
+    return model.roc_curve(model.all_test_predictions(training.fitted(spark, folder)))
+
+
+def feature_importance(spark: SparkSession, folder: str) -> DataFrame:
+    return training.importances(spark, folder)
+
+
+def shap_attributions(spark: SparkSession, folder: str) -> DataFrame:
+    return training.shap_for_tests(spark, folder)
+
+
+def risk_watchlist(spark: SparkSession, folder: str) -> DataFrame:
+    return model.risk_watchlist(training.fitted(spark, folder))
+
+
+def train_delay_models(spark: SparkSession, folder: str) -> DataFrame:
+    return training.train_delay_models(spark, folder)
