@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from deedline.catalog import Registry
 from deedline.plans import builders, features, loads, market, measures, model, pricing, quality, staging, training
 from deedline.sources import csv_drop, landing, listings
+from deedline.streaming import deed_stream
 
 
 def _reg(spark: SparkSession, folder: str) -> Registry:
@@ -343,3 +344,8 @@ def risk_watchlist(spark: SparkSession, folder: str) -> DataFrame:
 
 def train_delay_models(spark: SparkSession, folder: str) -> DataFrame:
     return training.train_delay_models(spark, folder)
+
+
+# streaming
+def incremental_deed_load(spark: SparkSession, folder: str) -> DataFrame:
+    return deed_stream.incremental_deed_load(spark, folder)
