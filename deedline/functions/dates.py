@@ -17,6 +17,11 @@ def _col(c) -> Column:
 def parse_date(c, formats=DATE_FORMATS) -> Column:
     """First layout that parses wins; impossible or unknown values give null."""
     col = _col(c)
+    if tuple(formats) == DATE_FORMATS:
+        # only the slash layout can read a value with a slash, so try it alone there
+        return F.when(F.instr(col, "/") > 0, F.try_to_date(col, formats[0])).otherwise(
+            F.coalesce(F.try_to_date(col, formats[1]), F.try_to_date(col, formats[2]))
+        )
     return F.coalesce(*[F.try_to_date(col, f) for f in formats])
 
 

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from deedline.functions.text import WHITE_SPACE
+
 # A plain decimal number: optional sign, digits with an optional point.
 PLAIN_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"
 # The same with surrounding white space allowed.
@@ -26,19 +28,19 @@ def parse_amount(c, dtype: str = "decimal(16,2)") -> Column:
     """Indian amounts: drop the rupee sign and commas; a trailing L or l means lakh.
 
     ``12,34,567`` is 1234567, ``₹ 45.5 L`` is 4550000; anything else
-    (``1.2 Cr``, ``n/a``, empty, null) is null.
+    (``1.2 Cr``, ``n/a``, empty, null) is null. Numbers are read with a
+    decimal cast, which accepts exactly a signed plain decimal once white
+    space is stripped.
     """
-    s = F.regexp_replace(F.translate(_col(c), "₹,", ""), r"(?U)^\s+|\s+$", "")
-    lakh = F.regexp_replace(F.substring(s, 1, F.greatest(F.length(s) - 1, F.lit(0))), r"(?U)^\s+|\s+$", "")
-    lakh_val = F.when(lakh.rlike(PLAIN_NUMBER), lakh.cast(WIDE) * F.lit(100000))
-    plain_val = F.when(s.rlike(PLAIN_NUMBER), s.cast(WIDE))
-    val = F.when(F.upper(s).endswith("L"), lakh_val).otherwise(plain_val)
+    s = F.btrim(F.translate(_col(c), "₹,", ""), F.lit(WHITE_SPACE))
+    lakh = F.btrim(F.substring(s, 1, F.greatest(F.length(s) - 1, F.lit(0))), F.lit(WHITE_SPACE))
+    val = F.when(s.endswith("L") | s.endswith("l"), lakh.try_cast(WIDE) * F.lit(100000)).otherwise(s.try_cast(WIDE))
     return val.try_cast(dtype)
 
 
 def coerce_units(c) -> Column:
     """Unit counts: commas removed, numbers truncated toward zero, anything else 0."""
-    s = F.regexp_replace(F.replace(_col(c), F.lit(","), F.lit("")), r"(?U)^\s+|\s+$", "")
+    s = F.btrim(F.replace(_col(c), F.lit(","), F.lit("")), F.lit(WHITE_SPACE))
     num = F.when(s.rlike(PLAIN_NUMBER), s.cast(WIDE))
     return F.coalesce(num.try_cast("int"), F.lit(0))
 

@@ -5,8 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Leading or trailing Unicode white space, no-break space included.
-_OUTER_SPACE = r"(?U)^\s+|\s+$"
+# The white space characters Python's str.strip removes (no-break space included).
+WHITE_SPACE = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005"
+    "\u2006\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000"
+)
+# A control character that never occurs in landed text, used as a temporary marker.
+_MARK = "\u0001"
 
 
 def _col(c) -> Column:
@@ -15,7 +20,7 @@ def _col(c) -> Column:
 
 def strip(c) -> Column:
     """Remove leading and trailing Unicode white space (like Python's str.strip)."""
-    return F.regexp_replace(_col(c), _OUTER_SPACE, "")
+    return F.btrim(_col(c), F.lit(WHITE_SPACE))
 
 
 def title_case(c) -> Column:
@@ -24,15 +29,11 @@ def title_case(c) -> Column:
     Unlike ``initcap`` this capitalises after any non-letter, so
     ``o'neil-rao NCC`` becomes ``O'Neil-Rao Ncc``. Null stays null.
     """
-    pieces = F.regexp_extract_all(strip(c), F.lit(r"(\p{L}+|\P{L}+)"), 1)
-    cased = F.transform(
-        pieces,
-        lambda x: F.when(
-            x.rlike(r"^\p{L}"),
-            F.concat(F.upper(F.substring(x, 1, 1)), F.lower(F.substring(x, 2, 1 << 30))),
-        ).otherwise(x),
-    )
-    return F.when(_col(c).isNotNull(), F.array_join(cased, ""))
+    # initcap starts a word only after a plain space, so a marker and a space
+    # are put after every other non-letter that precedes a letter, the text is
+    # title-cased, and the markers removed.
+    spaced = F.regexp_replace(strip(c), r"([^\p{L} ])(?=\p{L})", "$1" + _MARK + " ")
+    return F.replace(F.initcap(spaced), F.lit(_MARK + " "), F.lit(""))
 
 
 def builder_key(c) -> Column:

@@ -1,27 +1,24 @@
 """Keep the first row per key in a given order.
 
-Written as an aggregate (``min_by`` over a struct) rather than a window, so
-Spark combines map-side before the shuffle and a hot key never has to be
-sorted inside one task.
+Written as ``row_number() = 1`` over the key: Spark plans a partial
+WindowGroupLimit before the shuffle, so repeated copies of a key are cut
+down to one row per input partition before they move, and the rest is a
+sort-based, code-generated window.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """One row per ``keys``: the row that sorts first by ``order``.
+def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence) -> DataFrame:
+    """One row per ``keys``: the row that sorts first by ``order`` (names or Columns).
 
     ``order`` columns should be non-null; rows tied on them must be exact
     copies, as they are for landed lines identified by file and line.
     """
-    keys = list(keys)
-    others = [c for c in df.columns if c not in keys]
-    picked = df.groupBy(*keys).agg(
-        F.min_by(F.struct(*others), F.struct(*[F.col(c) for c in order])).alias("_first")
-    )
-    return picked.select(*keys, *[F.col("_first." + c).alias(c) for c in others]).select(*df.columns)
+    w = Window.partitionBy(*keys).orderBy(*[F.col(c).asc() if isinstance(c, str) else c for c in order])
+    return df.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")

@@ -143,11 +143,12 @@ def valid_deed(min_psf: float = 500, max_psf: float = 100000):
 def clean_transactions(deeds: DataFrame, order=SOURCE_ORDER, min_psf=500, max_psf=100000) -> DataFrame:
     """Raw transactions: the first *valid* deed per id in source order.
 
-    Outliers are removed before deduplication, so a later valid copy replaces
-    an earlier invalid one.
+    Validity (positive area and price, plausible unit price) leads the
+    keep-first order, so a later valid copy wins over an earlier invalid one
+    and invalid rows are dropped afterwards; amounts are parsed once.
     """
     df = _order_columns(_ensure(deeds, TRANSACTION_COLUMNS), order)
-    typed = with_deed_amounts(df).filter(valid_deed(min_psf, max_psf))
+    typed = with_deed_amounts(df)
     cleaned = typed.select(
         strip("transaction_id").alias("transaction_id"),
         F.col("registration_doc_no"),
@@ -156,7 +157,9 @@ def clean_transactions(deeds: DataFrame, order=SOURCE_ORDER, min_psf=500, max_ps
         parse_date("registration_date").alias("registration_date"),
         "area_sqft", "total_price_inr", "price_per_sqft",
         F.col("property_type"),
+        F.coalesce(valid_deed(min_psf, max_psf), F.lit(False)).alias("_valid"),
         *[F.col(f"_o{i}") for i in range(len(order))],
     ).filter(F.col("transaction_id").isNotNull() & (F.col("transaction_id") != ""))
-    first = first_per_key(cleaned, ["transaction_id"], [f"_o{i}" for i in range(len(order))])
+    rank = [F.col("_valid").desc()] + [F.col(f"_o{i}").asc() for i in range(len(order))]
+    first = first_per_key(cleaned, ["transaction_id"], rank).filter(F.col("_valid"))
     return conform(first, TRANSACTION_TYPES)
