@@ -180,13 +180,12 @@ def csv_drop_load(spark: SparkSession, folder: str, warehouse: str | None = None
     stamp = sinks.load_stamp()
     files = landing.read_table(spark, folder, landing.FEED_FILES)
     records = csv_drop.landed_records(files)
+    picked = {r["feed"]: r["n"] for r in csv_drop.pick_files(files).groupBy("feed").agg(F.count(F.lit(1)).alias("n")).collect()}
     order = ["landed_at", "drop_id", "record_no"]
     out = []
     for feed in ("projects", "complaints", "transactions"):
         feed_rows = records.filter(F.col("feed") == feed)
-        stats = feed_rows.agg(
-            F.count_distinct("drop_id").alias("files"), F.count(F.lit(1)).alias("rows")
-        ).collect()[0]
+        stats = feed_rows.agg(F.count(F.lit(1)).alias("rows")).collect()[0]
         names = sorted(r[0] for r in feed_rows.select(F.explode(F.map_keys("fields"))).distinct().collect())
         stacked = feed_rows.select(
             *order, *[F.col("fields")[n].alias(n) for n in names],
@@ -194,5 +193,5 @@ def csv_drop_load(spark: SparkSession, folder: str, warehouse: str | None = None
         )
         cleaned = _clean_feed(stacked, names, feed, order)
         n = sinks.replace_table(cleaned, f"{root}/{RAW_TABLES[feed]}", stamp)
-        out.append((feed, stats["files"] or 0, stats["rows"] or 0, n))
+        out.append((feed, picked.get(feed, 0), stats["rows"] or 0, n))
     return _report(spark, out, "feed string, files_used bigint, rows_landed bigint, rows_loaded bigint")

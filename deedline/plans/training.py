@@ -3,6 +3,10 @@ predictions, metrics, importances, attributions and the watchlist."""
 
 from __future__ import annotations
 
+import hashlib
+
+from pyspark import StorageLevel
+from pyspark.ml.classification import GBTClassificationModel, LogisticRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,13 +17,48 @@ from deedline.sources import sinks
 _FITTED: dict[tuple, model.FittedModels] = {}
 
 
-def fitted(spark: SparkSession, folder: str, seed: int = 42, trees: int = 200) -> model.FittedModels:
-    """Fit (or reuse) both models on the delay features of ``folder``."""
+def _input_tag(spark: SparkSession, folder: str, seed: int, trees: int) -> str:
+    """Identifies the landed inputs (paths, sizes, modification times) and the fit settings."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    parts = [folder, str(seed), str(trees)]
+    for name in ("project_filings", "complaint_filings", "deed_registrations"):
+        p = jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/{name}.parquet")
+        fs = p.getFileSystem(conf)
+        summary = fs.getContentSummary(p)
+        parts += [name, str(summary.getLength()), str(fs.getFileStatus(p).getModificationTime())]
+    return hashlib.sha1("|".join(parts).encode()).hexdigest()[:16]
+
+
+def fitted(spark: SparkSession, folder: str, seed: int = 42, trees: int = 200,
+           warehouse: str | None = None) -> model.FittedModels:
+    """Fit both models on the delay features of ``folder``, or reuse a fit of the same inputs.
+
+    Fits are kept for the session and saved under the warehouse folder, keyed
+    by the landed inputs, so a later session loads them instead of refitting.
+    """
     key = (id(spark.sparkContext._jsc), folder, seed, trees)
-    if key not in _FITTED:
-        feats = Registry(spark, folder).delay_features
-        _FITTED[key] = model.fit_models(feats, seed, trees)
-    return _FITTED[key]
+    if key in _FITTED:
+        return _FITTED[key]
+    saved = f"{sinks.warehouse_root(spark, warehouse)}/models/fits/{_input_tag(spark, folder, seed, trees)}"
+    feats = Registry(spark, folder).delay_features
+    if sinks.table_exists(spark, f"{saved}/train_rows"):
+        prepared, medians, scaling, weights = model.prepare(feats, seed)
+        prepared = prepared.persist(StorageLevel.MEMORY_AND_DISK)
+        counts = spark.read.parquet(f"{saved}/train_rows").collect()[0]
+        fm = model.FittedModels(
+            prepared, medians, scaling, weights,
+            LogisticRegressionModel.load(f"{saved}/logistic"), GBTClassificationModel.load(f"{saved}/boosted"),
+            counts["train_rows"], counts["test_rows"],
+        )
+    else:
+        fm = model.fit_models(feats, seed, trees)
+        fm.logistic.write().overwrite().save(f"{saved}/logistic")
+        fm.boosted.write().overwrite().save(f"{saved}/boosted")
+        spark.createDataFrame([(fm.train_rows, fm.test_rows)], "train_rows bigint, test_rows bigint").write.mode(
+            "overwrite").parquet(f"{saved}/train_rows")
+    _FITTED[key] = fm
+    return fm
 
 
 def model_path(spark: SparkSession, name: str, warehouse: str | None = None) -> str:
