@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from deedline.functions.bands import TIER_LABELS, heatmap_band, label_of
+from deedline.operators.presentation import ordered, top_k
 
 
 def _share(part, whole):
@@ -140,7 +141,7 @@ def risk_tier_by_district(scorecard: DataFrame) -> DataFrame:
 
 def _top(df: DataFrame, order, k: int) -> DataFrame:
     """First ``k`` rows in ``order`` with rank_no 1..k (Spark plans a bounded top-k)."""
-    top = df.orderBy(*order).limit(k)
+    top = top_k(df, order, k)
     w = Window.orderBy(*order)
     return top.withColumn("rank_no", F.row_number().over(w).cast("int"))
 
@@ -152,10 +153,10 @@ def top_delayed_builders(scorecard: DataFrame, k: int = 10) -> DataFrame:
 
 
 def builder_table(scorecard: DataFrame) -> DataFrame:
-    return scorecard.select(
+    return ordered(scorecard.select(
         "builder_name", "district", "total_projects", "total_units", "avg_delay_months", "on_time_pct",
         "complaints_per_100_units", "risk_tier",
-    ).orderBy(F.col("risk_tier").desc_nulls_last(), F.col("builder_name").asc_nulls_last(), F.col("district").asc_nulls_last())
+    ), "builder_table")
 
 
 def supply_vs_demand(supply_demand_rows: DataFrame, localities: Iterable[str] | None = None) -> DataFrame:

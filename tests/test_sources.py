@@ -49,3 +49,28 @@ def test_replace_table_keeps_old_table_when_empty(spark, tmp_path):
     assert sinks.replace_table(spark.range(3), path) == 3
     assert sinks.replace_table(spark.range(0), path) == 0
     assert spark.read.parquet(path).count() == 3
+
+
+def test_first_existing_csv(spark, tmp_path):
+    from deedline.sources.csv_files import read_first_csv
+
+    (tmp_path / "projects.csv").write_text('Reg No,Units\n"PR/1","1,200"\n')
+    df = read_first_csv(spark, str(tmp_path), ["rera_projects.csv", "projects.csv"])
+    assert df.collect()[0].asDict() == {"Reg No": "PR/1", "Units": "1,200"}
+    assert read_first_csv(spark, str(tmp_path), ["none.csv"]).count() == 0
+
+
+def test_loading_twice_equals_loading_once(spark, data_dir, tmp_path):
+    import os
+
+    from deedline.plans import loads
+
+    folder = os.path.join(data_dir, "sf0.001")
+    wh = str(tmp_path / "wh")
+    first = loads.ingest_feeds(spark, folder, wh).collect()
+    a = {t: sorted(map(repr, spark.read.parquet(f"{wh}/{t}").drop("_loaded_at").collect())) for t in loads.RAW_TABLES.values()}
+    second = loads.ingest_feeds(spark, folder, wh).collect()
+    b = {t: sorted(map(repr, spark.read.parquet(f"{wh}/{t}").drop("_loaded_at").collect())) for t in loads.RAW_TABLES.values()}
+    assert first == second and a == b
+    stamps = {t: spark.read.parquet(f"{wh}/{t}").select("_loaded_at").distinct().count() for t in loads.RAW_TABLES.values()}
+    assert set(stamps.values()) == {1}
