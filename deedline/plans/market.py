@@ -164,7 +164,7 @@ def locality_price_stats(staged_sales: DataFrame) -> DataFrame:
     return staged_sales.groupBy("locality", "registration_quarter").agg(
         paise_to_rupees(percentile_paise("price_per_sqft", 0.5)).alias("median_price_per_sqft"),
         F.count(F.lit(1)).alias("transaction_count"),
-        F.avg("price_per_sqft").cast("double").alias("avg_price_per_sqft"),
+        F.avg(F.col("price_per_sqft").cast("double")).alias("avg_price_per_sqft"),
         F.min("price_per_sqft").alias("min_price_per_sqft"),
         F.max("price_per_sqft").alias("max_price_per_sqft"),
     )
