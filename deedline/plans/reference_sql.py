@@ -275,22 +275,136 @@ SELECT locality, registration_quarter,
        count(*) AS transaction_count, avg(price_per_sqft)::DOUBLE AS avg_price_per_sqft,
        min(price_per_sqft) AS min_price_per_sqft, max(price_per_sqft) AS max_price_per_sqft
 FROM stg_transactions GROUP BY ALL"""
-PRICE_FAIRNESS_SQL = _ALL + f""",
+FAIRNESS_CTE = f"""
 market AS (
   SELECT locality, registration_quarter, med2,
          sum(med2) OVER w AS mkt_sum, count(*) OVER w AS mkt_rows, (sum(n) OVER w)::BIGINT AS market_txn_count
   FROM (SELECT locality, registration_quarter, (2 * quantile_cont((price_per_sqft * 100)::BIGINT, 0.5))::BIGINT AS med2,
                count(*) AS n FROM stg_transactions GROUP BY ALL)
   WINDOW w AS (PARTITION BY locality ORDER BY registration_quarter ASC NULLS LAST ROWS BETWEEN 3 PRECEDING AND CURRENT ROW)
-)
-SELECT p.project_id, p.project_name, p.builder_name_raw AS builder_name, p.builder_key, p.locality, p.district,
-       p.registration_date, date_trunc('quarter', p.registration_date)::DATE AS launch_quarter, p.approved_units,
-       p.project_status, {_r('m.med2', '200', 0)} AS launch_price_per_sqft,
-       {_r('m.mkt_sum', 'm.mkt_rows * 200', 0)} AS market_median_per_sqft, m.market_txn_count,
-       {_r('100 * (m.med2 * m.mkt_rows - m.mkt_sum)', 'm.mkt_sum', 1)} AS premium_over_market_pct,
-       coalesce({_r('100 * (m.med2 * m.mkt_rows - m.mkt_sum)', 'm.mkt_sum', 1)} > 20, false) AS overpriced_flag
-FROM stg_projects p JOIN market m
-  ON p.locality = m.locality AND date_trunc('quarter', p.registration_date)::DATE = m.registration_quarter"""
+),
+price_fairness AS (
+  SELECT p.project_id, p.project_name, p.builder_name_raw AS builder_name, p.builder_key, p.locality, p.district,
+         p.registration_date, date_trunc('quarter', p.registration_date)::DATE AS launch_quarter, p.approved_units,
+         p.project_status, {_r('m.med2', '200', 0)} AS launch_price_per_sqft,
+         {_r('m.mkt_sum', 'm.mkt_rows * 200', 0)} AS market_median_per_sqft, m.market_txn_count,
+         {_r('100 * (m.med2 * m.mkt_rows - m.mkt_sum)', 'm.mkt_sum', 1)} AS premium_over_market_pct,
+         coalesce({_r('100 * (m.med2 * m.mkt_rows - m.mkt_sum)', 'm.mkt_sum', 1)} > 20, false) AS overpriced_flag
+  FROM stg_projects p JOIN market m
+    ON p.locality = m.locality AND date_trunc('quarter', p.registration_date)::DATE = m.registration_quarter
+)"""
+
+FEATURES_CTE = f"""
+history AS (
+  SELECT builder_key, count(*) AS n, {_r('sum(delay_days)', 'count(delay_days)', 0)} AS avg_delay,
+         {_r('100 * count(*) FILTER (WHERE is_delayed = 1)', 'count(actual_completion_date)', 1)} AS rate
+  FROM outcomes WHERE project_status = 'completed' AND builder_key IS NOT NULL GROUP BY builder_key
+),
+card AS (
+  SELECT builder_key, complaints_per_100_units, risk_tier FROM (
+    SELECT *, row_number() OVER (PARTITION BY builder_key ORDER BY total_projects DESC, district ASC NULLS LAST,
+                                 builder_name ASC NULLS LAST) AS rn
+    FROM builder_scorecard WHERE builder_key IS NOT NULL) WHERE rn = 1
+),
+snapshot AS (
+  SELECT locality, months_of_inventory, absorption_rate_pct, oversupply_flag FROM (
+    SELECT *, row_number() OVER (PARTITION BY locality ORDER BY report_quarter DESC NULLS FIRST, district ASC NULLS LAST) AS rn
+    FROM supply_demand WHERE locality IS NOT NULL) WHERE rn = 1
+),
+delay_features AS (
+  SELECT o.project_id, o.project_name, o.builder_name_raw AS builder_name, o.locality, o.district,
+         o.expected_completion_date, o.is_delayed, o.approved_units AS feat_approved_units,
+         datediff('day', o.registration_date, o.expected_completion_date)::INTEGER AS feat_planned_duration_days,
+         coalesce(h.avg_delay, 0.0) AS feat_builder_avg_delay_days, coalesce(h.rate, 50.0) AS feat_builder_delay_rate_pct,
+         coalesce(h.n, 0)::BIGINT AS feat_builder_experience,
+         coalesce(c.complaints_per_100_units, 0.0) AS feat_complaints_per_100_units,
+         coalesce(c.risk_tier, 2)::INTEGER AS feat_builder_risk_tier,
+         coalesce(s.months_of_inventory, 12.0) AS feat_locality_inventory_months,
+         coalesce(s.absorption_rate_pct, 50.0) AS feat_locality_absorption_rate,
+         coalesce(s.oversupply_flag::INTEGER, 0) AS feat_oversupply_flag, 0 AS feat_approval_lag_days
+  FROM outcomes o LEFT JOIN history h ON o.builder_key = h.builder_key
+       LEFT JOIN card c ON o.builder_key = c.builder_key LEFT JOIN snapshot s ON o.locality = s.locality
+  WHERE o.project_status IN ('ongoing', 'completed', 'new_launch')
+)"""
+
+_MARTS = _ALL + "," + SCORECARD_CTE + "," + MARKET_CTE + "," + FAIRNESS_CTE + "," + FEATURES_CTE
+
+PRICE_FAIRNESS_SQL = _MARTS + "\nSELECT * FROM price_fairness"
+DELAY_FEATURES_SQL = _MARTS + "\nSELECT * FROM delay_features"
+ENCODE_RISK_TIER_SQL = _MARTS + """
+SELECT project_id, (feat_builder_risk_tier = 1)::INTEGER AS tier_1, (feat_builder_risk_tier = 2)::INTEGER AS tier_2,
+       (feat_builder_risk_tier = 3)::INTEGER AS tier_3, (feat_builder_risk_tier = 4)::INTEGER AS tier_4
+FROM delay_features"""
+KPI_OVERVIEW_SQL = _MARTS + """
+SELECT (SELECT count(*) FROM price_fairness) AS total_projects,
+       (SELECT count(DISTINCT coalesce(builder_key, chr(0) || 'null')) FROM builder_scorecard) AS total_builders,
+       (SELECT coalesce(sum(units_sold), 0)::BIGINT FROM supply_demand) AS total_transactions,
+       (SELECT avg(avg_delay_days)::DOUBLE FROM builder_scorecard) AS avg_delay_days"""
+KPI_PRICING_SQL = _MARTS + """
+SELECT count(*) FILTER (WHERE overpriced_flag) AS overpriced_count,
+       CASE WHEN count(*) = 0 THEN 0.0 ELSE 100.0 * count(*) FILTER (WHERE overpriced_flag) / count(*) END AS overpriced_pct,
+       avg(premium_over_market_pct)::DOUBLE AS avg_premium_pct, avg(launch_price_per_sqft)::DOUBLE AS avg_launch_price,
+       avg(market_median_per_sqft)::DOUBLE AS avg_market_price
+FROM price_fairness"""
+KPI_DELAY_SQL = _MARTS + """
+SELECT count(*) FILTER (WHERE is_delayed = 1) AS delayed_projects,
+       CASE WHEN count(*) = 0 THEN 0.0 ELSE 100.0 * count(*) FILTER (WHERE is_delayed = 1) / count(*) END AS delay_rate,
+       avg(feat_builder_experience)::DOUBLE AS avg_builder_experience,
+       avg(feat_planned_duration_days)::DOUBLE AS avg_planned_duration
+FROM delay_features"""
+PROJECTS_BY_LOCALITY_SQL = _MARTS + "\nSELECT locality, count(*) AS project_count FROM price_fairness GROUP BY locality"
+STATUS_DISTRIBUTION_SQL = _MARTS + """
+SELECT project_status, count(*) AS project_count, 100.0 * count(*) / (SELECT count(*) FROM price_fairness) AS share_pct
+FROM price_fairness GROUP BY project_status"""
+RISK_TIER_BY_DISTRICT_SQL = _MARTS + """
+SELECT district, risk_tier, CASE risk_tier WHEN 1 THEN 'Low' WHEN 2 THEN 'Medium' WHEN 3 THEN 'High' WHEN 4 THEN 'Critical' END AS tier_label,
+       count(*) AS builder_count
+FROM builder_scorecard GROUP BY district, risk_tier"""
+TOP_DELAYED_BUILDERS_SQL = _MARTS + """
+SELECT (row_number() OVER (ORDER BY avg_delay_months DESC, builder_key ASC NULLS LAST, builder_name ASC NULLS LAST, district ASC NULLS LAST))::INTEGER AS rank_no,
+       builder_key, builder_name, district, avg_delay_months
+FROM builder_scorecard WHERE avg_delay_months IS NOT NULL
+QUALIFY rank_no <= 10"""
+BUILDER_TABLE_SQL = _MARTS + """
+SELECT builder_name, district, total_projects, total_units, avg_delay_months, on_time_pct, complaints_per_100_units, risk_tier
+FROM builder_scorecard"""
+SUPPLY_VS_DEMAND_SQL = _MARTS + """
+SELECT report_quarter, sum(units_approved)::BIGINT AS units_approved, sum(units_sold)::BIGINT AS units_sold
+FROM supply_demand GROUP BY report_quarter"""
+ABSORPTION_TREND_SQL = _MARTS + """
+SELECT locality, report_quarter, avg(absorption_rate_pct)::DOUBLE AS avg_absorption_rate_pct FROM supply_demand GROUP BY ALL"""
+INVENTORY_HEATMAP_SQL = _MARTS + """
+SELECT locality, report_quarter, m AS avg_months_of_inventory,
+       CASE WHEN m IS NULL THEN NULL WHEN m < 6 THEN 'green' WHEN m <= 12 THEN 'yellow' WHEN m <= 18 THEN 'orange' ELSE 'red' END AS band
+FROM (SELECT locality, report_quarter, avg(months_of_inventory)::DOUBLE AS m FROM supply_demand GROUP BY ALL)"""
+PRICE_SCATTER_SQL = _MARTS + """
+SELECT project_id, project_name, builder_name, locality, market_median_per_sqft, launch_price_per_sqft, overpriced_flag,
+       approved_units, premium_over_market_pct FROM price_fairness"""
+TOP_OVERPRICED_SQL = _MARTS + """
+SELECT (row_number() OVER (ORDER BY premium_over_market_pct DESC NULLS LAST, project_id))::INTEGER AS rank_no,
+       project_id, project_name, premium_over_market_pct
+FROM price_fairness WHERE overpriced_flag QUALIFY rank_no <= 15"""
+HIGH_RISK_PROJECTS_SQL = _MARTS + """
+SELECT project_id, project_name, builder_name, locality, feat_builder_risk_tier, is_delayed, feat_approved_units,
+       feat_builder_avg_delay_days, feat_builder_delay_rate_pct, feat_complaints_per_100_units,
+       feat_locality_inventory_months, feat_locality_absorption_rate, feat_oversupply_flag
+FROM delay_features WHERE feat_builder_risk_tier IN (3, 4)"""
+CROSS_FILTER_BUILDERS_SQL = _MARTS + """
+SELECT * FROM delay_features
+WHERE lower(trim(builder_name)) IN (SELECT builder_key FROM builder_scorecard WHERE risk_tier = 4 AND builder_key IS NOT NULL)"""
+MART_ROW_COUNTS_SQL = _MARTS + """
+SELECT 'mart_builder_scorecard' AS table_name, count(*) AS row_count FROM builder_scorecard
+UNION ALL SELECT 'mart_supply_demand', count(*) FROM supply_demand
+UNION ALL SELECT 'mart_price_fairness', count(*) FROM price_fairness
+UNION ALL SELECT 'mart_delay_features', count(*) FROM delay_features"""
+LABEL_SUMMARY_SQL = _MARTS + """
+SELECT feat_builder_risk_tier, count(is_delayed) AS labelled_rows, count(*) FILTER (WHERE is_delayed = 1) AS delayed_rows,
+       count(*) FILTER (WHERE is_delayed IS NULL) AS active_rows,
+       CASE WHEN count(is_delayed) > 0 THEN 100.0 * count(*) FILTER (WHERE is_delayed = 1) / count(is_delayed) END AS delay_rate_pct
+FROM delay_features GROUP BY ROLLUP (feat_builder_risk_tier)"""
+CHECK_ACCEPTED_VALUES_SQL = _MARTS + """
+SELECT risk_tier, count(*) AS n_records FROM builder_scorecard
+WHERE risk_tier IS NOT NULL AND risk_tier NOT IN (1, 2, 3, 4) GROUP BY risk_tier"""
 
 _SPINE_CTE = """,
 bounds AS (
@@ -387,6 +501,26 @@ REFERENCE_SQL = {
     "latest_locality_snapshot": LATEST_LOCALITY_SNAPSHOT_SQL,
     "locality_price_stats": LOCALITY_PRICE_STATS_SQL,
     "price_fairness": PRICE_FAIRNESS_SQL,
+    "delay_features": DELAY_FEATURES_SQL,
+    "encode_risk_tier": ENCODE_RISK_TIER_SQL,
+    "kpi_overview": KPI_OVERVIEW_SQL,
+    "kpi_pricing": KPI_PRICING_SQL,
+    "kpi_delay": KPI_DELAY_SQL,
+    "projects_by_locality": PROJECTS_BY_LOCALITY_SQL,
+    "status_distribution": STATUS_DISTRIBUTION_SQL,
+    "risk_tier_by_district": RISK_TIER_BY_DISTRICT_SQL,
+    "top_delayed_builders": TOP_DELAYED_BUILDERS_SQL,
+    "builder_table": BUILDER_TABLE_SQL,
+    "supply_vs_demand": SUPPLY_VS_DEMAND_SQL,
+    "absorption_trend": ABSORPTION_TREND_SQL,
+    "inventory_heatmap": INVENTORY_HEATMAP_SQL,
+    "price_scatter": PRICE_SCATTER_SQL,
+    "top_overpriced": TOP_OVERPRICED_SQL,
+    "high_risk_projects": HIGH_RISK_PROJECTS_SQL,
+    "cross_filter_builders": CROSS_FILTER_BUILDERS_SQL,
+    "mart_row_counts": MART_ROW_COUNTS_SQL,
+    "label_summary": LABEL_SUMMARY_SQL,
+    "check_accepted_values": CHECK_ACCEPTED_VALUES_SQL,
     "quarter_spine": QUARTER_SPINE_SQL,
     "trailing_price_benchmark": TRAILING_PRICE_BENCHMARK_SQL,
     "price_benchmark": PRICE_BENCHMARK_SQL,
