@@ -406,6 +406,221 @@ CHECK_ACCEPTED_VALUES_SQL = _MARTS + """
 SELECT risk_tier, count(*) AS n_records FROM builder_scorecard
 WHERE risk_tier IS NOT NULL AND risk_tier NOT IN (1, 2, 3, 4) GROUP BY risk_tier"""
 
+
+def _fixed(x: str, places: int) -> str:
+    return f"coalesce(printf('%.{places}f', {x}), 'N/A')"
+
+
+BUILDER_LEADERBOARD_SQL = _ALL + f""",
+lb_rows AS (
+  SELECT lower(trim(builder_name)) AS builder_key, trim(builder_name) AS builder_name, district,
+         coalesce(approved_units, 0) AS approved_units, actual_completion_date, expected_completion_date,
+         datediff('day', expected_completion_date, actual_completion_date) AS delay
+  FROM raw_projects
+),
+lb_groups AS (
+  SELECT builder_key, builder_name, district, count(*) AS total_projects, sum(approved_units)::BIGINT AS total_units,
+         sum(delay) AS delay_sum, count(delay) AS delay_n, count(actual_completion_date) AS completed_projects,
+         count(*) FILTER (WHERE actual_completion_date <= expected_completion_date) AS on_time_count
+  FROM lb_rows GROUP BY ALL HAVING count(*) >= 3
+),
+lb_complaints AS (
+  SELECT lower(trim(builder_name)) AS builder_key, count(*) AS n FROM raw_complaints
+  WHERE complaint_id IS NOT NULL AND lower(trim(builder_name)) IS NOT NULL GROUP BY 1
+),
+lb AS (
+  SELECT g.*, coalesce(c.n, 0)::BIGINT AS total_complaints,
+         {_r('g.delay_sum', 'g.delay_n', 0)} AS delay_num, {_r('g.delay_sum', 'g.delay_n * 30', 1)} AS months_num,
+         {_r('100 * g.on_time_count', 'g.completed_projects', 1)} AS on_time_num,
+         {_r('100 * coalesce(c.n, 0)', 'g.total_units', 2)} AS complaints_per_100_units
+  FROM lb_groups g LEFT JOIN lb_complaints c ON g.builder_key = c.builder_key
+),
+lbq AS (
+  SELECT *,
+    ntile(4) OVER (ORDER BY delay_num ASC NULLS LAST, builder_key ASC NULLS LAST, builder_name ASC NULLS LAST, district ASC NULLS LAST)::INTEGER AS delay_quartile,
+    ntile(4) OVER (ORDER BY on_time_num DESC NULLS LAST, builder_key ASC NULLS LAST, builder_name ASC NULLS LAST, district ASC NULLS LAST)::INTEGER AS reliability_quartile,
+    ntile(4) OVER (ORDER BY complaints_per_100_units ASC NULLS LAST, builder_key ASC NULLS LAST, builder_name ASC NULLS LAST, district ASC NULLS LAST)::INTEGER AS complaint_quartile,
+    (rank() OVER (ORDER BY delay_num ASC NULLS LAST))::BIGINT AS overall_rank
+  FROM lb
+)
+SELECT overall_rank, builder_name, district, total_projects, total_units, completed_projects,
+       {_fixed('delay_num', 0)} AS avg_delay_days, {_fixed('months_num', 1)} AS avg_delay_months, on_time_count,
+       {_fixed('on_time_num', 1)} AS on_time_pct, total_complaints, complaints_per_100_units,
+       delay_quartile, reliability_quartile, complaint_quartile,
+       ((delay_quartile + complaint_quartile + 1) // 2)::INTEGER AS risk_tier,
+       CASE (delay_quartile + complaint_quartile + 1) // 2 WHEN 1 THEN 'Low Risk' WHEN 2 THEN 'Moderate'
+            WHEN 3 THEN 'High Risk' WHEN 4 THEN 'Very High Risk' END AS risk_label
+FROM lbq"""
+
+MARKET_HEALTH_SQL = _ALL + f""",
+mh_supply AS (
+  SELECT trim(locality) AS locality, district, date_trunc('quarter', registration_date)::DATE AS q,
+         coalesce(sum(approved_units), 0)::BIGINT AS units_approved
+  FROM raw_projects WHERE registration_date IS NOT NULL GROUP BY ALL
+),
+mh_demand AS (
+  SELECT trim(locality) AS locality, date_trunc('quarter', registration_date)::DATE AS q, count(transaction_id) AS units_sold,
+         {_r('2 * quantile_cont((price_per_sqft * 100)::BIGINT, 0.5)', '200', 0)} AS median_price_psf,
+         sum(total_price_inr) AS value
+  FROM raw_transactions WHERE registration_date IS NOT NULL AND price_per_sqft BETWEEN 500 AND 100000 GROUP BY ALL
+),
+mh_joined AS (
+  SELECT coalesce(s.locality, d.locality) AS locality, coalesce(s.district, 'Hyderabad') AS district,
+         coalesce(s.q, d.q) AS report_quarter, coalesce(s.units_approved, 0)::BIGINT AS units_approved,
+         coalesce(d.units_sold, 0)::BIGINT AS units_sold, coalesce(d.median_price_psf, 0.0) AS median_price_psf,
+         coalesce(d.value, 0) AS value
+  FROM mh_supply s FULL OUTER JOIN mh_demand d ON s.locality = d.locality AND s.q = d.q
+),
+mh AS (
+  SELECT *, sum(units_approved) OVER w4 AS s4, sum(units_sold) OVER w4 AS d4, lag(units_sold) OVER w AS prev
+  FROM mh_joined
+  WINDOW w AS (PARTITION BY locality ORDER BY report_quarter ASC NULLS LAST, district ASC NULLS LAST),
+         w4 AS (PARTITION BY locality ORDER BY report_quarter ASC NULLS LAST, district ASC NULLS LAST ROWS BETWEEN 3 PRECEDING AND CURRENT ROW)
+)
+SELECT locality, district, report_quarter, units_approved, units_sold, median_price_psf,
+       {_r('(value * 100)::HUGEINT', '1000000000', 2)} AS total_txn_value_cr,
+       s4::BIGINT AS rolling_4q_supply, d4::BIGINT AS rolling_4q_demand,
+       {_r('100 * d4', 's4', 1)} AS absorption_rate_pct, {_r('4 * s4', 'd4', 1)} AS months_of_inventory,
+       {_r('100 * (units_sold - prev)', 'prev', 1)} AS qoq_demand_growth_pct,
+       coalesce({_r('4 * s4', 'd4', 1)} > 18, false) AS oversupply_flag,
+       CASE WHEN {_r('4 * s4', 'd4', 1)} <= 6 THEN 'Undersupplied' WHEN {_r('4 * s4', 'd4', 1)} <= 12 THEN 'Healthy'
+            WHEN {_r('4 * s4', 'd4', 1)} <= 18 THEN 'Watch' ELSE 'Oversupplied' END AS market_health
+FROM mh"""
+
+SUPPLY_DEMAND_GAP_FILLED_SQL = _ALL + "," + MARKET_CTE + f""",
+gf_rows AS (SELECT * FROM joined WHERE report_quarter IS NOT NULL AND locality IS NOT NULL),
+gf_spine AS (
+  SELECT locality, district, unnest(generate_series(min(report_quarter), max(report_quarter), INTERVAL 3 MONTH))::DATE AS report_quarter
+  FROM gf_rows GROUP BY locality, district
+),
+gf AS (
+  SELECT sp.locality, sp.district, sp.report_quarter,
+         coalesce(r.units_approved, 0)::BIGINT AS units_approved, coalesce(r.projects_launched, 0)::BIGINT AS projects_launched,
+         coalesce(r.units_sold, 0)::BIGINT AS units_sold, coalesce(r.median_price_per_sqft, 0.0) AS median_price_per_sqft,
+         coalesce(r.total_transaction_value_inr, 0)::DECIMAL(26,2) AS total_transaction_value_inr
+  FROM gf_spine sp LEFT JOIN gf_rows r
+    ON sp.locality = r.locality AND sp.district = r.district AND sp.report_quarter = r.report_quarter
+),
+gfw AS (
+  SELECT *, sum(units_approved) OVER w4 AS s4, sum(units_sold) OVER w4 AS d4, lag(units_sold) OVER w AS prev
+  FROM gf
+  WINDOW w AS (PARTITION BY locality, district ORDER BY report_quarter),
+         w4 AS (PARTITION BY locality, district ORDER BY report_quarter ROWS BETWEEN 3 PRECEDING AND CURRENT ROW)
+)
+SELECT locality, district, report_quarter, units_approved, projects_launched, units_sold, median_price_per_sqft,
+       total_transaction_value_inr, s4::BIGINT AS rolling_4q_supply, d4::BIGINT AS rolling_4q_demand,
+       prev::BIGINT AS prev_q_units_sold, {_r('100 * d4', 's4', 1)} AS absorption_rate_pct,
+       {_r('4 * s4', 'd4', 1)} AS months_of_inventory, {_r('100 * (units_sold - prev)', 'prev', 1)} AS qoq_demand_growth_pct,
+       coalesce({_r('4 * s4', 'd4', 1)} > 18, false) AS oversupply_flag
+FROM gfw"""
+
+DELAY_FEATURES_STANDALONE_SQL = _ALL + f""",
+sa_history AS (
+  SELECT lower(trim(builder_name)) AS builder_key, count(*) AS n,
+         {_r("sum(datediff('day', expected_completion_date, actual_completion_date))", "count(datediff('day', expected_completion_date, actual_completion_date))", 0)} AS avg_delay,
+         {_r('100 * count(*) FILTER (WHERE actual_completion_date > expected_completion_date)', 'count(actual_completion_date)', 1)} AS rate
+  FROM raw_projects WHERE project_status = 'completed' GROUP BY 1
+),
+sa_density AS (
+  SELECT c.builder_key, {_r('100 * c.n', 'p.units', 2)} AS rate
+  FROM (SELECT lower(trim(builder_name)) AS builder_key, count(complaint_id) AS n FROM raw_complaints GROUP BY 1) c
+  LEFT JOIN (SELECT lower(trim(builder_name)) AS builder_key, sum(approved_units)::BIGINT AS units FROM raw_projects GROUP BY 1) p
+    ON c.builder_key = p.builder_key
+),
+sa_tier AS (
+  SELECT builder_key, ntile(4) OVER (ORDER BY mean_delay ASC NULLS LAST, builder_key ASC NULLS LAST) AS tier
+  FROM (SELECT lower(trim(builder_name)) AS builder_key,
+               avg(datediff('day', expected_completion_date, actual_completion_date)) AS mean_delay
+        FROM raw_projects GROUP BY 1)
+),
+sa_activity AS (
+  SELECT trim(locality) AS loc, count(transaction_id) AS ids, count(*) AS sales FROM raw_transactions GROUP BY 1
+),
+sa AS (
+  SELECT * FROM raw_projects
+  WHERE project_status IN ('ongoing', 'completed', 'new_launch') AND registration_date IS NOT NULL
+    AND expected_completion_date IS NOT NULL
+)
+SELECT p.project_id, p.project_name, trim(p.builder_name) AS builder_name, p.locality, p.district, p.registration_date,
+       p.expected_completion_date, p.actual_completion_date, p.project_status,
+       (CASE WHEN p.actual_completion_date > p.expected_completion_date THEN 1
+             WHEN p.actual_completion_date <= p.expected_completion_date THEN 0 END)::INTEGER AS is_delayed,
+       p.approved_units AS feat_approved_units,
+       datediff('day', p.registration_date, p.expected_completion_date)::INTEGER AS feat_planned_duration_days,
+       coalesce(h.avg_delay, 0.0) AS feat_builder_avg_delay_days, coalesce(h.rate, 50.0) AS feat_builder_delay_rate_pct,
+       coalesce(h.n, 0)::BIGINT AS feat_builder_experience, coalesce(d.rate, 0.0) AS feat_complaints_per_100_units,
+       coalesce(t.tier, 2)::INTEGER AS feat_builder_risk_tier,
+       (CASE WHEN a.sales > 0 AND a.ids = 0 THEN 18.0 ELSE 12.0 END)::DOUBLE AS feat_locality_inventory_months,
+       50.0::DOUBLE AS feat_locality_absorption_rate, 0 AS feat_oversupply_flag,
+       datediff('day', (SELECT min(registration_date) FROM sa), p.registration_date)::INTEGER AS feat_approval_lag_days
+FROM sa p
+LEFT JOIN sa_history h ON lower(trim(p.builder_name)) = h.builder_key
+LEFT JOIN sa_density d ON lower(trim(p.builder_name)) = d.builder_key
+LEFT JOIN sa_tier t ON lower(trim(p.builder_name)) = t.builder_key
+LEFT JOIN sa_activity a ON trim(p.locality) = a.loc"""
+
+REGISTRATION_TREND_SQL = _MARTS + """,
+rt AS (
+  SELECT date_trunc('quarter', registration_date)::DATE AS period_start, count(*) AS project_count
+  FROM price_fairness WHERE registration_date IS NOT NULL GROUP BY 1
+),
+rtx AS (SELECT *, (datediff('month', (SELECT min(period_start) FROM rt), period_start) // 3)::DOUBLE AS x FROM rt),
+fit AS (SELECT regr_slope(project_count::DOUBLE, x) AS b, regr_intercept(project_count::DOUBLE, x) AS a,
+               avg(project_count::DOUBLE) AS m FROM rtx)
+SELECT period_start, project_count, CASE WHEN b IS NULL THEN m ELSE a + b * x END AS trend_count FROM rtx, fit"""
+
+DELAY_BOX_STATS_SQL = _MARTS + """,
+bx AS (SELECT is_delayed, feat_builder_avg_delay_days::DOUBLE AS x FROM delay_features
+       WHERE is_delayed IS NOT NULL AND feat_builder_avg_delay_days IS NOT NULL),
+q AS (SELECT is_delayed, count(*) AS n, quantile_cont(x, 0.25) AS q1, quantile_cont(x, 0.5) AS median,
+             quantile_cont(x, 0.75) AS q3 FROM bx GROUP BY 1),
+w AS (SELECT q.*, min(x) FILTER (WHERE x >= q1 - 1.5 * (q3 - q1)) AS whisker_low,
+             max(x) FILTER (WHERE x <= q3 + 1.5 * (q3 - q1)) AS whisker_high
+      FROM q JOIN bx USING (is_delayed) GROUP BY ALL)
+SELECT w.is_delayed, w.n, w.q1, w.median, w.q3, w.whisker_low, w.whisker_high,
+       count(*) FILTER (WHERE x < whisker_low OR x > whisker_high) AS outlier_count
+FROM w JOIN bx USING (is_delayed) GROUP BY ALL"""
+
+
+def _nn(table: str, cols: list[str]) -> list[str]:
+    return [f"SELECT '{table}' AS table_name, '{c}' AS column_name, 'not_null' AS check_name, "
+            f"count(*) FILTER (WHERE {c} IS NULL) AS failures FROM {table}" for c in cols]
+
+
+def _uq(table: str, col: str) -> str:
+    return (f"SELECT '{table}' AS table_name, '{col}' AS column_name, 'unique' AS check_name, count(*) AS failures "
+            f"FROM (SELECT {col} FROM {table} WHERE {col} IS NOT NULL GROUP BY 1 HAVING count(*) > 1)")
+
+
+_CHECK_PARTS = (
+    _nn("raw_projects", ["project_id", "builder_name", "registration_date"]) + [_uq("raw_projects", "project_id")]
+    + _nn("raw_complaints", ["complaint_id"]) + [_uq("raw_complaints", "complaint_id")]
+    + _nn("raw_transactions", ["transaction_id"])
+    + _nn("stg_projects", ["project_id", "builder_name_raw", "registration_date"]) + [_uq("stg_projects", "project_id")]
+    + _nn("stg_builders", ["builder_id", "builder_key"]) + [_uq("stg_builders", "builder_id"), _uq("stg_builders", "builder_key")]
+    + _nn("stg_complaints", ["complaint_id"]) + [_uq("stg_complaints", "complaint_id")]
+    + _nn("stg_transactions", ["transaction_id", "price_per_sqft"]) + [_uq("stg_transactions", "transaction_id")]
+    + _nn("builder_scorecard", ["builder_key"]) + [_uq("builder_scorecard", "builder_key")]
+    + ["SELECT 'builder_scorecard', 'risk_tier', 'accepted_values', count(DISTINCT risk_tier) FILTER "
+       "(WHERE risk_tier IS NOT NULL AND risk_tier NOT IN (1, 2, 3, 4)) FROM builder_scorecard"]
+    + _nn("supply_demand", ["locality", "report_quarter"])
+    + _nn("price_fairness", ["project_id", "market_median_per_sqft"]) + [_uq("price_fairness", "project_id")]
+    + _nn("delay_features", ["project_id"]) + [_uq("delay_features", "project_id")]
+)
+
+_BUILDERS_VIEW = """,
+stg_builders AS (
+  SELECT row_number() OVER (ORDER BY builder_key ASC NULLS LAST, builder_name ASC NULLS LAST, district ASC NULLS LAST) AS builder_id,
+         builder_key, builder_name, district
+  FROM (SELECT DISTINCT builder_key, builder_name_raw AS builder_name, district FROM stg_projects)
+),
+checks AS (""" + "\nUNION ALL ".join(_CHECK_PARTS) + ")"
+
+QUALITY_REPORT_SQL = _MARTS + _BUILDERS_VIEW + """
+SELECT table_name, column_name, check_name, failures::BIGINT AS failures, failures = 0 AS passed FROM checks"""
+CHECK_NOT_NULL_SQL = _MARTS + _BUILDERS_VIEW + """
+SELECT table_name, column_name, failures::BIGINT AS failures FROM checks WHERE check_name = 'not_null'"""
+
 _SPINE_CTE = """,
 bounds AS (
   SELECT date_trunc('quarter', min(registration_date))::DATE AS lo, date_trunc('quarter', {as_of})::DATE AS hi
@@ -520,6 +735,14 @@ REFERENCE_SQL = {
     "cross_filter_builders": CROSS_FILTER_BUILDERS_SQL,
     "mart_row_counts": MART_ROW_COUNTS_SQL,
     "label_summary": LABEL_SUMMARY_SQL,
+    "builder_leaderboard": BUILDER_LEADERBOARD_SQL,
+    "market_health": MARKET_HEALTH_SQL,
+    "supply_demand_gap_filled": SUPPLY_DEMAND_GAP_FILLED_SQL,
+    "delay_features_standalone": DELAY_FEATURES_STANDALONE_SQL,
+    "registration_trend": REGISTRATION_TREND_SQL,
+    "delay_box_stats": DELAY_BOX_STATS_SQL,
+    "quality_report": QUALITY_REPORT_SQL,
+    "check_not_null": CHECK_NOT_NULL_SQL,
     "check_accepted_values": CHECK_ACCEPTED_VALUES_SQL,
     "quarter_spine": QUARTER_SPINE_SQL,
     "trailing_price_benchmark": TRAILING_PRICE_BENCHMARK_SQL,

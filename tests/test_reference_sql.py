@@ -26,6 +26,17 @@ def _norm(v):
     return v
 
 
+_TYPES = {"VARCHAR": "string", "BIGINT": "bigint", "INTEGER": "int", "DOUBLE": "double", "DATE": "date",
+          "BOOLEAN": "boolean"}
+
+
+def _spark_type(t) -> str:
+    name = str(t)
+    if name.startswith("DECIMAL"):
+        return name.lower().replace(" ", "")
+    return _TYPES.get(name, name)
+
+
 def _rows(rows):
     def key(r):
         return tuple(repr(round(x, 6)) if isinstance(x, float) else repr(x) for x in r)
@@ -64,6 +75,7 @@ def test_job_matches_reference_sql(spark, duck, name):
     got = getattr(jobs, name)(spark, folder)
     ref = con.sql(REFERENCE_SQL[name])
     assert got.columns == ref.columns
+    assert [f.dataType.simpleString() for f in got.schema.fields] == [_spark_type(t) for t in ref.types]
     a, b = _rows(got.collect()), _rows(ref.fetchall())
     assert len(a) == len(b)
     assert _same(a, b), next(((x, y) for x, y in zip(a, b) if not _same([x], [y])), None)
