@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from deedline.functions.bands import risk_band
 from deedline.operators.ranking import bucketed_running
 from deedline.plans.features import FEATURES
+from deedline.session import checkpoint_dir
 
 LABEL = "is_delayed"
 TEST_SHARE = 0.2
@@ -149,6 +150,8 @@ def prepare(features: DataFrame, seed: int = 42):
 
 
 def fit_models(features: DataFrame, seed: int = 42, trees: int = 200) -> FittedModels:
+    """Fit both models; boosting checkpoints every 10 rounds when the session names a checkpoint folder."""
+    checkpoint_dir(features.sparkSession)
     prepared, medians, scaling, weights = prepare(features, seed)
     prepared = prepared.persist(StorageLevel.MEMORY_AND_DISK)
     train = prepared.filter(F.col("split") == "train")

@@ -157,9 +157,11 @@ def parse_pages(pages: DataFrame) -> DataFrame:
 
 
 def listing_page_count(pages: DataFrame) -> DataFrame:
-    """Per crawl and feed: advertised total, expected pages, pages stored and fetched, pages missing."""
-    parsed = parse_pages(pages)
-    first = parsed.filter(F.col("page_no") == 1).select("crawl_id", "feed", "advertised_total")
+    """Per crawl and feed: advertised total, expected pages, pages stored and fetched, pages missing.
+
+    Only first pages are parsed here (the filter runs before the parser).
+    """
+    first = parse_pages(pages.filter(F.col("page_no") == 1)).select("crawl_id", "feed", "advertised_total")
     stored = pages.groupBy("crawl_id", "feed").agg(F.count(F.lit(1)).alias("stored_pages"))
     listing = stored.join(first, ["crawl_id", "feed"], "left").withColumn(
         "expected_pages",
