@@ -73,3 +73,16 @@ def project_outcomes(staged_projects: DataFrame) -> DataFrame:
     return outcome_columns(staged_projects).select(
         "project_id", "builder_key", "delay_days", "delivered_on_time", "is_delayed"
     )
+
+
+# Project cohorts by normalised status.
+COHORTS = {
+    "completed": ("completed",),
+    "active": ("ongoing", "new_launch"),
+    "modellable": ("ongoing", "completed", "new_launch"),
+}
+
+
+def project_cohort(projects: DataFrame, cohort: str) -> DataFrame:
+    """Projects of one cohort: completed, active (ongoing or new launch) or modellable (both)."""
+    return projects.filter(F.col("project_status").isin(*COHORTS[cohort]))

@@ -74,3 +74,12 @@ def test_loading_twice_equals_loading_once(spark, data_dir, tmp_path):
     assert first == second and a == b
     stamps = {t: spark.read.parquet(f"{wh}/{t}").select("_loaded_at").distinct().count() for t in loads.RAW_TABLES.values()}
     assert set(stamps.values()) == {1}
+
+
+def test_union_batches_fills_missing_columns(spark):
+    from deedline.operators.union import union_batches
+
+    a = spark.createDataFrame([("1", "x")], "id string, name string")
+    b = spark.createDataFrame([("2", "7")], "id string, units string")
+    rows = sorted(union_batches([a, b]).collect(), key=lambda r: r.id)
+    assert [r.asDict() for r in rows] == [{"id": "1", "name": "x", "units": None}, {"id": "2", "name": None, "units": "7"}]
