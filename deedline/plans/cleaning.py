@@ -65,56 +65,67 @@ def conform(df: DataFrame, types: dict) -> DataFrame:
     ])
 
 
+def _order_names(order) -> list[str]:
+    return [f"_o{i}" for i in range(len(order))]
+
+
 def clean_projects(filings: DataFrame, order=SOURCE_ORDER, present=None) -> DataFrame:
     """Raw projects: typed dates and units, tidy names, normalised status, one row per id.
 
-    ``present`` lists the landed columns that exist (all by default); a cleaning
-    step whose column is absent is skipped and the column stays null. A
-    boolean column ``_units_present`` may say so row by row (for stacked files).
+    Lines are deduplicated on the stripped id first; the text and date
+    cleaning then runs after that shuffle, spread over its partitions and
+    only on the kept rows. ``present`` lists the landed columns that exist
+    (all by default); a cleaning step whose column is absent is skipped and
+    the column stays null. A boolean column ``_units_present`` may say so
+    row by row (for stacked files).
     """
     present = set(filings.columns if present is None else present)
     df = _order_columns(_ensure(filings, PROJECT_COLUMNS), order)
-    pid = strip("project_id")
+    if "_units_present" not in df.columns:
+        df = df.withColumn("_units_present", F.lit(True))
+    keyed = df.withColumn("project_id", strip("project_id")).filter(
+        F.col("project_id").isNotNull() & (F.col("project_id") != "") & (F.col("project_id") != "nan")
+    ).select("project_id", *[c for c in PROJECT_COLUMNS if c != "project_id"], "_units_present", *_order_names(order))
+    first = first_per_key(keyed, ["project_id"], _order_names(order))
     units = coerce_units("approved_units") if "approved_units" in present else F.lit(None).cast("int")
-    if "_units_present" in filings.columns:
-        units = F.when(F.col("_units_present"), units)
-    cleaned = df.select(
-        pid.alias("project_id"),
+    cleaned = first.select(
+        "project_id",
         title_case("project_name").alias("project_name"),
         title_case("builder_name").alias("builder_name"),
         title_case("district").alias("district"),
         title_case("locality").alias("locality"),
         F.col("project_type"),
-        units.alias("approved_units"),
+        F.when(F.col("_units_present"), units).alias("approved_units"),
         parse_date("registration_date").alias("registration_date"),
         parse_date("expected_completion_date").alias("expected_completion_date"),
         parse_date("actual_completion_date").alias("actual_completion_date"),
         normalize_status("project_status").alias("project_status"),
         parse_amount("launch_price_psf", "decimal(12,2)").alias("launch_price_psf"),
-        *[F.col(f"_o{i}") for i in range(len(order))],
-    ).filter(F.col("project_id").isNotNull() & (F.col("project_id") != "") & (F.col("project_id") != "nan"))
-    first = first_per_key(cleaned, ["project_id"], [f"_o{i}" for i in range(len(order))])
-    return conform(first, PROJECT_TYPES)
+    )
+    return conform(cleaned, PROJECT_TYPES)
 
 
 def clean_complaints(filings: DataFrame, order=SOURCE_ORDER) -> DataFrame:
     """Raw complaints: parsed dates and days, tidy builder names, one row per id.
 
-    Status, project name and category are kept exactly as landed.
+    Status, project name and category are kept exactly as landed. As for
+    projects, parsing runs after the keep-first shuffle.
     """
     df = _order_columns(_ensure(filings, COMPLAINT_COLUMNS), order)
-    cleaned = df.select(
-        strip("complaint_id").alias("complaint_id"),
+    keyed = df.withColumn("complaint_id", strip("complaint_id")).filter(
+        F.col("complaint_id").isNotNull() & (F.col("complaint_id") != "")
+    ).select(*COMPLAINT_COLUMNS, *_order_names(order))
+    first = first_per_key(keyed, ["complaint_id"], _order_names(order))
+    cleaned = first.select(
+        "complaint_id",
         title_case("builder_name").alias("builder_name"),
         F.col("project_name"),
         F.col("complaint_category"),
         parse_date("complaint_date").alias("complaint_date"),
         F.col("resolution_status"),
         parse_days("days_to_resolution").alias("days_to_resolution"),
-        *[F.col(f"_o{i}") for i in range(len(order))],
-    ).filter(F.col("complaint_id").isNotNull() & (F.col("complaint_id") != ""))
-    first = first_per_key(cleaned, ["complaint_id"], [f"_o{i}" for i in range(len(order))])
-    return conform(first, COMPLAINT_TYPES)
+    )
+    return conform(cleaned, COMPLAINT_TYPES)
 
 
 def with_deed_amounts(df: DataFrame) -> DataFrame:
@@ -145,21 +156,24 @@ def clean_transactions(deeds: DataFrame, order=SOURCE_ORDER, min_psf=500, max_ps
 
     Validity (positive area and price, plausible unit price) leads the
     keep-first order, so a later valid copy wins over an earlier invalid one
-    and invalid rows are dropped afterwards; amounts are parsed once.
+    and invalid rows are dropped afterwards. Amounts are parsed once, before
+    the shuffle; names and dates after it.
     """
     df = _order_columns(_ensure(deeds, TRANSACTION_COLUMNS), order)
-    typed = with_deed_amounts(df)
-    cleaned = typed.select(
+    typed = with_deed_amounts(df).select(
         strip("transaction_id").alias("transaction_id"),
-        F.col("registration_doc_no"),
-        title_case("locality").alias("locality"),
-        F.col("district"),
-        parse_date("registration_date").alias("registration_date"),
-        "area_sqft", "total_price_inr", "price_per_sqft",
-        F.col("property_type"),
+        "registration_doc_no", "locality", "district", "registration_date",
+        "area_sqft", "total_price_inr", "price_per_sqft", "property_type",
         F.coalesce(valid_deed(min_psf, max_psf), F.lit(False)).alias("_valid"),
-        *[F.col(f"_o{i}") for i in range(len(order))],
+        *_order_names(order),
     ).filter(F.col("transaction_id").isNotNull() & (F.col("transaction_id") != ""))
-    rank = [F.col("_valid").desc()] + [F.col(f"_o{i}").asc() for i in range(len(order))]
-    first = first_per_key(cleaned, ["transaction_id"], rank).filter(F.col("_valid"))
-    return conform(first, TRANSACTION_TYPES)
+    rank = [F.col("_valid").desc()] + [F.col(c).asc() for c in _order_names(order)]
+    first = first_per_key(typed, ["transaction_id"], rank).filter(F.col("_valid"))
+    cleaned = first.select(
+        "transaction_id", "registration_doc_no",
+        title_case("locality").alias("locality"),
+        "district",
+        parse_date("registration_date").alias("registration_date"),
+        "area_sqft", "total_price_inr", "price_per_sqft", "property_type",
+    )
+    return conform(cleaned, TRANSACTION_TYPES)
