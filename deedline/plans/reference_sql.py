@@ -587,9 +587,10 @@ def _nn(table: str, cols: list[str]) -> list[str]:
             f"count(*) FILTER (WHERE {c} IS NULL) AS failures FROM {table}" for c in cols]
 
 
-def _uq(table: str, col: str) -> str:
-    return (f"SELECT '{table}' AS table_name, '{col}' AS column_name, 'unique' AS check_name, count(*) AS failures "
-            f"FROM (SELECT {col} FROM {table} WHERE {col} IS NOT NULL GROUP BY 1 HAVING count(*) > 1)")
+def _uq(table: str, col: str, rows: bool = False) -> str:
+    extra = ", coalesce(sum(n), 0) AS duplicate_rows" if rows else ""
+    return (f"SELECT '{table}' AS table_name, '{col}' AS column_name, 'unique' AS check_name, count(*) AS failures{extra} "
+            f"FROM (SELECT {col}, count(*) AS n FROM {table} WHERE {col} IS NOT NULL GROUP BY 1 HAVING count(*) > 1)")
 
 
 _CHECK_PARTS = (
@@ -616,6 +617,16 @@ stg_builders AS (
 ),
 checks AS (""" + "\nUNION ALL ".join(_CHECK_PARTS) + ")"
 
+_UNIQUE_CHECKS = [
+    ("raw_projects", "project_id"), ("raw_complaints", "complaint_id"), ("stg_projects", "project_id"),
+    ("stg_builders", "builder_id"), ("stg_builders", "builder_key"), ("stg_complaints", "complaint_id"),
+    ("stg_transactions", "transaction_id"), ("builder_scorecard", "builder_key"), ("price_fairness", "project_id"),
+    ("delay_features", "project_id"),
+]
+CHECK_UNIQUE_SQL = _MARTS + _BUILDERS_VIEW + """,
+uniq AS (""" + "\nUNION ALL ".join(_uq(t, c, rows=True) for t, c in _UNIQUE_CHECKS) + """)
+SELECT table_name, column_name, failures::BIGINT AS failures, duplicate_rows::BIGINT AS duplicate_rows FROM uniq"""
+
 QUALITY_REPORT_SQL = _MARTS + _BUILDERS_VIEW + """
 SELECT table_name, column_name, check_name, failures::BIGINT AS failures, failures = 0 AS passed FROM checks"""
 CHECK_NOT_NULL_SQL = _MARTS + _BUILDERS_VIEW + """
@@ -743,6 +754,7 @@ REFERENCE_SQL = {
     "delay_box_stats": DELAY_BOX_STATS_SQL,
     "quality_report": QUALITY_REPORT_SQL,
     "check_not_null": CHECK_NOT_NULL_SQL,
+    "check_unique": CHECK_UNIQUE_SQL,
     "check_accepted_values": CHECK_ACCEPTED_VALUES_SQL,
     "quarter_spine": QUARTER_SPINE_SQL,
     "trailing_price_benchmark": TRAILING_PRICE_BENCHMARK_SQL,

@@ -1,4 +1,5 @@
 import datetime as dt
+import math
 from decimal import Decimal
 
 from pyspark.sql import functions as F
@@ -78,3 +79,21 @@ def test_quarter_spine(spark):
     assert [r[0] for r in pricing.quarter_spine(s, "2020-08-01").collect()] == [
         dt.date(2020, 1, 1), dt.date(2020, 4, 1), dt.date(2020, 7, 1)]
     assert [r[0] for r in pricing.quarter_spine(s, "2019-01-01").collect()] == [dt.date(2020, 1, 1)]
+
+
+def test_approximate_benchmark_stays_within_rank_bounds(spark):
+    import random
+
+    rnd = random.Random(5)
+    q = dt.date(2020, 1, 1)
+    rows = [("A", q, f"{rnd.randint(500, 5000)}.{rnd.randint(0, 99):02d}") for _ in range(400)]
+    s = sales(spark, rows)
+    approx = pricing.approx_price_benchmark(s, as_of="2020-03-31").collect()[0]
+    exact = pricing.trailing_price_benchmark(s, as_of="2020-03-31").collect()[0]
+    prices = sorted(float(p) for _, _, p in rows)
+    n = len(prices)
+    for p, v in ((0.1, approx.market_p10_psf), (0.5, approx.market_median_psf), (0.9, approx.market_p90_psf)):
+        lo = prices[max(0, math.floor((p - 0.01) * (n - 1)))]
+        hi = prices[min(n - 1, math.ceil((p + 0.01) * (n - 1)))]
+        assert lo <= v <= hi
+    assert (approx.comparable_txn_count, approx.market_avg_psf) == (exact.comparable_txn_count, exact.market_avg_psf)
