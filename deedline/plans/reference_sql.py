@@ -705,6 +705,16 @@ SELECT avg(months_of_inventory)::DOUBLE AS total_inventory_months, avg(absorptio
        CASE WHEN coalesce(sum(units_sold), 0) = 0 THEN 0.0 ELSE sum(units_approved)::DOUBLE / sum(units_sold) END AS supply_demand_ratio
 FROM supply_demand"""
 
+BUILD_MARTS_SQL = _MARTS + """
+SELECT 'builder_scorecard' AS mart_name, count(*) AS row_count FROM builder_scorecard
+UNION ALL SELECT 'supply_demand', count(*) FROM supply_demand
+UNION ALL SELECT 'price_fairness', count(*) FROM price_fairness
+UNION ALL SELECT 'delay_features', count(*) FROM delay_features"""
+INGEST_FEEDS_SQL = _ALL + """
+SELECT 'projects' AS feed, (SELECT count(*) FROM project_filings) AS rows_landed, (SELECT count(*) FROM raw_projects) AS rows_loaded
+UNION ALL SELECT 'complaints', (SELECT count(*) FROM complaint_filings), (SELECT count(*) FROM raw_complaints)
+UNION ALL SELECT 'transactions', (SELECT count(*) FROM deed_registrations), (SELECT count(*) FROM raw_transactions)"""
+
 # Query name → reference statement.
 REFERENCE_SQL = {
     "clean_projects": CLEAN_PROJECTS_SQL,
@@ -755,6 +765,10 @@ REFERENCE_SQL = {
     "quality_report": QUALITY_REPORT_SQL,
     "check_not_null": CHECK_NOT_NULL_SQL,
     "check_unique": CHECK_UNIQUE_SQL,
+    "incremental_deed_load": CLEAN_TRANSACTIONS_SQL,
+    "build_marts": BUILD_MARTS_SQL,
+    "ingest_feeds": INGEST_FEEDS_SQL,
+    "nightly_refresh": QUALITY_REPORT_SQL,
     "check_accepted_values": CHECK_ACCEPTED_VALUES_SQL,
     "quarter_spine": QUARTER_SPINE_SQL,
     "trailing_price_benchmark": TRAILING_PRICE_BENCHMARK_SQL,
