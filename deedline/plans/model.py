@@ -2,7 +2,7 @@
 
 Every step is a Spark aggregate or MLlib estimator over the feature rows;
 only fitted parameters (medians, means, coefficients, trees) come back to
-the driver. The history features include each project's own outcome, so the
+Spark's driver. The history features include each project's own outcome, so the
 hold-out metrics are optimistic; ``LABEL_LEAK_NOTE`` says so wherever
 metrics are written.
 """

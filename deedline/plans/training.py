@@ -91,6 +91,12 @@ def train_delay_models(spark: SparkSession, folder: str, warehouse: str | None =
     fm.boosted.write().overwrite().save(model_path(spark, "boosted", root))
     nodes = attributions.read_tree_nodes(spark, model_path(spark, "boosted", root))
     sinks.write_table(model.feature_importance(fm, nodes), f"{root}/feature_importance")
+    test = fm.features.filter(F.col("split") == "test")
+    shap = attributions.shap_attributions(test, nodes, list(fm.boosted.treeWeights))
+    sinks.write_table(shap, f"{root}/shap_attributions")
+    sinks.write_table(
+        attributions.mean_abs_attribution(spark.read.parquet(f"{root}/shap_attributions")), f"{root}/shap_summary"
+    )
     sinks.write_table(model.risk_watchlist(fm), f"{root}/risk_watchlist")
     preds = model.all_test_predictions(fm)
     auc = model.roc_auc(preds).select("model", "roc_auc")
