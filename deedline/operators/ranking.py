@@ -1,13 +1,17 @@
-"""Global ranks, quantile buckets and running totals.
+"""Global ranks, quantile buckets and running totals without a single-task window.
 
-Builder-grain tables hold one row per builder, already aggregated from the
-projects, so SQL window functions over the whole table are cheap there.
+``global_positions`` numbers rows in a total order: Spark's sort range-
+partitions the rows (sampling the sort key, so partitions stay balanced even
+when many rows share a value), each row gets its position inside its
+partition from ``monotonically_increasing_id``, and per-partition row counts
+(a table bounded by the partition count, broadcast) give the offsets.
+NTILE, RANK and ROW_NUMBER are derived from these positions on a narrow key
+projection and joined back, so no task ever holds the whole table.
 
-Row-grain orderings (hold-out selection, ROC curves) use
+Row-grain running totals (hold-out selection, ROC curves) use
 ``bucketed_running``: the order is cut into value buckets, each bucket's
 totals are prefix-summed in a table bounded by the bucket count, and rows
-are numbered inside their own bucket only, so no task ever sees the whole
-ordering.
+are numbered inside their own bucket only.
 """
 
 from __future__ import annotations
@@ -17,20 +21,91 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+_LOCAL_BITS = 33  # monotonically_increasing_id keeps the in-partition index in its low 33 bits
 
-def ntile(df: DataFrame, order: Sequence[Column], buckets: int, name: str) -> DataFrame:
-    """SQL NTILE over the whole (builder-grain) frame: lower buckets take the extra rows."""
-    return df.withColumn(name, F.ntile(buckets).over(Window.orderBy(*order)).cast("int"))
+
+def global_positions(df: DataFrame, order: Sequence[Column], name: str = "_pos") -> DataFrame:
+    """Add ``name`` = 1, 2, … along ``order`` (a total order) and ``_total``, the row count."""
+    ranked = (
+        df.orderBy(*order)
+        .withColumn("_mid", F.monotonically_increasing_id())
+        .withColumn("_pid", F.shiftright("_mid", _LOCAL_BITS))
+    )
+    counts = ranked.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
+    offsets = counts.select(
+        "_pid",
+        F.coalesce(F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+        .alias("_off"),
+        F.sum("_n").over(Window.partitionBy()).alias("_total"),
+    )
+    out = ranked.join(F.broadcast(offsets), "_pid")
+    local = F.col("_mid") - F.shiftleft(F.col("_pid"), _LOCAL_BITS)
+    return out.withColumn(name, F.col("_off") + local + 1).drop("_mid", "_pid", "_off")
+
+
+def ntile_of(pos: Column, total: Column, buckets: int) -> Column:
+    """SQL NTILE from a 1-based position: sizes differ by at most one, lower buckets larger."""
+    q = F.floor(total / buckets)
+    rem = total - q * buckets
+    big = rem * (q + 1)
+    return (
+        F.when(pos <= big, F.floor((pos - 1) / (q + 1)) + 1)
+        .otherwise(rem + F.floor((pos - big - 1) / F.greatest(q, F.lit(1))) + 1)
+        .cast("int")
+    )
+
+
+def join_on_key(df: DataFrame, part: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Join ``part`` (key columns plus new ones) back to ``df`` on the key, nulls matching nulls."""
+    renamed = part.select(*[F.col(k).alias(f"_jk{i}") for i, k in enumerate(key)],
+                          *[c for c in part.columns if c not in key])
+    cond = [F.col(k).eqNullSafe(F.col(f"_jk{i}")) for i, k in enumerate(key)]
+    return df.join(renamed, cond).drop(*[f"_jk{i}" for i in range(len(key))])
+
+
+def _narrow(df: DataFrame, key: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    return df.select(*dict.fromkeys([*key, *columns]))
+
+
+def ntile(df: DataFrame, order: Sequence[Column], buckets: int, name: str,
+          key: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """SQL NTILE over the whole frame in ``order`` (which must end in the unique ``key``).
+
+    ``columns`` are the columns ``order`` reads.
+    """
+    pos = global_positions(_narrow(df, key, columns), order)
+    tiles = pos.select(*key, ntile_of(F.col("_pos"), F.col("_total"), buckets).alias(name))
+    return join_on_key(df, tiles, key)
+
+
+def ntiles(df: DataFrame, specs: Sequence[tuple[str, Sequence[Column], Sequence[str]]], buckets: int,
+           key: Sequence[str]) -> DataFrame:
+    """Several NTILE columns, each computed from ``df`` itself and joined back once.
+
+    ``specs`` holds (name, order, columns read by order); computing them side
+    by side keeps each ranking's plan independent of the others.
+    """
+    out = df
+    for name, order, columns in specs:
+        pos = global_positions(_narrow(df, key, columns), order)
+        tiles = pos.select(*key, ntile_of(F.col("_pos"), F.col("_total"), buckets).alias(name))
+        out = join_on_key(out, tiles, key)
+    return out
 
 
-def rank_by(df: DataFrame, order: Sequence[Column], name: str) -> DataFrame:
-    """SQL RANK over the whole (builder-grain) frame: ties share a rank and leave gaps."""
-    return df.withColumn(name, F.rank().over(Window.orderBy(*order)))
+def rank_by(df: DataFrame, value: str, ascending: bool, name: str, key: Sequence[str]) -> DataFrame:
+    """SQL RANK by one column (nulls last): rows equal in ``value`` share the first position."""
+    v = F.col(value).asc_nulls_last() if ascending else F.col(value).desc_nulls_last()
+    pos = global_positions(_narrow(df, key, [value]), [v, *[F.col(k).asc_nulls_last() for k in key]])
+    firsts = pos.groupBy(F.col(value).alias("_rv")).agg(F.min("_pos").alias(name))
+    ranked = pos.join(firsts, F.col(value).eqNullSafe(F.col("_rv"))).select(*key, name)
+    return join_on_key(df, ranked, key)
 
 
-def row_number(df: DataFrame, order: Sequence[Column], name: str) -> DataFrame:
-    """SQL ROW_NUMBER over the whole (builder-grain) frame."""
-    return df.withColumn(name, F.row_number().over(Window.orderBy(*order)))
+def row_number(df: DataFrame, order: Sequence[Column], name: str, key: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """SQL ROW_NUMBER over the whole frame in ``order`` (a total order ending in ``key``)."""
+    pos = global_positions(_narrow(df, key, columns), order)
+    return join_on_key(df, pos.select(*key, F.col("_pos").alias(name)), key)
 
 
 def bucketed_running(

@@ -54,7 +54,8 @@ def stg_builders(staged_projects: DataFrame) -> DataFrame:
         "builder_key", F.col("builder_name_raw").alias("builder_name"), "district"
     ).distinct()
     order = [F.col(c).asc_nulls_last() for c in ("builder_key", "builder_name", "district")]
-    return row_number(distinct, order, name="builder_id").select(
+    key = ["builder_key", "builder_name", "district"]
+    return row_number(distinct, order, "builder_id", key, key).select(
         F.col("builder_id").cast("bigint"), "builder_key", "builder_name", "district"
     )
 
