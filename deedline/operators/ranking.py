@@ -6,7 +6,9 @@ when many rows share a value), each row gets its position inside its
 partition from ``monotonically_increasing_id``, and per-partition row counts
 (a table bounded by the partition count, broadcast) give the offsets.
 NTILE, RANK and ROW_NUMBER are derived from these positions on a narrow key
-projection and joined back, so no task ever holds the whole table.
+projection and joined back, so no task ever holds the whole table. Tables
+whose exact row count is at most ``SINGLE_TASK_ROWS`` are ranked with a plain
+window instead, which is cheaper at that size.
 
 Row-grain running totals (hold-out selection, ROC curves) use
 ``bucketed_running``: the order is cut into value buckets, each bucket's
@@ -23,6 +25,14 @@ from pyspark.sql import functions as F
 
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the in-partition index in its low 33 bits
 
+# Largest table ranked with a plain window in one task; larger tables use global positions.
+SINGLE_TASK_ROWS = 1_000_000
+
+
+def _small(df: DataFrame) -> bool:
+    """Whether ``df`` is small enough (by an exact count) to be ordered inside one task."""
+    return df.count() <= SINGLE_TASK_ROWS
+
 
 def global_positions(df: DataFrame, order: Sequence[Column], name: str = "_pos") -> DataFrame:
     """Add ``name`` = 1, 2, … along ``order`` (a total order) and ``_total``, the row count."""
@@ -73,6 +83,8 @@ def ntile(df: DataFrame, order: Sequence[Column], buckets: int, name: str,
 
     ``columns`` are the columns ``order`` reads.
     """
+    if _small(df):
+        return df.withColumn(name, F.ntile(buckets).over(Window.orderBy(*order)).cast("int"))
     pos = global_positions(_narrow(df, key, columns), order)
     tiles = pos.select(*key, ntile_of(F.col("_pos"), F.col("_total"), buckets).alias(name))
     return join_on_key(df, tiles, key)
@@ -85,6 +97,10 @@ def ntiles(df: DataFrame, specs: Sequence[tuple[str, Sequence[Column], Sequence[
     ``specs`` holds (name, order, columns read by order); computing them side
     by side keeps each ranking's plan independent of the others.
     """
+    if _small(df):
+        return df.withColumns({
+            name: F.ntile(buckets).over(Window.orderBy(*order)).cast("int") for name, order, _c in specs
+        })
     out = df
     for name, order, columns in specs:
         pos = global_positions(_narrow(df, key, columns), order)
@@ -96,6 +112,8 @@ def ntiles(df: DataFrame, specs: Sequence[tuple[str, Sequence[Column], Sequence[
 def rank_by(df: DataFrame, value: str, ascending: bool, name: str, key: Sequence[str]) -> DataFrame:
     """SQL RANK by one column (nulls last): rows equal in ``value`` share the first position."""
     v = F.col(value).asc_nulls_last() if ascending else F.col(value).desc_nulls_last()
+    if _small(df):
+        return df.withColumn(name, F.rank().over(Window.orderBy(v)))
     pos = global_positions(_narrow(df, key, [value]), [v, *[F.col(k).asc_nulls_last() for k in key]])
     firsts = pos.groupBy(F.col(value).alias("_rv")).agg(F.min("_pos").alias(name))
     ranked = pos.join(firsts, F.col(value).eqNullSafe(F.col("_rv"))).select(*key, name)
@@ -104,6 +122,8 @@ def rank_by(df: DataFrame, value: str, ascending: bool, name: str, key: Sequence
 
 def row_number(df: DataFrame, order: Sequence[Column], name: str, key: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """SQL ROW_NUMBER over the whole frame in ``order`` (a total order ending in ``key``)."""
+    if _small(df):
+        return df.withColumn(name, F.row_number().over(Window.orderBy(*order)))
     pos = global_positions(_narrow(df, key, columns), order)
     return join_on_key(df, pos.select(*key, F.col("_pos").alias(name)), key)
 

@@ -55,3 +55,30 @@ def test_delay_tier_quartiles_even_split(spark):
     p, _ = _raw(spark, rows)
     tiers = sorted((r.mean_delay_days, r.risk_tier) for r in builders.builder_delay_tier(p).collect())
     assert [t for _, t in tiers] == [1, 1, 2, 2, 3, 4]
+
+
+def test_distributed_ranking_matches_window(spark, monkeypatch):
+    import random
+
+    from pyspark.sql import functions as F
+
+    from deedline.operators import ranking
+
+    rnd = random.Random(9)
+    rows = [(f"k{i % 37}", f"n{i}", None if i % 11 == 0 else float(rnd.randint(-5, 5))) for i in range(300)]
+    df = spark.createDataFrame(rows, "k string, n string, v double")
+    key = ["k", "n"]
+    order = [F.col("v").asc_nulls_last(), F.col("k").asc_nulls_last(), F.col("n").asc_nulls_last()]
+
+    def run():
+        a = ranking.ntiles(df, [("q", order, ["v"])], 4, key)
+        b = ranking.rank_by(df, "v", True, "r", key)
+        c = ranking.row_number(df, order, "i", key, ["v"])
+        return (sorted(map(tuple, a.select("k", "n", "q").collect())),
+                sorted(map(tuple, b.select("k", "n", "r").collect())),
+                sorted(map(tuple, c.select("k", "n", "i").collect())))
+
+    window = run()
+    monkeypatch.setattr(ranking, "SINGLE_TASK_ROWS", 0)
+    distributed = run()
+    assert window == distributed
