@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deedline.plans.features import FEATURES
-from deedline.shipping import ensure_on_workers
+from deedline.shipping import ship_by_value
 
 
 def read_tree_nodes(spark: SparkSession, model_path: str) -> list[dict]:
@@ -131,7 +131,7 @@ def shap_attributions(rows: DataFrame, nodes: list[dict], tree_weights: list[flo
     equals its log-odds.
     """
     spark = rows.sparkSession
-    ensure_on_workers(spark)
+    ship_by_value()
     paths = leaf_paths(nodes)
     trees = [(margin_scale * tree_weights[t], paths[t]) for t in sorted(paths)]
     base = float(sum(s * expected_value(p) for s, p in trees))

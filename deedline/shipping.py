@@ -1,50 +1,17 @@
-"""Make this package importable by Python workers.
+"""Send this package's functions to Python workers by value.
 
-Jobs that run Python on executors (page parsing, CSV bodies, tree
-attributions) call ``ensure_on_workers`` first. The package is zipped in
-memory and written once under the session's warehouse folder (shared on a
-cluster), then added to the session with ``addPyFile``. Where the package is
-already installed on the workers this is harmless.
+Functions that run on executors are pickled whole, with the helpers they
+call, instead of by module name. Workers then need no copy of the package,
+and no archive has to be written to a folder that all of them can read.
 """
 
 from __future__ import annotations
 
-import hashlib
-import io
-import os
-import zipfile
+from pyspark import cloudpickle
 
-from pyspark.sql import SparkSession
+import deedline
 
-_SHIPPED: set[int] = set()
 
-
-def _archive() -> bytes:
-    pkg_dir = os.path.dirname(os.path.abspath(__file__))
-    buf = io.BytesIO()
-    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as zf:
-        for root, _dirs, files in sorted(os.walk(pkg_dir)):
-            for f in sorted(files):
-                if f.endswith(".py"):
-                    full = os.path.join(root, f)
-                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
-    return buf.getvalue()
-
-
-def ensure_on_workers(spark: SparkSession) -> None:
-    sc = spark.sparkContext
-    key = id(sc._jsc)
-    if key in _SHIPPED:
-        return
-    data = _archive()
-    root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
-    target = f"{root}/_code/deedline-{hashlib.sha1(data).hexdigest()[:12]}.zip"
-    jvm = sc._jvm
-    path = jvm.org.apache.hadoop.fs.Path(target)
-    fs = path.getFileSystem(sc._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        out = fs.create(path, True)
-        out.write(bytearray(data))
-        out.close()
-    sc.addPyFile(str(fs.makeQualified(path).toString()))
-    _SHIPPED.add(key)
+def ship_by_value() -> None:
+    """Pickle every function of this package with its code from now on."""
+    cloudpickle.register_pickle_by_value(deedline)

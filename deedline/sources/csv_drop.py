@@ -14,7 +14,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from deedline.shipping import ensure_on_workers
+from deedline.shipping import ship_by_value
 
 from deedline.sources.headers import mangle_duplicates, resolve_aliases, snake
 
@@ -79,7 +79,7 @@ def _parse_batches(batches):
 
 def landed_records(files: DataFrame) -> DataFrame:
     """Parsed records of the picked files, with the file's arrival time kept for ordering."""
-    ensure_on_workers(files.sparkSession)
+    ship_by_value()
     return pick_files(files).mapInPandas(_parse_batches, RECORD_SCHEMA)
 
 

@@ -14,7 +14,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from deedline.shipping import ensure_on_workers
+from deedline.shipping import ship_by_value
 
 from deedline.sources.headers import LISTING_COLUMNS, mangle_duplicates, snake
 
@@ -151,7 +151,7 @@ def fetched_pages(pages: DataFrame) -> DataFrame:
 
 def parse_pages(pages: DataFrame) -> DataFrame:
     """One row per fetched page: its advertised total, whether it has a table, and its records."""
-    ensure_on_workers(pages.sparkSession)
+    ship_by_value()
     ok = fetched_pages(pages).select("crawl_id", "feed", "page_no", "html")
     return ok.mapInPandas(_parse_batches, PARSED_SCHEMA)
 
