@@ -10,6 +10,7 @@ from deedline.llm.boilerplate import without_boilerplate
 from deedline.llm.decontamination import contaminated
 from deedline.llm.multiset_hash import digest, likeness, passage_sums
 from deedline.llm.packing import packed_documents
+from deedline.llm.repeats import without_repeats
 from deedline.llm.secrets import secret_spans
 from deedline.llm.sharding import interleaved_shards
 from deedline.llm.simhash import near_duplicates
@@ -87,6 +88,19 @@ def edited_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def repeats_removed(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document repeats 100 bytes or more of what came earlier, and a digest of the rest."""
+    cut = without_repeats(_table(spark, folder, "documents").select("doc_id", "text"))
+    n_removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, s: n + s.stop - s.start)
+    return cut.select(
+        "doc_id",
+        (F.octet_length("kept") + n_removed).alias("n_bytes"),
+        n_removed.alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def site_lines_removed(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the lines that its source repeats on many documents."""
     return without_boilerplate(_table(spark, folder, "documents")).select("doc_id", "source", "dropped_lines", "text")

@@ -48,7 +48,7 @@ def distinct(x: np.ndarray) -> np.ndarray:
     return x[np.concatenate([np.ones(min(1, len(x)), bool), x[1:] != x[:-1]])]
 
 
-def _powers(n: int, base: int) -> np.ndarray:
+def powers(n: int, base: int) -> np.ndarray:
     out = np.full(n, base, np.uint64)
     out[0] = 1
     return np.multiply.accumulate(out)
@@ -61,7 +61,7 @@ def words(column: pa.Array) -> Words:
     lower = np.where((codes >= 65) & (codes <= 90), codes + 32, codes)
     part = (codes >= 128) | np.isin(lower, [*range(48, 58), *range(97, 123)])
     value = mixed(lower.astype(np.uint64) + np.uint64(1))
-    up, down = _powers(BLOCK, _BASE), _powers(BLOCK, pow(_BASE, -1, 1 << 64))
+    up, down = powers(BLOCK, _BASE), powers(BLOCK, pow(_BASE, -1, 1 << 64))
 
     inside = part[data]
     begins = inside.copy()
@@ -79,7 +79,7 @@ def words(column: pa.Array) -> Words:
         stop = max(at + 1, int(np.searchsorted(end, start[at] + BLOCK, "right")))
         a, b = int(start[at]), int(end[stop - 1])
         if b - a > len(up):
-            up, down = _powers(b - a, _BASE), _powers(b - a, pow(_BASE, -1, 1 << 64))
+            up, down = powers(b - a, _BASE), powers(b - a, pow(_BASE, -1, 1 << 64))
         sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(value[data[a:b]] * up[: b - a])])
         s, e = start[at:stop] - a, end[at:stop] - a
         hashes[at:stop] = (sums[e] - sums[s]) * down[s]
