@@ -5,7 +5,9 @@ depending on the word it stands on. It turns runs at a small edit distance into
 outputs at a small Hamming distance, because after an edit two walks soon fall
 into step again. A few sampled outputs are a signature that such runs often
 share. It is taken at every word of the items and the documents, by several
-walks; where signatures meet, the exact edit distance decides.
+walks. Where a signature of an item meets a document, it says where the whole
+item would begin; the exact edit distance decides on windows of the item's size
+that two different signatures agree on.
 """
 
 from __future__ import annotations
@@ -18,14 +20,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deedline.llm.lineage import settled
-from deedline.llm.words import distinct, mixed, slices, words
+from deedline.llm.words import Words, mixed, slices, words
 from deedline.shipping import ship_by_value
 
 #: Shorter items turn up in any text by chance; a walk's signature also needs about as many words.
 LEAST_WORDS = 8
 STEPS = 12
 SAMPLED = 4
-WALKS = 4
+WALKS = 6
+#: Words by which the beginnings of an item that two signatures point to may differ.
+NEAR_WORDS = 16
 #: Size of the bit array that tells most other signatures from those of items, however many items there are.
 FILTER_BITS = 24
 _NO_WORD = re.compile(rb"[\x00-\x2f\x3a-\x40\x5b-\x60\x7b-\x7f]+")
@@ -40,7 +44,8 @@ def walk_signatures(hashes: np.ndarray) -> np.ndarray:
     """One row of signatures for each walk: those of the runs that begin at each word."""
     out = []
     for walk in range(WALKS):
-        sampled = np.random.default_rng(walk).choice(STEPS, SAMPLED, replace=False)
+        apart = STEPS // SAMPLED  # samples next to each other would often be the same word
+        sampled = apart * np.arange(SAMPLED) + np.random.default_rng(walk).integers(apart - 1, size=SAMPLED)
         moves = mixed(hashes + np.uint64(walk + 1))
         signature = np.zeros(len(hashes), np.uint64)
         for step in reversed(range(STEPS)):  # what follows from each word, from the last step to the first
@@ -70,14 +75,20 @@ def least_distance(item: str, text: str) -> int:
     return best
 
 
+def places(found: Words) -> np.ndarray:
+    """Each word's number in its text, from 0."""
+    return np.arange(len(found.text)) - np.searchsorted(found.text, found.text)
+
+
 def _item_signatures(items: DataFrame) -> DataFrame:
     def sign(batches):
         for batch in batches:
             found = words(batch["words"])
-            ids = np.tile(batch["item_id"].to_numpy()[found.text], WALKS)
-            yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(walk_signatures(found.hash).ravel().view(np.int64))], ["item_id", "signature"])
+            columns = batch["item_id"].to_numpy()[found.text], places(found)
+            signature = pa.array(walk_signatures(found.hash).ravel().view(np.int64))
+            yield pa.RecordBatch.from_arrays([*[pa.array(np.tile(c, WALKS)) for c in columns], signature], ["item_id", "at", "signature"])
 
-    return items.mapInArrow(sign, "item_id long, signature long").distinct()
+    return items.mapInArrow(sign, "item_id long, at long, signature long").distinct()
 
 
 def _filter_of(signatures: DataFrame) -> np.ndarray:
@@ -90,8 +101,8 @@ def _filter_of(signatures: DataFrame) -> np.ndarray:
     return bits
 
 
-def _regions(docs: DataFrame, bits: np.ndarray, longest: int) -> DataFrame:
-    """Parts of documents around words whose signatures may be those of items, wide enough for the ``longest`` item."""
+def _met(docs: DataFrame, bits: np.ndarray) -> DataFrame:
+    """Word numbers and signatures in documents that may be those of items."""
 
     def find(batches):
         mask = np.uint64((1 << FILTER_BITS) - 1)
@@ -103,21 +114,11 @@ def _regions(docs: DataFrame, bits: np.ndarray, longest: int) -> DataFrame:
                 for shift in (0, FILTER_BITS):
                     place = signatures >> np.uint64(shift) & mask
                     hit &= bits.view(np.uint64)[place >> np.uint64(6)] >> (place & np.uint64(63)) & np.uint64(1) == 1
-                at = np.flatnonzero(hit.any(axis=0))
-                text = found.text[at]
-                cuts = np.flatnonzero((np.diff(at) > longest) | (np.diff(text) > 0)) + 1
-                rows = {"doc_id": [], "region": [], "text": [], "signatures": []}
-                for run in np.split(at, cuts) if len(at) else []:
-                    own = np.searchsorted(found.text, found.text[run[0]] + np.arange(2))
-                    first, last = max(own[0], run[0] - longest), min(own[1], run[-1] + longest + 1) - 1
-                    rows["doc_id"].append(part["doc_id"][int(found.text[run[0]])].as_py())
-                    rows["region"].append(int(run[0] - own[0]))
-                    rows["text"].append(found.data[found.start[first] : found.end[last]].tobytes())
-                    rows["signatures"].append(distinct(signatures[:, run][hit[:, run]]).view(np.int64))
-                yield pa.RecordBatch.from_pydict(rows, schema)
-
-    schema = pa.schema([("doc_id", pa.int64()), ("region", pa.int64()), ("text", pa.binary()), ("signatures", pa.list_(pa.int64()))])
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(find, "doc_id long, region long, text binary, signatures array<long>")
+                at = np.nonzero(hit)[1]
+                columns = part["doc_id"].take(pa.array(found.text[at])), pa.array(places(found)[at]), pa.array(signatures[hit].view(np.int64))
+                yield pa.RecordBatch.from_arrays([*columns], ["doc_id", "word", "signature"])
+
+    return docs.mapInArrow(find, "doc_id long, word long, signature long")
 
 
 def contaminated(docs: DataFrame, benchmark: DataFrame, least_likeness: float = 0.8) -> DataFrame:
@@ -126,8 +127,8 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, least_likeness: float =
     ``distance`` is the least edit distance between the item's words and any
     part of the document's, ignoring case and punctuation; ``likeness`` is 1
     less its share of the item's length, and ``least_likeness`` or more. Items
-    with the same words count as one, under their smallest id; null texts and
-    items of fewer than 8 words are never found.
+    with the same words count as one, under their smallest id. Null texts,
+    documents without an id and items of fewer than 8 words are never found.
     """
     ship_by_value()
 
@@ -139,18 +140,26 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, least_likeness: float =
     items = raw.mapInArrow(plain, "item_id long, words string").groupBy("words").agg(F.min("item_id").alias("item_id"))
     items = settled(items.select("item_id", "words", F.size(F.split("words", " ")).alias("n")).where(F.col("item_id").isNotNull() & (F.col("n") >= LEAST_WORDS)))
     signatures = settled(_item_signatures(items.select("item_id", "words")))
-    longest = items.agg(F.max("n")).first()[0] or 0
-    regions = settled(_regions(docs, _filter_of(signatures), longest))
+    docs = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null")
+    met = _met(docs, _filter_of(signatures)).join(signatures, "signature")
+    begins = F.floor((F.col("word") - F.col("at")) / NEAR_WORDS).alias("near")
+    agreed = met.groupBy("doc_id", "item_id", begins).agg(F.min("signature").alias("one"), F.max("signature").alias("other")).where("one <> other")
+    asked = settled(agreed.select("doc_id", "item_id", "near")).join(items, "item_id")
+    asked = asked.groupBy("doc_id").agg(F.collect_list(F.struct("item_id", "near", "n", "words")).alias("asked"))
 
     def measure(batches):
         for batch in batches:
-            rows = zip(*(c.to_pylist() for c in batch.columns), strict=True)
-            out = [(doc, item, least_distance(want, plain_words(text)), len(want)) for doc, item, want, text in rows]
+            out = []
+            for doc, text, asked in zip(*batch.columns, strict=True):
+                own = plain_words(text.as_py()).split(" ")
+                for x in asked.as_py():
+                    first, spare = x["near"] * NEAR_WORDS, NEAR_WORDS // 2 + x["n"] // 4
+                    window = " ".join(own[max(0, first - spare) : first + NEAR_WORDS + x["n"] + spare])
+                    out.append((doc.as_py(), x["item_id"], least_distance(x["words"], window), len(x["words"])))
             yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in (zip(*out, strict=True) if out else [[]] * 4)], ["doc_id", "item_id", "distance", "n"])
 
-    met = regions.select("doc_id", "region", F.explode("signatures").alias("signature")).join(signatures, "signature")
-    pairs = met.select("doc_id", "region", "item_id").distinct().join(items, "item_id").join(regions.select("doc_id", "region", "text"), ["doc_id", "region"])
-    measured = pairs.select("doc_id", "item_id", "words", "text").mapInArrow(measure, "doc_id long, item_id long, distance long, n long")
+    texts = docs.join(asked, "doc_id").select("doc_id", F.col("text").cast("binary"), "asked")
+    measured = texts.mapInArrow(measure, "doc_id long, item_id long, distance long, n long")
     best = measured.groupBy("doc_id", "item_id").agg(F.min("distance").alias("distance"), F.first("n").alias("n"))
     return best.select("doc_id", "item_id", "distance", (1 - F.col("distance") / F.col("n")).alias("likeness")).where(F.col("likeness") >= least_likeness)
 
