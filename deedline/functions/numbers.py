@@ -14,8 +14,6 @@ from deedline.functions.text import WHITE_SPACE
 
 # A plain decimal number: optional sign, digits with an optional point.
 PLAIN_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"
-# The same with surrounding white space allowed.
-PADDED_NUMBER = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)\s*$"
 
 WIDE = "decimal(38,10)"
 
@@ -24,32 +22,32 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _plain(s: Column) -> Column:
+    """A stripped plain decimal number; null for exponents, too many digits and anything else."""
+    return F.when(s.rlike(PLAIN_NUMBER), s.try_cast(WIDE))
+
+
 def parse_amount(c, dtype: str = "decimal(16,2)") -> Column:
     """Indian amounts: drop the rupee sign and commas; a trailing L or l means lakh.
 
     ``12,34,567`` is 1234567, ``₹ 45.5 L`` is 4550000; anything else
-    (``1.2 Cr``, ``n/a``, empty, null) is null. Numbers are read with a
-    decimal cast, which accepts exactly a signed plain decimal once white
-    space is stripped.
+    (``1.2 Cr``, ``n/a``, ``1e5``, empty, null) is null.
     """
     s = F.btrim(F.translate(_col(c), "₹,", ""), F.lit(WHITE_SPACE))
     lakh = F.btrim(F.substring(s, 1, F.greatest(F.length(s) - 1, F.lit(0))), F.lit(WHITE_SPACE))
-    val = F.when(s.endswith("L") | s.endswith("l"), lakh.try_cast(WIDE) * F.lit(100000)).otherwise(s.try_cast(WIDE))
+    val = F.when(s.endswith("L") | s.endswith("l"), _plain(lakh) * F.lit(100000)).otherwise(_plain(s))
     return val.try_cast(dtype)
 
 
 def coerce_units(c) -> Column:
     """Unit counts: commas removed, numbers truncated toward zero, anything else 0."""
     s = F.btrim(F.replace(_col(c), F.lit(","), F.lit("")), F.lit(WHITE_SPACE))
-    num = F.when(s.rlike(PLAIN_NUMBER), s.cast(WIDE))
-    return F.coalesce(num.try_cast("int"), F.lit(0))
+    return F.coalesce(_plain(s).try_cast("int"), F.lit(0))
 
 
 def parse_days(c) -> Column:
     """Plain decimal day counts rounded half up to an integer; anything else null."""
-    col = _col(c)
-    num = F.when(col.rlike(PADDED_NUMBER), F.trim(col).cast(WIDE))
-    return F.round(num, 0).try_cast("int")
+    return F.round(_plain(F.btrim(_col(c), F.lit(WHITE_SPACE))), 0).try_cast("int")
 
 
 def ratio(num, den, scale: int, times: int = 1, operand: str = "decimal(22,0)") -> Column:

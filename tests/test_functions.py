@@ -60,3 +60,10 @@ def test_bands(spark):
                                "p string, m double").select(F.col("p").cast("decimal(12,2)").alias("p"), "m")
     assert [r[0] for r in df.select(bands.price_classification("p", "m")).collect()] == [
         "overpriced", "premium", "fair_value", "fair_value", "below_market", "benchmark_only", "below_market"]
+
+
+def test_numbers_that_are_not_plain(spark):
+    """Exponents, numbers of 40 digits and values padded with a no-break space."""
+    df = spark.createDataFrame([("1e5",), ("1.5e2L",), ("9" * 40,), ("245\u00a0",)], "v string")
+    got = df.select(numbers.parse_amount("v"), numbers.coerce_units("v"), numbers.parse_days("v")).collect()
+    assert [tuple(r) for r in got] == [(None, 0, None), (None, 0, None), (None, 0, None), (245, 245, 245)]
