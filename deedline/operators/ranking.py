@@ -1,19 +1,10 @@
 """Global ranks, quantile buckets and running totals without a single-task window.
 
-``global_positions`` numbers rows in a total order: Spark's sort range-
-partitions the rows (sampling the sort key, so partitions stay balanced even
-when many rows share a value), each row gets its position inside its
-partition from ``monotonically_increasing_id``, and per-partition row counts
-(a table bounded by the partition count, broadcast) give the offsets.
-NTILE, RANK and ROW_NUMBER are derived from these positions on a narrow key
-projection and joined back, so no task ever holds the whole table. Tables
-whose exact row count is at most ``SINGLE_TASK_ROWS`` are ranked with a plain
-window instead, which is cheaper at that size.
-
-Row-grain running totals (hold-out selection, ROC curves) use
-``bucketed_running``: the order is cut into value buckets, each bucket's
-totals are prefix-summed in a table bounded by the bucket count, and rows
-are numbered inside their own bucket only.
+An order over a whole table is cut into buckets that follow it: whole numbers
+of the ranked value, or the first letters of a name. The rows of each bucket
+are counted, the counts are summed up in a table with one row for each bucket,
+and rows are numbered inside their own bucket only. Every step depends on the
+rows' values alone, so a task that runs again gives the same numbers.
 """
 
 from __future__ import annotations
@@ -23,34 +14,21 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_LOCAL_BITS = 33  # monotonically_increasing_id keeps the in-partition index in its low 33 bits
 
-# Largest table ranked with a plain window in one task; larger tables use global positions.
-SINGLE_TASK_ROWS = 1_000_000
+def _numbered(df: DataFrame, counted: DataFrame, bucket: Column, order: Sequence[Column], name: str, number: Column) -> DataFrame:
+    """Add ``name``, ``number`` (a row number or rank) along ``order`` over the whole frame, and ``_total``, the row count.
 
-
-def _small(df: DataFrame) -> bool:
-    """Whether ``df`` is small enough (by an exact count) to be ordered inside one task."""
-    return df.count() <= SINGLE_TASK_ROWS
-
-
-def global_positions(df: DataFrame, order: Sequence[Column], name: str = "_pos") -> DataFrame:
-    """Add ``name`` = 1, 2, … along ``order`` (a total order) and ``_total``, the row count."""
-    ranked = (
-        df.orderBy(*order)
-        .withColumn("_mid", F.monotonically_increasing_id())
-        .withColumn("_pid", F.shiftright("_mid", _LOCAL_BITS))
-    )
-    counts = ranked.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = counts.select(
-        "_pid",
-        F.coalesce(F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-        .alias("_off"),
+    ``bucket`` must never decrease along ``order``, nulls last. ``counted``
+    holds the same rows as ``df``, and may have fewer columns.
+    """
+    before = Window.orderBy(F.col("_of").asc_nulls_last()).rowsBetween(Window.unboundedPreceding, -1)
+    counts = counted.groupBy(bucket.alias("_of")).agg(F.count(F.lit(1)).alias("_n")).select(
+        "_of", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"),
         F.sum("_n").over(Window.partitionBy()).alias("_total"),
     )
-    out = ranked.join(F.broadcast(offsets), "_pid")
-    local = F.col("_mid") - F.shiftleft(F.col("_pid"), _LOCAL_BITS)
-    return out.withColumn(name, F.col("_off") + local + 1).drop("_mid", "_pid", "_off")
+    joined = df.withColumn("_bucket", bucket).join(counts, F.col("_bucket").eqNullSafe(F.col("_of")))
+    within = number.over(Window.partitionBy("_bucket").orderBy(*order))
+    return joined.withColumn(name, F.col("_before") + within).drop("_bucket", "_of", "_before")
 
 
 def ntile_of(pos: Column, total: Column, buckets: int) -> Column:
@@ -65,67 +43,31 @@ def ntile_of(pos: Column, total: Column, buckets: int) -> Column:
     )
 
 
-def join_on_key(df: DataFrame, part: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Join ``part`` (key columns plus new ones) back to ``df`` on the key, nulls matching nulls."""
-    renamed = part.select(*[F.col(k).alias(f"_jk{i}") for i, k in enumerate(key)],
-                          *[c for c in part.columns if c not in key])
-    cond = [F.col(k).eqNullSafe(F.col(f"_jk{i}")) for i, k in enumerate(key)]
-    return df.join(renamed, cond).drop(*[f"_jk{i}" for i in range(len(key))])
-
-
-def _narrow(df: DataFrame, key: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    return df.select(*dict.fromkeys([*key, *columns]))
-
-
-def ntile(df: DataFrame, order: Sequence[Column], buckets: int, name: str,
-          key: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """SQL NTILE over the whole frame in ``order`` (which must end in the unique ``key``).
-
-    ``columns`` are the columns ``order`` reads.
-    """
-    if _small(df):
-        return df.withColumn(name, F.ntile(buckets).over(Window.orderBy(*order)).cast("int"))
-    pos = global_positions(_narrow(df, key, columns), order)
-    tiles = pos.select(*key, ntile_of(F.col("_pos"), F.col("_total"), buckets).alias(name))
-    return join_on_key(df, tiles, key)
-
-
-def ntiles(df: DataFrame, specs: Sequence[tuple[str, Sequence[Column], Sequence[str]]], buckets: int,
-           key: Sequence[str]) -> DataFrame:
-    """Several NTILE columns, each computed from ``df`` itself and joined back once.
+def ntiles(df: DataFrame, specs: Sequence[tuple[str, str, bool]], buckets: int, key: Sequence[str]) -> DataFrame:
+    """Several SQL NTILE columns over the whole frame.
 
-    ``specs`` holds (name, order, columns read by order); computing them side
-    by side keeps each ranking's plan independent of the others.
+    ``specs`` holds (name, value column, whether ascending); nulls come last
+    and ties follow ``key``, which is unique.
     """
-    if _small(df):
-        return df.withColumns({
-            name: F.ntile(buckets).over(Window.orderBy(*order)).cast("int") for name, order, _c in specs
-        })
     out = df
-    for name, order, columns in specs:
-        pos = global_positions(_narrow(df, key, columns), order)
-        tiles = pos.select(*key, ntile_of(F.col("_pos"), F.col("_total"), buckets).alias(name))
-        out = join_on_key(out, tiles, key)
+    for name, value, ascending in specs:
+        v = F.col(value) if ascending else -F.col(value)
+        order = [v.asc_nulls_last(), *[F.col(k).asc_nulls_last() for k in key]]
+        out = _numbered(out, df, F.floor(v), order, name, F.row_number())
+        out = out.withColumn(name, ntile_of(F.col(name), F.col("_total"), buckets)).drop("_total")
     return out
 
 
-def rank_by(df: DataFrame, value: str, ascending: bool, name: str, key: Sequence[str]) -> DataFrame:
-    """SQL RANK by one column (nulls last): rows equal in ``value`` share the first position."""
-    v = F.col(value).asc_nulls_last() if ascending else F.col(value).desc_nulls_last()
-    if _small(df):
-        return df.withColumn(name, F.rank().over(Window.orderBy(v)))
-    pos = global_positions(_narrow(df, key, [value]), [v, *[F.col(k).asc_nulls_last() for k in key]])
-    firsts = pos.groupBy(F.col(value).alias("_rv")).agg(F.min("_pos").alias(name))
-    ranked = pos.join(firsts, F.col(value).eqNullSafe(F.col("_rv"))).select(*key, name)
-    return join_on_key(df, ranked, key)
+def rank_by(df: DataFrame, value: str, name: str) -> DataFrame:
+    """SQL RANK by one column, ascending with nulls last: rows equal in ``value`` share the first position."""
+    v = F.col(value)
+    return _numbered(df, df, F.floor(v), [v.asc_nulls_last()], name, F.rank()).drop("_total")
 
 
-def row_number(df: DataFrame, order: Sequence[Column], name: str, key: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """SQL ROW_NUMBER over the whole frame in ``order`` (a total order ending in ``key``)."""
-    if _small(df):
-        return df.withColumn(name, F.row_number().over(Window.orderBy(*order)))
-    pos = global_positions(_narrow(df, key, columns), order)
-    return join_on_key(df, pos.select(*key, F.col("_pos").alias(name)), key)
+def row_number(df: DataFrame, key: Sequence[str], name: str) -> DataFrame:
+    """SQL ROW_NUMBER over the whole frame along ``key``, text columns that are unique together."""
+    order = [F.col(k).asc_nulls_last() for k in key]
+    return _numbered(df, df, F.substring(key[0], 1, 3), order, name, F.row_number()).drop("_total")
 
 
 def bucketed_running(

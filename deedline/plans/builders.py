@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from deedline.functions.bands import RISK_LABELS, label_of
 from deedline.functions.numbers import mean_rounded, ratio
 from deedline.functions.text import builder_key
-from deedline.operators.ranking import join_on_key, ntile, ntiles, rank_by
+from deedline.operators.ranking import ntiles, rank_by
 from deedline.plans.staging import outcome_columns
 
 GROUP = ("builder_key", "builder_name", "district")
@@ -52,11 +52,10 @@ def _with_complaints(groups: DataFrame, summary: DataFrame) -> DataFrame:
 
 
 def _quartiles(df: DataFrame, delay_col: str, on_time_col: str, rate_col: str) -> DataFrame:
-    ties = [F.col(c).asc_nulls_last() for c in GROUP]
     df = ntiles(df, [
-        ("delay_quartile", [F.col(delay_col).asc_nulls_last(), *ties], [delay_col]),
-        ("reliability_quartile", [F.col(on_time_col).desc_nulls_last(), *ties], [on_time_col]),
-        ("complaint_quartile", [F.col(rate_col).asc_nulls_last(), *ties], [rate_col]),
+        ("delay_quartile", delay_col, True),
+        ("reliability_quartile", on_time_col, False),
+        ("complaint_quartile", rate_col, True),
     ], 4, GROUP)
     return df.withColumn(
         "risk_tier", F.floor((F.col("delay_quartile") + F.col("complaint_quartile") + 1) / 2).cast("int")
@@ -150,9 +149,7 @@ def builder_leaderboard(raw_projects: DataFrame, raw_complaints: DataFrame, min_
         "total_complaints",
         ratio("total_complaints", "total_units", 2, times=100).alias("complaints_per_100_units"),
     )
-    ranks = rank_by(df.select(*GROUP, "_delay_num"), "_delay_num", True, "overall_rank", GROUP)
-    df = _quartiles(df, "_delay_num", "_on_time_num", "complaints_per_100_units")
-    df = join_on_key(df, ranks.select(*GROUP, "overall_rank"), GROUP)
+    df = _quartiles(rank_by(df, "_delay_num", "overall_rank"), "_delay_num", "_on_time_num", "complaints_per_100_units")
     return df.select(
         F.col("overall_rank").cast("bigint"), "builder_name", "district", "total_projects", "total_units",
         "completed_projects", "avg_delay_days", "avg_delay_months", "on_time_count", "on_time_pct",
@@ -180,8 +177,7 @@ def builder_delay_tier(raw_projects: DataFrame) -> DataFrame:
     per_key = outcome_columns(raw_projects).groupBy(builder_key("builder_name").alias("builder_key")).agg(
         F.avg("delay_days").alias("mean_delay_days")
     )
-    order = [F.col("mean_delay_days").asc_nulls_last(), F.col("builder_key").asc_nulls_last()]
-    return ntile(per_key, order, 4, "risk_tier", ["builder_key"], ["mean_delay_days"]).select(
+    return ntiles(per_key, [("risk_tier", "mean_delay_days", True)], 4, ["builder_key"]).select(
         "builder_key", F.col("mean_delay_days").cast("double"), "risk_tier"
     )
 

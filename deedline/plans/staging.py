@@ -53,9 +53,7 @@ def stg_builders(staged_projects: DataFrame) -> DataFrame:
     distinct = staged_projects.select(
         "builder_key", F.col("builder_name_raw").alias("builder_name"), "district"
     ).distinct()
-    order = [F.col(c).asc_nulls_last() for c in ("builder_key", "builder_name", "district")]
-    key = ["builder_key", "builder_name", "district"]
-    return row_number(distinct, order, "builder_id", key, key).select(
+    return row_number(distinct, ["builder_key", "builder_name", "district"], "builder_id").select(
         F.col("builder_id").cast("bigint"), "builder_key", "builder_name", "district"
     )
 

@@ -1,3 +1,8 @@
+import pytest
+from pyspark.sql import Window
+from pyspark.sql import functions as F
+
+from deedline.operators import ranking
 from deedline.plans import builders, cleaning, staging
 from tests.helpers import COMPLAINT_FIELDS, PROJECT_FIELDS, landed, project
 
@@ -57,28 +62,20 @@ def test_delay_tier_quartiles_even_split(spark):
     assert [t for _, t in tiers] == [1, 1, 2, 2, 3, 4]
 
 
-def test_distributed_ranking_matches_window(spark, monkeypatch):
-    import random
-
-    from pyspark.sql import functions as F
-
-    from deedline.operators import ranking
-
-    rnd = random.Random(9)
-    rows = [(f"k{i % 37}", f"n{i}", None if i % 11 == 0 else float(rnd.randint(-5, 5))) for i in range(300)]
-    df = spark.createDataFrame(rows, "k string, n string, v double")
-    key = ["k", "n"]
-    order = [F.col("v").asc_nulls_last(), F.col("k").asc_nulls_last(), F.col("n").asc_nulls_last()]
-
-    def run():
-        a = ranking.ntiles(df, [("q", order, ["v"])], 4, key)
-        b = ranking.rank_by(df, "v", True, "r", key)
-        c = ranking.row_number(df, order, "i", key, ["v"])
-        return (sorted(map(tuple, a.select("k", "n", "q").collect())),
-                sorted(map(tuple, b.select("k", "n", "r").collect())),
-                sorted(map(tuple, c.select("k", "n", "i").collect())))
-
-    window = run()
-    monkeypatch.setattr(ranking, "SINGLE_TASK_ROWS", 0)
-    distributed = run()
-    assert window == distributed
+@pytest.mark.parametrize("reuse", ["true", "false"])
+def test_ranking_matches_whole_windows(spark, reuse):
+    """On rows that repeat values and lack some, also when Spark computes the same rows twice."""
+    v = F.when(F.col("id") % 11 == 0, F.lit(None)).otherwise((F.xxhash64("id") % 900) / 7)
+    df = spark.range(300_000).select(F.concat(F.lit("k"), F.col("id") % 377).alias("k"), F.col("id").cast("string").alias("n"), v.alias("v"))
+    keys = [F.col("k"), F.col("n")]
+    up, down = [F.col("v").asc_nulls_last(), *keys], [F.col("v").desc_nulls_last(), *keys]
+    whole = {"a": F.ntile(4).over(Window.orderBy(*up)), "b": F.ntile(4).over(Window.orderBy(*down)),
+             "r": F.rank().over(Window.orderBy(up[0])), "i": F.row_number().over(Window.orderBy(*keys))}
+    spark.conf.set("spark.sql.exchange.reuse", reuse)
+    try:
+        got = ranking.ntiles(df, [("a", "v", True), ("b", "v", False)], 4, ["k", "n"])
+        got = ranking.row_number(ranking.rank_by(got, "v", "r"), ["k", "n"], "i")
+        sign = lambda d: d.agg(F.count("*"), F.sum(F.xxhash64("k", "n", *[F.col(c).cast("long") for c in "abri"]).cast("decimal(38,0)"))).first()
+        assert sign(got) == sign(df.withColumns(whole))
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")
