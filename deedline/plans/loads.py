@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deedline.catalog import Registry
-from deedline.plans import cleaning, quality
+from deedline.plans import cleaning, features, quality
 from deedline.sources import csv_drop, landing, listings, sinks
 from deedline.sources.headers import resolve_aliases
 
@@ -26,86 +26,61 @@ def _report(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
     return spark.createDataFrame(rows, schema)
 
 
-def read_raw(spark: SparkSession, warehouse: str) -> dict[str, DataFrame]:
-    """The published raw tables, without their load stamp."""
-    out = {}
-    for feed, table in RAW_TABLES.items():
-        path = f"{warehouse}/{table}"
-        if sinks.table_exists(spark, path):
-            out[feed] = spark.read.parquet(path).drop("_loaded_at")
-    return out
+def load_feeds(spark: SparkSession, folder: str, root: str) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """Load the landing tables; return the report and the raw tables as this run leaves them.
 
-
-def ingest_feeds(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
-    """Full refresh of the three raw tables from the landing tables.
-
-    Each table is replaced whole with one load stamp per run; a feed that
-    yields no rows leaves its previous table as it was.
+    A feed that yields no rows leaves its previous table as it was; where there
+    is none, its raw table is empty.
     """
-    root = sinks.warehouse_root(spark, warehouse)
     stamp = sinks.load_stamp()
     sources = {
         "projects": landing.PROJECT_FILINGS, "complaints": landing.COMPLAINT_FILINGS,
         "transactions": landing.DEED_REGISTRATIONS,
     }
-    rows = []
+    rows, raw = [], {}
     for feed, table in sources.items():
         landed = landing.read_table(spark, folder, table)
-        cleaner = CLEANERS[feed][0]
-        n_landed = landed.count()
-        n_loaded = sinks.replace_table(cleaner(landed), f"{root}/{RAW_TABLES[feed]}", stamp)
-        rows.append((feed, n_landed, n_loaded))
-    return _report(spark, rows, "feed string, rows_landed bigint, rows_loaded bigint")
+        path = f"{root}/{RAW_TABLES[feed]}"
+        written = sinks.replace_table(CLEANERS[feed][0](landed), path, stamp)
+        version = written.path if written.rows else sinks.latest_version(spark, path) or written.path
+        raw[feed] = spark.read.parquet(version).drop("_loaded_at")
+        rows.append((feed, landed.count(), written.rows))
+    return _report(spark, rows, "feed string, rows_landed bigint, rows_loaded bigint"), raw
 
 
-def build_marts(spark: SparkSession, folder: str | None = None, warehouse: str | None = None,
-                raw: dict[str, DataFrame] | None = None) -> DataFrame:
-    """Publish staging views and write the four marts in dependency order.
+def ingest_feeds(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
+    """Full refresh of the three raw tables from the landing tables, with one load stamp for the run."""
+    return load_feeds(spark, folder, sinks.warehouse_root(spark, warehouse))[0]
 
-    ``raw`` gives already-loaded raw tables; otherwise the landing tables in
-    ``folder`` are cleaned in the same plan. The feature mart is built from
-    the written scorecard and supply-demand marts, which also cuts lineage.
-    """
-    root = sinks.warehouse_root(spark, warehouse)
-    reg = Registry(spark, folder, raw)
+
+def write_marts(spark: SparkSession, raw: dict[str, DataFrame], root: str) -> dict[str, sinks.Written]:
+    """Publish staging views and write the four marts; features are built from the written marts that they need."""
+    reg = Registry(spark, None, raw)
     for view in STAGING_VIEWS:
         getattr(reg, view).createOrReplaceTempView(view)
-    counts = {}
-    for mart in ("builder_scorecard", "supply_demand", "price_fairness"):
-        counts[mart] = sinks.write_table(getattr(reg, mart), f"{root}/{mart}")
-    from deedline.plans import features
-
-    card = spark.read.parquet(f"{root}/builder_scorecard")
-    sd = spark.read.parquet(f"{root}/supply_demand")
-    counts["delay_features"] = sinks.write_table(
-        features.delay_features(reg.stg_projects, card, sd), f"{root}/delay_features"
-    )
-    return _report(spark, [(m, counts[m]) for m in MARTS], "mart_name string, row_count bigint")
+    marts = {m: sinks.write_table(getattr(reg, m), f"{root}/{m}") for m in ("builder_scorecard", "supply_demand", "price_fairness")}
+    card, market = (spark.read.parquet(marts[m].path) for m in ("builder_scorecard", "supply_demand"))
+    marts["delay_features"] = sinks.write_table(features.delay_features(reg.stg_projects, card, market), f"{root}/delay_features")
+    return marts
 
 
-def published_tables(spark: SparkSession, warehouse: str, raw: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """Check tables over written raw tables, staging views and marts."""
-    reg = Registry(spark, None, raw)
-    tables = {
-        "raw_projects": raw["projects"], "raw_complaints": raw["complaints"],
-        "raw_transactions": raw["transactions"],
-    }
-    for view in STAGING_VIEWS:
-        tables[view] = getattr(reg, view)
-    for mart in MARTS:
-        tables[mart] = spark.read.parquet(f"{warehouse}/{mart}")
-    return tables
+def build_marts(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
+    """Load the feeds, then publish staging views and write the four marts; return each mart's row count."""
+    root = sinks.warehouse_root(spark, warehouse)
+    marts = write_marts(spark, load_feeds(spark, folder, root)[1], root)
+    return _report(spark, [(m, marts[m].rows) for m in MARTS], "mart_name string, row_count bigint")
 
 
 def nightly_refresh(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
-    """Load the feeds, rebuild staging and marts, run every declared check and write the results."""
+    """Load the feeds, rebuild staging and marts, run every declared check on them and write the results."""
     root = sinks.warehouse_root(spark, warehouse)
-    ingest_feeds(spark, folder, root)
-    raw = read_raw(spark, root)
-    build_marts(spark, None, root, raw)
-    report = quality.quality_report(published_tables(spark, root, raw))
-    sinks.write_table(report, f"{root}/quality_report")
-    return spark.read.parquet(f"{root}/quality_report")
+    raw = load_feeds(spark, folder, root)[1]
+    marts = write_marts(spark, raw, root)
+    reg = Registry(spark, None, raw)
+    tables = {RAW_TABLES[feed]: df for feed, df in raw.items()}
+    tables |= {view: getattr(reg, view) for view in STAGING_VIEWS}
+    tables |= {mart: spark.read.parquet(written.path) for mart, written in marts.items()}
+    return spark.read.parquet(sinks.write_table(quality.quality_report(tables), f"{root}/quality_report").path)
 
 
 def _clean_feed(stacked: DataFrame, names: list[str], feed: str, order_cols: list[str]) -> DataFrame:
@@ -169,7 +144,7 @@ def scrape_and_load(spark: SparkSession, folder: str, warehouse: str | None = No
         sinks.save_csv(stacked, f"{root}/scraped_{feed}_csv")
         stacked = stacked.withColumn("_units_present", F.lit(True))
         cleaned = _clean_feed(stacked, names, feed, order)
-        n = sinks.replace_table(cleaned, f"{root}/{RAW_TABLES[feed]}", stamp)
+        n = sinks.replace_table(cleaned, f"{root}/{RAW_TABLES[feed]}", stamp).rows
         out.append((feed, stats["pages"] or 0, stats["rows"] or 0, n))
     return _report(spark, out, "feed string, pages_used bigint, rows_scraped bigint, rows_loaded bigint")
 
@@ -192,6 +167,6 @@ def csv_drop_load(spark: SparkSession, folder: str, warehouse: str | None = None
             F.map_contains_key("fields", "approved_units").alias("_units_present"),
         )
         cleaned = _clean_feed(stacked, names, feed, order)
-        n = sinks.replace_table(cleaned, f"{root}/{RAW_TABLES[feed]}", stamp)
+        n = sinks.replace_table(cleaned, f"{root}/{RAW_TABLES[feed]}", stamp).rows
         out.append((feed, picked.get(feed, 0), stats["rows"] or 0, n))
     return _report(spark, out, "feed string, files_used bigint, rows_landed bigint, rows_loaded bigint")

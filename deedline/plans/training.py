@@ -93,10 +93,8 @@ def train_delay_models(spark: SparkSession, folder: str, warehouse: str | None =
     sinks.write_table(model.feature_importance(fm, nodes), f"{root}/feature_importance")
     test = fm.features.filter(F.col("split") == "test")
     shap = attributions.shap_attributions(test, nodes, list(fm.boosted.treeWeights))
-    sinks.write_table(shap, f"{root}/shap_attributions")
-    sinks.write_table(
-        attributions.mean_abs_attribution(spark.read.parquet(f"{root}/shap_attributions")), f"{root}/shap_summary"
-    )
+    written = sinks.write_table(shap, f"{root}/shap_attributions")
+    sinks.write_table(attributions.mean_abs_attribution(spark.read.parquet(written.path)), f"{root}/shap_summary")
     sinks.write_table(model.risk_watchlist(fm), f"{root}/risk_watchlist")
     preds = model.all_test_predictions(fm)
     auc = model.roc_auc(preds).select("model", "roc_auc")
@@ -110,5 +108,5 @@ def train_delay_models(spark: SparkSession, folder: str, warehouse: str | None =
         F.lit(fm.test_rows).cast("bigint").alias("test_rows"),
         "roc_auc", "precision_delayed", "recall_delayed", "accuracy",
     )
-    sinks.write_table(metrics.withColumn("note", F.lit(model.LABEL_LEAK_NOTE)), f"{root}/model_metrics")
-    return spark.read.parquet(f"{root}/model_metrics").drop("note")
+    written = sinks.write_table(metrics.withColumn("note", F.lit(model.LABEL_LEAK_NOTE)), f"{root}/model_metrics")
+    return spark.read.parquet(written.path).drop("note")

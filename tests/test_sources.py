@@ -46,9 +46,9 @@ def test_headers_and_aliases():
 
 def test_replace_table_keeps_old_table_when_empty(spark, tmp_path):
     path = str(tmp_path / "t")
-    assert sinks.replace_table(spark.range(3), path) == 3
-    assert sinks.replace_table(spark.range(0), path) == 0
-    assert spark.read.parquet(path).count() == 3
+    assert sinks.replace_table(spark.range(3), path).rows == 3
+    assert sinks.replace_table(spark.range(0), path).rows == 0
+    assert sinks.read_table(spark, path).count() == 3
 
 
 def test_first_existing_csv(spark, tmp_path):
@@ -64,15 +64,16 @@ def test_loading_twice_equals_loading_once(spark, data_dir, tmp_path):
     import os
 
     from deedline.plans import loads
+    from deedline.sources import sinks
 
     folder = os.path.join(data_dir, "sf0.001")
     wh = str(tmp_path / "wh")
     first = loads.ingest_feeds(spark, folder, wh).collect()
-    a = {t: sorted(map(repr, spark.read.parquet(f"{wh}/{t}").drop("_loaded_at").collect())) for t in loads.RAW_TABLES.values()}
+    a = {t: sorted(map(repr, sinks.read_table(spark, f"{wh}/{t}").drop("_loaded_at").collect())) for t in loads.RAW_TABLES.values()}
     second = loads.ingest_feeds(spark, folder, wh).collect()
-    b = {t: sorted(map(repr, spark.read.parquet(f"{wh}/{t}").drop("_loaded_at").collect())) for t in loads.RAW_TABLES.values()}
+    b = {t: sorted(map(repr, sinks.read_table(spark, f"{wh}/{t}").drop("_loaded_at").collect())) for t in loads.RAW_TABLES.values()}
     assert first == second and a == b
-    stamps = {t: spark.read.parquet(f"{wh}/{t}").select("_loaded_at").distinct().count() for t in loads.RAW_TABLES.values()}
+    stamps = {t: sinks.read_table(spark, f"{wh}/{t}").select("_loaded_at").distinct().count() for t in loads.RAW_TABLES.values()}
     assert set(stamps.values()) == {1}
 
 
@@ -83,3 +84,17 @@ def test_union_batches_fills_missing_columns(spark):
     b = spark.createDataFrame([("2", "7")], "id string, units string")
     rows = sorted(union_batches([a, b]).collect(), key=lambda r: r.id)
     assert [r.asDict() for r in rows] == [{"id": "1", "name": "x", "units": None}, {"id": "2", "name": None, "units": "7"}]
+
+
+def test_refresh_beside_another_load(spark, data_dir, tmp_path):
+    import os
+    from concurrent.futures import ThreadPoolExecutor
+
+    from deedline.plans import loads
+
+    folder, wh = os.path.join(data_dir, "sf0.001"), str(tmp_path / "wh")
+    with ThreadPoolExecutor(2) as pool:
+        other = pool.submit(lambda: [loads.ingest_feeds(spark, folder, wh) for _ in range(3)])
+        report = loads.nightly_refresh(spark, folder, wh).collect()
+        other.result()
+    assert len(report) == 30 and all(r.passed == (r.failures == 0) for r in report)
