@@ -142,10 +142,11 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, least_likeness: float =
     signatures = settled(_item_signatures(items.select("item_id", "words")))
     docs = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null")
     met = _met(docs, _filter_of(signatures)).join(signatures, "signature")
-    begins = F.floor((F.col("word") - F.col("at")) / NEAR_WORDS).alias("near")
-    agreed = met.groupBy("doc_id", "item_id", begins).agg(F.min("signature").alias("one"), F.max("signature").alias("other")).where("one <> other")
-    asked = settled(agreed.select("doc_id", "item_id", "near")).join(items, "item_id")
-    asked = asked.groupBy("doc_id").agg(F.collect_list(F.struct("item_id", "near", "n", "words")).alias("asked"))
+    begin = F.col("word") - F.col("at")
+    near = met.groupBy("doc_id", "item_id", F.floor(begin / NEAR_WORDS))
+    agreed = near.agg(F.min("signature").alias("one"), F.max("signature").alias("other"), F.min(begin).alias("first"), F.max(begin).alias("last")).where("one <> other")
+    asked = settled(agreed.select("doc_id", "item_id", "first", "last")).join(items, "item_id")
+    asked = asked.groupBy("doc_id").agg(F.collect_list(F.struct("item_id", "first", "last", "n", "words")).alias("asked"))
 
     def measure(batches):
         for batch in batches:
@@ -153,8 +154,8 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, least_likeness: float =
             for doc, text, asked in zip(*batch.columns, strict=True):
                 own = plain_words(text.as_py()).split(" ")
                 for x in asked.as_py():
-                    first, spare = x["near"] * NEAR_WORDS, NEAR_WORDS // 2 + x["n"] // 4
-                    window = " ".join(own[max(0, first - spare) : first + NEAR_WORDS + x["n"] + spare])
+                    spare = 2 + x["n"] // 4  # edits may have moved the ends by some words
+                    window = " ".join(own[max(0, x["first"] - spare) : max(0, x["last"] + x["n"] + spare)])
                     out.append((doc.as_py(), x["item_id"], least_distance(x["words"], window), len(x["words"])))
             yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in (zip(*out, strict=True) if out else [[]] * 4)], ["doc_id", "item_id", "distance", "n"])
 
