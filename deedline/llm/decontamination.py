@@ -28,6 +28,8 @@ LEAST_WORDS = 8
 STEPS = 12
 SAMPLED = 4
 WALKS = 6
+#: Words whose walks are computed together, so that they stay in the processor's cache.
+WORDS_AT_ONCE = 1 << 14
 #: Words by which the beginnings of an item that two signatures point to may differ.
 NEAR_WORDS = 16
 #: Size of the bit array that tells most other signatures from those of items, however many items there are.
@@ -42,19 +44,22 @@ def plain_words(text: bytes) -> str:
 
 def walk_signatures(hashes: np.ndarray) -> np.ndarray:
     """One row of signatures for each walk: those of the runs that begin at each word."""
-    out = []
+    out = np.zeros((WALKS, len(hashes)), np.uint64)
+    apart = STEPS // SAMPLED  # samples next to each other would often be the same word
     for walk in range(WALKS):
-        apart = STEPS // SAMPLED  # samples next to each other would often be the same word
         sampled = apart * np.arange(SAMPLED) + np.random.default_rng(walk).integers(apart - 1, size=SAMPLED)
-        moves = mixed(hashes + np.uint64(walk + 1))
-        signature = np.zeros(len(hashes), np.uint64)
-        for step in reversed(range(STEPS)):  # what follows from each word, from the last step to the first
-            moved = np.append(signature[1:], np.uint64(0))
-            signature = np.where(moves >> np.uint64(step) & np.uint64(1), moved, signature[: len(hashes)])
-            if step in sampled:
-                signature = signature * np.uint64(0xD6E8FEB86659FD93) + hashes
-        out.append(mixed(signature + np.uint64(walk)))
-    return np.array(out)
+        for at in range(0, len(hashes), WORDS_AT_ONCE):
+            own = hashes[at : at + WORDS_AT_ONCE + STEPS]  # no walk gets further
+            moves = mixed(own + np.uint64(walk + 1))
+            signature = np.zeros(len(own) + 1, np.uint64)
+            for step in range(sampled[-1], -1, -1):  # what follows from each word, from the last sample to the first
+                stays = signature[:-1]
+                stays += (signature[1:] - stays) * (moves >> np.uint64(step) & np.uint64(1))
+                if step in sampled:
+                    stays *= np.uint64(0xD6E8FEB86659FD93)
+                    stays += own
+            out[walk, at : at + WORDS_AT_ONCE] = mixed(signature[:-1] + np.uint64(walk))[:WORDS_AT_ONCE]
+    return out
 
 
 def least_distance(item: str, text: str) -> int:
