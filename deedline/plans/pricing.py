@@ -3,9 +3,7 @@ spine and the pooled trailing four-quarter benchmark."""
 
 from __future__ import annotations
 
-import datetime as _dt
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from deedline.functions.bands import price_classification
@@ -49,71 +47,59 @@ def price_fairness(staged_projects: DataFrame, staged_sales: DataFrame) -> DataF
     ).withColumn("overpriced_flag", F.coalesce(F.col("premium_over_market_pct") > 20, F.lit(False)))
 
 
-def resolve_as_of(raw_sales: DataFrame, as_of=None):
-    """The as-of date as a Column.
-
-    ``None`` takes the latest registration date of the sales, so a rerun over
-    the same data gives the same spine; ``"today"`` uses the current date;
-    anything else is a date or ISO date string.
-    """
-    if as_of is None:
-        return None
-    if isinstance(as_of, str) and as_of.lower() == "today":
-        return F.current_date()
-    if isinstance(as_of, (_dt.date, _dt.datetime)):
-        as_of = as_of.isoformat()[:10]
-    return F.to_date(F.lit(as_of))
-
-
-def _bounds(raw_sales: DataFrame, as_of=None) -> DataFrame:
-    """One row: lo = first sale quarter, hi = quarter of the as-of date."""
-    hi = resolve_as_of(raw_sales, as_of)
-    agg = raw_sales.agg(
-        F.min("registration_date").alias("_first"), F.max("registration_date").alias("_last")
-    )
-    return agg.filter(F.col("_first").isNotNull()).select(
-        quarter_start("_first").alias("_lo"),
-        quarter_start(hi if hi is not None else F.col("_last")).alias("_hi"),
-    )
+def as_of_quarter(as_of=None) -> Column:
+    """Quarter of a date or ISO date string; of today without one."""
+    return quarter_start(F.current_date() if as_of is None else F.to_date(F.lit(str(as_of)[:10])))
 
 
 def quarter_spine(raw_sales: DataFrame, as_of=None) -> DataFrame:
     """Every quarter from the first recorded sale to the as-of quarter (at least one row)."""
-    b = _bounds(raw_sales, as_of)
-    return b.select(F.explode(quarters_between(F.col("_lo"), F.col("_hi"))).alias("quarter_start"))
+    first = raw_sales.agg(quarter_start(F.min("registration_date")).alias("_lo")).filter(F.col("_lo").isNotNull())
+    return first.select(F.explode(quarters_between(F.col("_lo"), as_of_quarter(as_of))).alias("quarter_start"))
+
+
+def _in_trailing_quarters(sales: DataFrame, as_of) -> DataFrame:
+    """Repeat rows for each ``benchmark_quarter`` whose trailing year holds their ``_sold`` quarter.
+
+    The quarter of the sale itself stays even beyond the as-of quarter, since
+    the spine always holds the first quarter; ``_on_spine`` drops the others.
+    """
+    quarters = F.array(*[F.add_months("_sold", 3 * k) for k in range(4)])
+    kept = F.filter(quarters, lambda q: (q <= as_of_quarter(as_of)) | (q == F.col("_sold")))
+    return sales.withColumn("benchmark_quarter", F.explode(kept))
 
 
-def _pooled_sales(raw_sales: DataFrame, as_of=None, min_psf=500, max_psf=100000) -> DataFrame:
-    """Each sale once per spine quarter whose trailing year (q − 9 months … q) holds it.
+def _on_spine(benchmarks: DataFrame, as_of) -> DataFrame:
+    """Benchmarks up to the as-of quarter, or of the first quarter when that is later.
 
-    Rather than a range join against the spine, every sale is exploded into its
-    four candidate quarters and those beyond the spine's end are dropped; the
-    spine bounds are a single broadcast row.
+    The window spans only the finished table of one row per locality and quarter.
     """
-    b = _bounds(raw_sales, as_of)
-    sales = raw_sales.filter(
-        F.col("registration_date").isNotNull() & F.col("price_per_sqft").between(min_psf, max_psf)
-    ).select("locality", "transaction_id", "price_per_sqft", quarter_start("registration_date").alias("_sq"))
-    pooled = sales.crossJoin(F.broadcast(b)).select(
-        "locality", "transaction_id", "price_per_sqft", "_hi",
-        F.explode(F.array(*[F.add_months("_sq", 3 * k) for k in range(4)])).alias("benchmark_quarter"),
+    first = F.min("benchmark_quarter").over(Window.partitionBy())
+    return benchmarks.withColumn("_end", F.greatest(as_of_quarter(as_of), first)).filter(
+        F.col("benchmark_quarter") <= F.col("_end")
     )
-    return pooled.filter(F.col("benchmark_quarter") <= F.col("_hi")).drop("_hi")
 
 
-def _benchmark_avg():
-    return ratio(F.sum(paise("price_per_sqft")), F.count(F.lit(1)) * 100, 0)
+def _plausible_paise(min_psf, max_psf) -> Column:
+    return F.when(F.col("price_per_sqft").between(min_psf, max_psf), paise("price_per_sqft"))
 
 
-def trailing_price_benchmark(raw_sales: DataFrame, as_of=None, min_sales: int = 10) -> DataFrame:
-    """Pooled four-quarter median, mean, p10 and p90 per quarter and (untrimmed) locality."""
-    pooled = _pooled_sales(raw_sales, as_of)
-    agg = pooled.groupBy("benchmark_quarter", "locality").agg(
-        F.count("transaction_id").alias("comparable_txn_count"),
-        percentile_paise("price_per_sqft", [0.1, 0.5, 0.9]).alias("_p"),
-        _benchmark_avg().alias("market_avg_psf"),
-    ).filter(F.col("comparable_txn_count") >= min_sales)
-    return agg.select(
+def trailing_price_benchmark(raw_sales: DataFrame, as_of=None, min_sales: int = 10, min_psf=500, max_psf=100000) -> DataFrame:
+    """Pooled four-quarter median, mean, p10 and p90 per quarter and (untrimmed) locality.
+
+    Sales are counted per locality, quarter and price first, which spreads a
+    busy locality over many tasks; only those counts enter the four benchmarks.
+    """
+    counted = raw_sales.filter(F.col("registration_date").isNotNull()).groupBy(
+        "locality", quarter_start("registration_date").alias("_sold"), _plausible_paise(min_psf, max_psf).alias("_paise")
+    ).agg(F.count(F.lit(1)).alias("_n"), F.count("transaction_id").alias("_ids"))
+    priced = F.col("_paise").isNotNull()
+    agg = _in_trailing_quarters(counted, as_of).groupBy("benchmark_quarter", "locality").agg(
+        F.coalesce(F.sum(F.when(priced, F.col("_ids"))), F.lit(0)).alias("comparable_txn_count"),
+        F.percentile("_paise", [0.1, 0.5, 0.9], F.col("_n")).alias("_p"),
+        ratio(F.sum(F.col("_paise") * F.col("_n")), F.sum(F.when(priced, F.col("_n"))) * 100, 0).alias("market_avg_psf"),
+    )
+    return _on_spine(agg, as_of).filter(F.col("comparable_txn_count") >= min_sales).select(
         "benchmark_quarter", "locality",
         paise_to_rupees(F.col("_p")[1], 0).alias("market_median_psf"),
         "market_avg_psf",
@@ -123,19 +109,23 @@ def trailing_price_benchmark(raw_sales: DataFrame, as_of=None, min_sales: int =
     )
 
 
-def approx_price_benchmark(raw_sales: DataFrame, as_of=None, min_sales: int = 10, accuracy: int = 10000) -> DataFrame:
+def approx_price_benchmark(raw_sales: DataFrame, as_of=None, min_sales: int = 10, accuracy: int = 10000,
+                           min_psf=500, max_psf=100000) -> DataFrame:
     """The trailing benchmark with sketch percentiles: bounded memory per group.
 
     ``percentile_approx`` keeps a fixed-size summary per group whatever the
     number of sales, with rank error at most n ÷ ``accuracy``.
     """
-    pooled = _pooled_sales(raw_sales, as_of)
-    agg = pooled.groupBy("benchmark_quarter", "locality").agg(
-        F.count("transaction_id").alias("comparable_txn_count"),
-        F.percentile_approx(F.col("price_per_sqft").cast("double"), [0.1, 0.5, 0.9], accuracy).alias("_p"),
-        _benchmark_avg().alias("market_avg_psf"),
-    ).filter(F.col("comparable_txn_count") >= min_sales)
-    return agg.select(
+    sales = raw_sales.filter(F.col("registration_date").isNotNull()).select(
+        "locality", "transaction_id", quarter_start("registration_date").alias("_sold"),
+        _plausible_paise(min_psf, max_psf).alias("_paise"),
+    )
+    agg = _in_trailing_quarters(sales, as_of).groupBy("benchmark_quarter", "locality").agg(
+        F.count(F.when(F.col("_paise").isNotNull(), F.col("transaction_id"))).alias("comparable_txn_count"),
+        F.percentile_approx(F.col("_paise") / 100, [0.1, 0.5, 0.9], accuracy).alias("_p"),
+        ratio(F.sum("_paise"), F.count("_paise") * 100, 0).alias("market_avg_psf"),
+    )
+    return _on_spine(agg, as_of).filter(F.col("comparable_txn_count") >= min_sales).select(
         "benchmark_quarter", "locality",
         F.col("_p")[1].alias("market_median_psf"), "market_avg_psf",
         F.col("_p")[0].alias("market_p10_psf"), F.col("_p")[2].alias("market_p90_psf"),

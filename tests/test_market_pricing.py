@@ -97,3 +97,18 @@ def test_approximate_benchmark_stays_within_rank_bounds(spark):
         hi = prices[min(n - 1, math.ceil((p + 0.01) * (n - 1)))]
         assert lo <= v <= hi
     assert (approx.comparable_txn_count, approx.market_avg_psf) == (exact.comparable_txn_count, exact.market_avg_psf)
+
+
+def test_benchmark_keeps_the_first_quarter_when_the_date_is_earlier(spark):
+    rows = [(f"T{q}{i}", "a", dt.date(2020, 1 + 3 * q, 5), 1000.0 + i) for q in range(2) for i in range(11)]
+    rows += [("odd", "a", dt.date(2019, 11, 5), 1.0), ("undated", "a", None, 1000.0)]
+    sales = spark.createDataFrame(rows, "transaction_id string, locality string, registration_date date, price_per_sqft double")
+    sales = sales.withColumn("price_per_sqft", F.col("price_per_sqft").cast("decimal(10,2)"))
+    dated = sales.filter("transaction_id != 'odd'")
+    for job in (pricing.trailing_price_benchmark, pricing.approx_price_benchmark):
+        # the implausible price still starts the spine, in a quarter without a benchmark
+        assert job(sales, as_of="2018-01-01").count() == 0
+        only = job(dated, as_of="2018-01-01").collect()
+        assert [(r.benchmark_quarter, r.comparable_txn_count) for r in only] == [(dt.date(2020, 1, 1), 11)]
+        both = sorted((r.benchmark_quarter, r.comparable_txn_count) for r in job(sales, as_of="2020-05-01").collect())
+        assert both == [(dt.date(2020, 1, 1), 11), (dt.date(2020, 4, 1), 22)]

@@ -57,6 +57,10 @@ def _same(a, b):
     return True
 
 
+# The reference statements of these jobs end at this date.
+AS_OF = dict.fromkeys(("quarter_spine", "trailing_price_benchmark", "price_benchmark"), {"as_of": "2026-12-31"})
+
+
 @pytest.fixture(scope="module", params=["sf0.001", "odd"])
 def duck(request, data_dir):
     folder = os.path.join(data_dir, request.param)
@@ -72,7 +76,7 @@ def duck(request, data_dir):
 @pytest.mark.parametrize("name", sorted(REFERENCE_SQL))
 def test_job_matches_reference_sql(spark, duck, name):
     folder, con = duck
-    got = getattr(jobs, name)(spark, folder)
+    got = getattr(jobs, name)(spark, folder, **AS_OF.get(name, {}))
     ref = con.sql(REFERENCE_SQL[name])
     assert got.columns == ref.columns
     assert [f.dataType.simpleString() for f in got.schema.fields] == [_spark_type(t) for t in ref.types]
