@@ -339,7 +339,7 @@ def shap_attributions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def risk_watchlist(spark: SparkSession, folder: str) -> DataFrame:
-    return model.risk_watchlist(training.fitted(spark, folder))
+    return training.publish_watchlist(spark, training.fitted(spark, folder))
 
 
 def train_delay_models(spark: SparkSession, folder: str) -> DataFrame:

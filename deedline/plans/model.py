@@ -283,27 +283,26 @@ def display_name(feature: str) -> str:
     return " ".join(w[:1].upper() + w[1:] for w in base.split("_"))
 
 
-def split_gain_importance(nodes: list[dict], n_features: int, tree_weights: list[float]) -> list[float]:
-    """Each feature's share of the ensemble's total split gain.
+def split_gain_importance(nodes: list[dict], n_features: int) -> list[float]:
+    """Each feature's mean gain per split, as a share of the sum of these means.
 
-    A split's gain is its loss reduction on the tree's own scale (impurity
-    gain × cover); on the model's margin it counts with the tree's weight,
-    which matters because the first tree carries weight 1 and the rest the
-    learning rate.
+    A split's gain is the loss reduction over the training rows that reach it
+    (impurity gain × cover), on the scale of its own tree.
     """
-    total = [0.0] * n_features
+    total, splits = [0.0] * n_features, [0] * n_features
     for n in nodes:
-        if n["leftChild"] >= 0 and n.get("gain") is not None and n["gain"] > 0:
-            w = tree_weights[n["treeID"]] if n["treeID"] < len(tree_weights) else 1.0
-            total[int(n["featureIndex"])] += w * float(n["gain"]) * float(n["cover"] or 0.0)
-    s = sum(total)
-    return [t / s if s > 0 else 0.0 for t in total]
+        if n["leftChild"] >= 0:
+            total[int(n["featureIndex"])] += float(n["gain"]) * float(n["cover"])
+            splits[int(n["featureIndex"])] += 1
+    means = [t / k if k else 0.0 for t, k in zip(total, splits)]
+    s = sum(means)
+    return [m / s if s > 0 else 0.0 for m in means]
 
 
 def feature_importance(fm: FittedModels, nodes: list[dict]) -> DataFrame:
     """Boosted-model importances from the saved node table, sorted, with display names."""
     spark = fm.features.sparkSession
-    imp = split_gain_importance(nodes, len(FEATURES), list(fm.boosted.treeWeights))
+    imp = split_gain_importance(nodes, len(FEATURES))
     rows = [(f, display_name(f), float(imp[i])) for i, f in enumerate(FEATURES)]
     df = spark.createDataFrame(rows, "feature string, display_name string, importance double")
     w = Window.orderBy(F.col("importance").desc(), F.col("feature").asc())

@@ -30,19 +30,26 @@ def _input_tag(spark: SparkSession, folder: str, seed: int, trees: int) -> str:
     return hashlib.sha1("|".join(parts).encode()).hexdigest()[:16]
 
 
+def _rows_tag(feats: DataFrame) -> str:
+    """Identifies the feature rows by their values, so a fit is never reused after data or cleaning changed."""
+    digest = F.xxhash64(*feats.columns).cast("decimal(20,0)")
+    return "-".join(str(x) for x in feats.agg(F.count(F.lit(1)), F.sum(digest)).collect()[0])
+
+
 def fitted(spark: SparkSession, folder: str, seed: int = 42, trees: int = 200,
-           warehouse: str | None = None) -> model.FittedModels:
-    """Fit both models on the delay features of ``folder``, or reuse a fit of the same inputs.
+           warehouse: str | None = None, refit: bool = False) -> model.FittedModels:
+    """Fit both models on the delay features of ``folder``, or reuse a fit of the same rows.
 
-    Fits are kept for the session and saved under the warehouse folder, keyed
-    by the landed inputs, so a later session loads them instead of refitting.
+    Fits are kept for the session as long as the landed inputs stay the same,
+    and saved under the warehouse folder by the values of the feature rows, so
+    a later session loads them. ``refit`` always fits anew.
     """
-    key = (id(spark.sparkContext._jsc), folder, seed, trees)
-    if key in _FITTED:
+    key = (id(spark.sparkContext._jsc), _input_tag(spark, folder, seed, trees))
+    if key in _FITTED and not refit:
         return _FITTED[key]
-    saved = f"{sinks.warehouse_root(spark, warehouse)}/models/fits/{_input_tag(spark, folder, seed, trees)}"
     feats = Registry(spark, folder).delay_features
-    if sinks.table_exists(spark, f"{saved}/train_rows"):
+    saved = f"{sinks.warehouse_root(spark, warehouse)}/models/fits/{_rows_tag(feats)}-{seed}-{trees}"
+    if not refit and sinks.table_exists(spark, f"{saved}/train_rows"):
         prepared, medians, scaling, weights = model.prepare(feats, seed)
         prepared = prepared.persist(StorageLevel.MEMORY_AND_DISK)
         counts = spark.read.parquet(f"{saved}/train_rows").collect()[0]
@@ -83,10 +90,16 @@ def shap_for_tests(spark: SparkSession, folder: str) -> DataFrame:
     return attributions.shap_attributions(test, nodes, list(fm.boosted.treeWeights))
 
 
+def publish_watchlist(spark: SparkSession, fm: model.FittedModels, warehouse: str | None = None) -> DataFrame:
+    """Write the watchlist table and return its rows."""
+    root = sinks.warehouse_root(spark, warehouse)
+    return spark.read.parquet(sinks.write_table(model.risk_watchlist(fm), f"{root}/risk_watchlist").path)
+
+
 def train_delay_models(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
-    """Fit both models, save them, and write importances, watchlist and hold-out metrics."""
+    """Fit both models anew, save them, and write importances, watchlist and hold-out metrics."""
     root = sinks.warehouse_root(spark, warehouse)
-    fm = fitted(spark, folder)
+    fm = fitted(spark, folder, warehouse=root, refit=True)
     fm.logistic.write().overwrite().save(model_path(spark, "logistic", root))
     fm.boosted.write().overwrite().save(model_path(spark, "boosted", root))
     nodes = attributions.read_tree_nodes(spark, model_path(spark, "boosted", root))
@@ -95,7 +108,7 @@ def train_delay_models(spark: SparkSession, folder: str, warehouse: str | None =
     shap = attributions.shap_attributions(test, nodes, list(fm.boosted.treeWeights))
     written = sinks.write_table(shap, f"{root}/shap_attributions")
     sinks.write_table(attributions.mean_abs_attribution(spark.read.parquet(written.path)), f"{root}/shap_summary")
-    sinks.write_table(model.risk_watchlist(fm), f"{root}/risk_watchlist")
+    publish_watchlist(spark, fm, root)
     preds = model.all_test_predictions(fm)
     auc = model.roc_auc(preds).select("model", "roc_auc")
     rep = model.classification_report(preds)

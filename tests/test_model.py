@@ -89,3 +89,9 @@ def test_tree_attributions_add_up_to_margin(spark, tmp_path):
 
 def test_display_names():
     assert model.display_name("feat_builder_avg_delay_days") == "Builder Avg Delay Days"
+
+
+def test_importance_is_the_mean_gain_of_a_split():
+    leaf = {"leftChild": -1, "featureIndex": -1, "gain": -1.0, "cover": 5.0}
+    split = [{"leftChild": 1, "featureIndex": f, "gain": g, "cover": c} for f, g, c in ((0, 0.5, 10), (0, 0.1, 10), (2, 0.2, 5))]
+    assert np.allclose(model.split_gain_importance([leaf, *split], 3), [0.75, 0.0, 0.25])
