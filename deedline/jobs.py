@@ -9,8 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from deedline.catalog import Registry
-from deedline.plans import builders, features, loads, market, measures, model, pricing, quality, staging, training
-from deedline.sources import csv_drop, landing, listings
+from deedline.plans import (
+    builder_names, builders, features, filings, loads, market, measures, model, pricing, quality, staging, training,
+)
+from deedline.sources import csv_drop, landing, listings, sinks
 from deedline.streaming import deed_stream
 
 
@@ -51,7 +53,27 @@ def project_outcomes(spark: SparkSession, folder: str) -> DataFrame:
     return staging.project_outcomes(_reg(spark, folder).stg_projects)
 
 
+# landed lines that the loads leave out
+def project_revisions(spark: SparkSession, folder: str) -> DataFrame:
+    return filings.project_revisions(landing.read_table(spark, folder, landing.PROJECT_FILINGS))
+
+
+def rejected_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the rejected lines as landed to the quarantine table, and return where and why each was rejected."""
+    feeds = (landing.PROJECT_FILINGS, landing.COMPLAINT_FILINGS, landing.DEED_REGISTRATIONS)
+    rows = filings.rejected_lines(*[landing.read_table(spark, folder, feed) for feed in feeds])
+    written = sinks.write_table(rows, f"{sinks.warehouse_root(spark)}/quarantine")
+    return spark.read.parquet(written.path).select(
+        "feed", "source_file", "line_no", "reason", "record_id", "kept_file", "kept_line"
+    )
+
+
 # builders
+def resolve_builders(spark: SparkSession, folder: str) -> DataFrame:
+    r = _reg(spark, folder)
+    return builder_names.resolve_builders(r.stg_projects, r.stg_complaints)
+
+
 def complaint_summary(spark: SparkSession, folder: str) -> DataFrame:
     return builders.complaint_summary(_reg(spark, folder).stg_complaints)
 
@@ -172,6 +194,11 @@ def kpi_delay(spark: SparkSession, folder: str) -> DataFrame:
     return measures.kpi_delay(_reg(spark, folder).delay_features)
 
 
+def kpi_by_slicer(spark: SparkSession, folder: str, filters=None) -> DataFrame:
+    r = _reg(spark, folder)
+    return measures.kpi_by_slicer(r.builder_scorecard, r.supply_demand, r.price_fairness, r.delay_features, filters)
+
+
 def projects_by_locality(spark: SparkSession, folder: str) -> DataFrame:
     return measures.projects_by_locality(_reg(spark, folder).price_fairness)
 

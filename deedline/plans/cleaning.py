@@ -7,7 +7,7 @@ aggregate, so exact re-sent copies and later corrections collapse map-side.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deedline.functions.dates import parse_date
@@ -69,6 +69,30 @@ def _order_names(order) -> list[str]:
     return [f"_o{i}" for i in range(len(order))]
 
 
+def has_id(column: str, *no_ids: str) -> Column:
+    """Whether a stripped id holds something other than ``no_ids``."""
+    return F.col(column).isNotNull() & ~F.col(column).isin("", *no_ids)
+
+
+def tidy_projects(filings: DataFrame, *keep: str, units: Column | None = None) -> DataFrame:
+    """Parse and tidy the columns of project filings with stripped ids; ``keep`` names columns to pass on."""
+    return filings.select(
+        "project_id",
+        title_case("project_name").alias("project_name"),
+        title_case("builder_name").alias("builder_name"),
+        title_case("district").alias("district"),
+        title_case("locality").alias("locality"),
+        "project_type",
+        (coerce_units("approved_units") if units is None else units).alias("approved_units"),
+        parse_date("registration_date").alias("registration_date"),
+        parse_date("expected_completion_date").alias("expected_completion_date"),
+        parse_date("actual_completion_date").alias("actual_completion_date"),
+        normalize_status("project_status").alias("project_status"),
+        parse_amount("launch_price_psf", "decimal(12,2)").alias("launch_price_psf"),
+        *keep,
+    )
+
+
 def clean_projects(filings: DataFrame, order=SOURCE_ORDER, present=None) -> DataFrame:
     """Raw projects: typed dates and units, tidy names, normalised status, one row per id.
 
@@ -83,25 +107,12 @@ def clean_projects(filings: DataFrame, order=SOURCE_ORDER, present=None) -> Data
     df = _order_columns(_ensure(filings, PROJECT_COLUMNS), order)
     if "_units_present" not in df.columns:
         df = df.withColumn("_units_present", F.lit(True))
-    keyed = df.withColumn("project_id", strip("project_id")).filter(
-        F.col("project_id").isNotNull() & (F.col("project_id") != "") & (F.col("project_id") != "nan")
-    ).select("project_id", *[c for c in PROJECT_COLUMNS if c != "project_id"], "_units_present", *_order_names(order))
+    keyed = df.withColumn("project_id", strip("project_id")).filter(has_id("project_id", "nan")).select(
+        "project_id", *[c for c in PROJECT_COLUMNS if c != "project_id"], "_units_present", *_order_names(order)
+    )
     first = first_per_key(keyed, ["project_id"], _order_names(order))
     units = coerce_units("approved_units") if "approved_units" in present else F.lit(None).cast("int")
-    cleaned = first.select(
-        "project_id",
-        title_case("project_name").alias("project_name"),
-        title_case("builder_name").alias("builder_name"),
-        title_case("district").alias("district"),
-        title_case("locality").alias("locality"),
-        F.col("project_type"),
-        F.when(F.col("_units_present"), units).alias("approved_units"),
-        parse_date("registration_date").alias("registration_date"),
-        parse_date("expected_completion_date").alias("expected_completion_date"),
-        parse_date("actual_completion_date").alias("actual_completion_date"),
-        normalize_status("project_status").alias("project_status"),
-        parse_amount("launch_price_psf", "decimal(12,2)").alias("launch_price_psf"),
-    )
+    cleaned = tidy_projects(first, units=F.when(F.col("_units_present"), units))
     return conform(cleaned, PROJECT_TYPES)
 
 
@@ -112,9 +123,9 @@ def clean_complaints(filings: DataFrame, order=SOURCE_ORDER) -> DataFrame:
     projects, parsing runs after the keep-first shuffle.
     """
     df = _order_columns(_ensure(filings, COMPLAINT_COLUMNS), order)
-    keyed = df.withColumn("complaint_id", strip("complaint_id")).filter(
-        F.col("complaint_id").isNotNull() & (F.col("complaint_id") != "")
-    ).select(*COMPLAINT_COLUMNS, *_order_names(order))
+    keyed = df.withColumn("complaint_id", strip("complaint_id")).filter(has_id("complaint_id")).select(
+        *COMPLAINT_COLUMNS, *_order_names(order)
+    )
     first = first_per_key(keyed, ["complaint_id"], _order_names(order))
     cleaned = first.select(
         "complaint_id",
@@ -166,7 +177,7 @@ def clean_transactions(deeds: DataFrame, order=SOURCE_ORDER, min_psf=500, max_ps
         "area_sqft", "total_price_inr", "price_per_sqft", "property_type",
         F.coalesce(valid_deed(min_psf, max_psf), F.lit(False)).alias("_valid"),
         *_order_names(order),
-    ).filter(F.col("transaction_id").isNotNull() & (F.col("transaction_id") != ""))
+    ).filter(has_id("transaction_id"))
     rank = [F.col("_valid").desc()] + [F.col(c).asc() for c in _order_names(order)]
     first = first_per_key(typed, ["transaction_id"], rank).filter(F.col("_valid"))
     cleaned = first.select(

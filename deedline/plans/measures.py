@@ -7,12 +7,14 @@ aggregate or a projection of a mart.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
+from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from deedline.functions.bands import TIER_LABELS, heatmap_band, label_of
+from deedline.functions.text import builder_key
 from deedline.operators.presentation import ordered, top_k
 
 
@@ -21,74 +23,139 @@ def _share(part, whole):
     return F.when(whole == 0, F.lit(0.0)).otherwise(F.lit(100.0) * part / whole)
 
 
-def kpi_overview(fairness: DataFrame, scorecard: DataFrame, supply_demand_rows: DataFrame) -> DataFrame:
-    p = fairness.agg(F.count(F.lit(1)).alias("total_projects"))
-    b = scorecard.agg(
-        F.count_distinct(F.coalesce(F.col("builder_key"), F.lit("\u0000null"))).alias("total_builders"),
-        F.avg("avg_delay_days").alias("avg_delay_days"),
+def _total(c) -> Column:
+    return F.coalesce(F.sum(c), F.lit(0)).cast("bigint")
+
+
+def _mean(c) -> Column:
+    return F.avg(c).cast("double")
+
+
+def _distinct(c, where=None) -> Column:
+    """Distinct values, null being one of them, of the rows that ``where`` holds for."""
+    value = F.coalesce(F.col(c), F.lit("\u0000null"))
+    return F.count_distinct(value if where is None else F.when(where, value))
+
+
+def _rows() -> Column:
+    return F.count(F.lit(1))
+
+
+def _overview_cards() -> tuple[dict[str, Column], dict[str, Column], dict[str, Column]]:
+    """Cards of the price, builder and market tables on the overview page."""
+    return (
+        {"total_projects": _rows()},
+        {"total_builders": _distinct("builder_key"), "avg_delay_days": _mean("avg_delay_days")},
+        {"total_transactions": _total("units_sold")},
     )
-    s = supply_demand_rows.agg(F.coalesce(F.sum("units_sold"), F.lit(0)).cast("bigint").alias("total_transactions"))
-    return p.crossJoin(b).crossJoin(s).select(
-        F.col("total_projects").cast("bigint"), F.col("total_builders").cast("bigint"),
-        "total_transactions", F.col("avg_delay_days").cast("double"),
+
+
+def _builder_cards() -> dict[str, Column]:
+    return {
+        "avg_delay_months": _mean("avg_delay_months"),
+        "avg_on_time_pct": _mean("on_time_pct"),
+        "avg_complaint_rate": _mean("complaints_per_100_units"),
+        "critical_builders": F.count_if(F.col("risk_tier") == 4),
+        "high_risk_builders": F.count_if(F.col("risk_tier").isin(3, 4)),
+    }
+
+
+def _market_cards() -> dict[str, Column]:
+    supply, demand = _total("units_approved"), _total("units_sold")
+    return {
+        "total_inventory_months": _mean("months_of_inventory"),
+        "avg_absorption_rate": _mean("absorption_rate_pct"),
+        "oversupplied_localities": _distinct("locality", where=F.col("oversupply_flag")),
+        "total_supply": supply,
+        "total_demand": demand,
+        "supply_demand_ratio": F.when(demand == 0, F.lit(0.0)).otherwise(supply.cast("double") / demand),
+    }
+
+
+def _pricing_cards() -> dict[str, Column]:
+    overpriced = F.count_if("overpriced_flag")
+    return {
+        "overpriced_count": overpriced,
+        "overpriced_pct": _share(overpriced, _rows()),
+        "avg_premium_pct": _mean("premium_over_market_pct"),
+        "avg_launch_price": _mean("launch_price_per_sqft"),
+        "avg_market_price": _mean("market_median_per_sqft"),
+    }
+
+
+def _delay_cards() -> dict[str, Column]:
+    delayed = F.count_if(F.col("is_delayed") == 1)
+    return {
+        "delayed_projects": delayed,
+        "delay_rate": _share(delayed, _rows()),
+        "avg_builder_experience": _mean("feat_builder_experience"),
+        "avg_planned_duration": _mean("feat_planned_duration_days"),
+    }
+
+
+def _cards(mart: DataFrame, cards: dict[str, Column]) -> DataFrame:
+    return mart.agg(*[card.alias(name) for name, card in cards.items()])
+
+
+def kpi_overview(fairness: DataFrame, scorecard: DataFrame, supply_demand_rows: DataFrame) -> DataFrame:
+    projects, builders, sales = map(_cards, (fairness, scorecard, supply_demand_rows), _overview_cards())
+    return projects.crossJoin(builders).crossJoin(sales).select(
+        "total_projects", "total_builders", "total_transactions", "avg_delay_days"
     )
 
 
 def kpi_builders(scorecard: DataFrame) -> DataFrame:
-    return scorecard.agg(
-        F.avg("avg_delay_months").cast("double").alias("avg_delay_months"),
-        F.avg("on_time_pct").cast("double").alias("avg_on_time_pct"),
-        F.avg("complaints_per_100_units").cast("double").alias("avg_complaint_rate"),
-        F.count_if(F.col("risk_tier") == 4).cast("bigint").alias("critical_builders"),
-        F.count_if(F.col("risk_tier").isin(3, 4)).cast("bigint").alias("high_risk_builders"),
-    )
+    return _cards(scorecard, _builder_cards())
 
 
 def kpi_market(supply_demand_rows: DataFrame) -> DataFrame:
-    agg = supply_demand_rows.agg(
-        F.avg("months_of_inventory").cast("double").alias("total_inventory_months"),
-        F.avg("absorption_rate_pct").cast("double").alias("avg_absorption_rate"),
-        F.count_distinct(
-            F.when(F.col("oversupply_flag"), F.coalesce(F.col("locality"), F.lit("\u0000null")))
-        ).alias("oversupplied_localities"),
-        F.coalesce(F.sum("units_approved"), F.lit(0)).cast("bigint").alias("total_supply"),
-        F.coalesce(F.sum("units_sold"), F.lit(0)).cast("bigint").alias("total_demand"),
-    )
-    return agg.select(
-        "total_inventory_months", "avg_absorption_rate",
-        F.col("oversupplied_localities").cast("bigint"), "total_supply", "total_demand",
-        F.when(F.col("total_demand") == 0, F.lit(0.0))
-        .otherwise(F.col("total_supply").cast("double") / F.col("total_demand")).alias("supply_demand_ratio"),
-    )
+    return _cards(supply_demand_rows, _market_cards())
 
 
 def kpi_pricing(fairness: DataFrame) -> DataFrame:
-    agg = fairness.agg(
-        F.count_if("overpriced_flag").cast("bigint").alias("overpriced_count"),
-        F.count(F.lit(1)).alias("_rows"),
-        F.avg("premium_over_market_pct").cast("double").alias("avg_premium_pct"),
-        F.avg("launch_price_per_sqft").cast("double").alias("avg_launch_price"),
-        F.avg("market_median_per_sqft").cast("double").alias("avg_market_price"),
-    )
-    return agg.select(
-        "overpriced_count", _share(F.col("overpriced_count"), F.col("_rows")).alias("overpriced_pct"),
-        "avg_premium_pct", "avg_launch_price", "avg_market_price",
-    )
+    return _cards(fairness, _pricing_cards())
 
 
 def kpi_delay(features: DataFrame) -> DataFrame:
-    agg = features.agg(
-        F.count_if(F.col("is_delayed") == 1).cast("bigint").alias("delayed_projects"),
-        F.count(F.lit(1)).alias("_rows"),
-        F.avg("feat_builder_experience").cast("double").alias("avg_builder_experience"),
-        F.avg("feat_planned_duration_days").cast("double").alias("avg_planned_duration"),
-    )
-    return agg.select(
-        "delayed_projects", _share(F.col("delayed_projects"), F.col("_rows")).alias("delay_rate"),
-        "avg_builder_experience", "avg_planned_duration",
+    return _cards(features, _delay_cards())
+
+
+SLICERS = ("district", "locality", "builder_key")
+
+
+def _sliced(mart: DataFrame, cards: dict[str, Column], filters: Mapping[str, Iterable]) -> DataFrame:
+    """The cards of one table for all its rows and for each value of each slicer that it has."""
+    for column, allowed in filters.items():
+        if column in mart.columns:
+            mart = mart.filter(F.col(column).isin(*allowed))
+    choices = [F.struct(F.lit("all").alias("slicer"), F.lit(None).cast("string").alias("slicer_value"))]
+    choices += [F.struct(F.lit(s).alias("slicer"), F.col(s).alias("slicer_value")) for s in SLICERS if s in mart.columns]
+    measures = F.array(*[F.struct(F.lit(n).alias("measure"), c.cast("double").alias("value")) for n, c in cards.items()])
+    by_value = mart.select("*", F.inline(F.array(*choices))).groupBy("slicer", "slicer_value").agg(measures.alias("_m"))
+    # a table without rows still shows its cards under "all"
+    blank = mart.limit(0).agg(measures.alias("_m")).select(choices[0].alias("_choice"), "_m").select("_choice.*", "_m")
+    shown = by_value.withColumn("_real", F.lit(1)).unionByName(blank.withColumn("_real", F.lit(0)))
+    return shown.groupBy("slicer", "slicer_value").agg(F.max_by("_m", "_real").alias("_m")).select(
+        "slicer", "slicer_value", F.inline("_m")
     )
 
 
+def kpi_by_slicer(scorecard: DataFrame, supply_demand_rows: DataFrame, fairness: DataFrame, features: DataFrame,
+                  filters: Mapping[str, Iterable] | None = None) -> DataFrame:
+    """Every dashboard card, for all rows and per district, locality and builder.
+
+    ``filters`` maps columns to allowed values and applies to each table that has the column.
+    """
+    projects, builders, sales = _overview_cards()
+    parts = [
+        (scorecard, builders | _builder_cards()),
+        (supply_demand_rows, sales | _market_cards()),
+        (fairness, projects | _pricing_cards()),
+        (features.withColumn("builder_key", builder_key("builder_name")), _delay_cards()),
+    ]
+    return reduce(DataFrame.unionByName, [_sliced(mart, cards, filters or {}) for mart, cards in parts])
+
+
 def projects_by_locality(fairness: DataFrame) -> DataFrame:
     return fairness.groupBy("locality").agg(F.count(F.lit(1)).cast("bigint").alias("project_count"))
 

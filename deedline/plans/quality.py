@@ -1,12 +1,15 @@
 """Declared data checks over raw tables, staging views and marts.
 
-Not-null checks of one table share a single scan; each uniqueness check is
-one grouped count. A failing check is reported, never raised.
+The rows of a table are counted per key once, which answers its uniqueness and
+not-null checks together. A failing check is reported, never raised.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # The declared checks: (table, column, check). Accepted values apply to the risk tier.
@@ -33,30 +36,30 @@ DECLARED_CHECKS = (
 ACCEPTED_RISK_TIERS = (1, 2, 3, 4)
 
 
-def _schema():
-    return "table_name string, column_name string, check_name string, failures bigint"
+def _result(table: str, column: str, check: str, failures: Column, duplicate_rows: Column | None = None) -> Column:
+    """One row of the report; sums over an empty table are null and count as 0."""
+    duplicates = F.lit(None) if duplicate_rows is None else F.coalesce(duplicate_rows, F.lit(0))
+    return F.struct(
+        F.lit(table).alias("table_name"), F.lit(column).alias("column_name"), F.lit(check).alias("check_name"),
+        F.coalesce(failures, F.lit(0)).cast("bigint").alias("failures"), duplicates.cast("bigint").alias("duplicate_rows"),
+    )
+
 
+def _rows(counts: DataFrame, results: list[Column]) -> DataFrame:
+    return counts.agg(F.array(*results).alias("_all")).select(F.inline("_all"))
 
-def not_null_failures(table: str, df: DataFrame, columns) -> DataFrame:
-    """One row per column with the number of null rows, from a single scan."""
-    counts = df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in columns])
-    return counts.select(F.explode(F.array(*[
-        F.struct(F.lit(table).alias("table_name"), F.lit(c).alias("column_name"),
-                 F.lit("not_null").alias("check_name"), F.col(c).cast("bigint").alias("failures"))
-        for c in columns
-    ])).alias("r")).select("r.*")
 
+def key_failures(table: str, df: DataFrame, key: str, not_null: Sequence[str]) -> DataFrame:
+    """Duplicates of ``key`` and nulls of ``not_null``, both from the rows counted per key value.
 
-def unique_failures(table: str, df: DataFrame, column: str) -> DataFrame:
-    """Distinct non-null values seen more than once, and the rows carrying them."""
-    dup = df.filter(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("_n")).filter("_n > 1")
-    return dup.agg(
-        F.count(F.lit(1)).cast("bigint").alias("failures"),
-        F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("duplicate_rows"),
-    ).select(
-        F.lit(table).alias("table_name"), F.lit(column).alias("column_name"),
-        F.lit("unique").alias("check_name"), "failures", "duplicate_rows",
+    A uniqueness check counts the values seen more than once, and the rows that carry them.
+    """
+    groups = df.groupBy(F.col(key).alias("_key")).agg(
+        F.count(F.lit(1)).alias("_n"), *[F.count_if(F.col(c).isNull()).alias(f"_null_{c}") for c in not_null]
     )
+    repeated = F.col("_key").isNotNull() & (F.col("_n") > 1)
+    unique = _result(table, key, "unique", F.count_if(repeated), F.sum(F.when(repeated, F.col("_n"))))
+    return _rows(groups, [unique, *[_result(table, c, "not_null", F.sum(f"_null_{c}")) for c in not_null]])
 
 
 def accepted_value_failures(df: DataFrame, column: str = "risk_tier", accepted=ACCEPTED_RISK_TIERS) -> DataFrame:
@@ -67,28 +70,25 @@ def accepted_value_failures(df: DataFrame, column: str = "risk_tier", accepted=A
 
 
 def run_checks(tables: dict[str, DataFrame], checks=DECLARED_CHECKS) -> DataFrame:
-    """Evaluate every check; columns table_name, column_name, check_name, failures, passed, duplicate_rows."""
-    parts = []
-    by_table: dict[str, list[str]] = {}
+    """Evaluate every check; columns table_name, column_name, check_name, failures, duplicate_rows, passed.
+
+    The not-null checks of a table share the pass of its first uniqueness check.
+    """
+    by_table: dict[str, dict[str, list[str]]] = {}
     for table, column, check in checks:
-        if check == "not_null":
-            by_table.setdefault(table, []).append(column)
+        by_table.setdefault(table, {}).setdefault(check, []).append(column)
+    parts = []
     for table, columns in by_table.items():
-        parts.append(not_null_failures(table, tables[table], columns).withColumn("duplicate_rows", F.lit(None).cast("bigint")))
-    for table, column, check in checks:
-        if check == "unique":
-            parts.append(unique_failures(table, tables[table], column))
-        elif check == "accepted_values":
-            bad = accepted_value_failures(tables[table], column)
-            parts.append(bad.agg(F.count(F.lit(1)).cast("bigint").alias("failures")).select(
-                F.lit(table).alias("table_name"), F.lit(column).alias("column_name"),
-                F.lit("accepted_values").alias("check_name"), "failures",
-                F.lit(None).cast("bigint").alias("duplicate_rows"),
-            ))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.withColumn("passed", F.col("failures") == 0)
+        df, not_null = tables[table], columns.get("not_null", [])
+        for key in columns.get("unique", []):
+            parts.append(key_failures(table, df, key, not_null))
+            not_null = []
+        if not_null:
+            parts.append(_rows(df, [_result(table, c, "not_null", F.count_if(F.col(c).isNull())) for c in not_null]))
+        for column in columns.get("accepted_values", []):
+            bad = accepted_value_failures(df, column)
+            parts.append(_rows(bad, [_result(table, column, "accepted_values", F.count(F.lit(1)))]))
+    return reduce(DataFrame.unionByName, parts).withColumn("passed", F.col("failures") == 0)
 
 
 def quality_report(tables: dict[str, DataFrame]) -> DataFrame:

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from deedline import jobs
+from deedline.plans import quality
 
 
 @pytest.fixture(params=["sf0.001", "odd"])
@@ -62,3 +63,13 @@ def test_listing_and_csv_sources(spark, folder):
     rows = jobs.listing_feed_rows(spark, folder)
     assert _unique(rows, "crawl_id", "feed", "page_no", "row_no")
     assert _unique(jobs.landed_feed_rows(spark, folder), "drop_id", "feed", "record_no")
+
+
+def test_checks_count_injected_faults(spark):
+    rows = [("a", 1, None), ("a", 1, 2), ("b", 5, None), (None, 9, 1), (None, 9, 1)]
+    table = spark.createDataFrame(rows, "id string, tier int, other int")
+    checks = [("t", "id", "not_null"), ("t", "id", "unique"), ("t", "other", "not_null"), ("t", "tier", "accepted_values")]
+    for df, want in ((table, [2, 1, 2, 2]), (table.limit(0), [0, 0, 0, 0])):
+        got = {(r.column_name, r.check_name): r for r in quality.run_checks({"t": df}, checks).collect()}
+        assert [got[c[1:]].failures for c in checks] == want
+        assert got["id", "unique"].duplicate_rows == (2 if want[0] else 0)
