@@ -13,15 +13,20 @@ LINE_BREAK = "\n"
 def boilerplate_lines(docs: DataFrame, most_share: float = 0.08, least_pages: int = 10, host: str = "source", text: str = "text") -> DataFrame:
     """Per host, ``lines``: hashes of the lines on more than ``most_share`` of its pages, and on ``least_pages`` or more.
 
-    A line counts once a page. Blank lines never count. A host's list is short
-    however many pages it has: it holds at most 1 / ``most_share`` times as
-    many lines as its average page.
+    Copies of a text are one page: a document that a host holds many times
+    isn't boilerplate, and one copy should outlast later deduplication. A line
+    counts once a page. Blank lines never count. A host's list is short however
+    many pages it has: it holds at most 1 / ``most_share`` times as many lines
+    as its average page. Only hashes are shuffled, never the texts.
     """
-    pages = docs.groupBy(F.col(host).alias("host")).agg(F.count("*").alias("pages"))
-    lines = docs.select(F.col(host).alias("host"), F.explode(F.array_distinct(F.split(text, LINE_BREAK))).alias("line"))
+    copies = docs.select(F.col(host).alias("host"), F.xxhash64(text).alias("page"), F.col(text).alias("text"))
+    pages = copies.select("host", "page").distinct().groupBy("host").agg(F.count("*").alias("pages"))
+    filled = F.filter(F.split("text", LINE_BREAK), lambda line: F.trim(line) != "")
+    hashes = F.array_distinct(F.transform(filled, lambda line: F.xxhash64(line)))
+    lines = copies.select("host", "page", hashes.alias("lines")).groupBy("host", "page").agg(F.first("lines").alias("lines"))
     often = (
-        lines.where(F.trim("line") != "")
-        .groupBy(F.col("host").alias("of"), F.xxhash64("line").alias("line"))
+        lines.select(F.col("host").alias("of"), F.explode("lines").alias("line"))
+        .groupBy("of", "line")
         .agg(F.count("*").alias("on"))
         .where(F.col("on") >= least_pages)
     )

@@ -7,7 +7,7 @@ def test_drops_lines_by_their_share_of_the_site(spark):
         menu = "Home | Shop" if i < 30 else "other"
         rows.append((i, f"{menu}\n\nstory {i}\n  \nstory {i}", "big"))
     rows += [(100 + i, "Home | Shop\nrare", "small") for i in range(5)]
-    rows += [(200 + i, "All rights reserved\nend", None) for i in range(10)]
+    rows += [(200 + i, "All rights reserved\nend" + "\n" * i, None) for i in range(10)]
     rows += [(300, None, "big"), (301, "", "big"), (302, "Home | Shop", "big")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
     got = {x.doc_id: x for x in without_boilerplate(docs, 0.3, 10).collect()}
@@ -20,7 +20,15 @@ def test_drops_lines_by_their_share_of_the_site(spark):
 
 
 def test_clashing_columns_and_empty_table(spark):
-    docs = spark.createDataFrame([(i, "same\nown", "h", "a", 1) for i in range(12)], "doc_id long, text string, source string, line string, host int")
+    docs = spark.createDataFrame([(i, "same\nown" + "\n" * i, "h", "a", 1) for i in range(12)], "doc_id long, text string, source string, line string, host int")
     got = without_boilerplate(docs)
-    assert got.columns == [*docs.columns, "dropped_lines"] and {x.text for x in got.collect()} == {""}
+    assert got.columns == [*docs.columns, "dropped_lines"] and {x.text.strip("\n") for x in got.collect()} == {""}
     assert without_boilerplate(docs.limit(0)).count() == 0
+
+
+def test_copies_of_a_page_count_once(spark):
+    copied = "a story that was stored often\nits second line"
+    rows = [(i, copied, "h") for i in range(30)] + [(100 + i, f"menu\nstory {i}", "h") for i in range(60)]
+    got = {x.doc_id: x.text for x in without_boilerplate(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()}
+    assert {got[i] for i in range(30)} == {copied}
+    assert got[100] == "story 0"
