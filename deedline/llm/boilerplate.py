@@ -10,14 +10,16 @@ from deedline.llm.lineage import settled
 LINE_BREAK = "\n"
 
 
-def boilerplate_lines(docs: DataFrame, most_share: float = 0.08, least_pages: int = 10, host: str = "source", text: str = "text") -> DataFrame:
+def boilerplate_lines(docs: DataFrame, most_share: float = 0.08, least_pages: int = 3, host: str = "source", text: str = "text") -> DataFrame:
     """Per host, ``lines``: hashes of the lines on more than ``most_share`` of its pages, and on ``least_pages`` or more.
 
-    Copies of a text are one page: a document that a host holds many times
-    isn't boilerplate, and one copy should outlast later deduplication. A line
-    counts once a page. Blank lines never count. A host's list is short however
-    many pages it has: it holds at most 1 / ``most_share`` times as many lines
-    as its average page. Only hashes are shuffled, never the texts.
+    The share decides on small hosts too; ``least_pages`` only keeps two pages
+    that happen to agree from losing what they share. Copies of a text are one
+    page: a document that a host holds many times isn't boilerplate, and one
+    copy should outlast later deduplication. A line counts once a page. Blank
+    lines never count. A host's list is short however many pages it has: it
+    holds at most 1 / ``most_share`` times as many lines as its average page.
+    Only hashes are shuffled, never the texts.
     """
     copies = docs.select(F.col(host).alias("host"), F.xxhash64(text).alias("page"), F.col(text).alias("text"))
     pages = copies.select("host", "page").distinct().groupBy("host").agg(F.count("*").alias("pages"))
@@ -34,7 +36,7 @@ def boilerplate_lines(docs: DataFrame, most_share: float = 0.08, least_pages: in
     return common.groupBy("host").agg(F.collect_set("line").alias("lines"))
 
 
-def without_boilerplate(docs: DataFrame, most_share: float = 0.08, least_pages: int = 10, host: str = "source", text: str = "text") -> DataFrame:
+def without_boilerplate(docs: DataFrame, most_share: float = 0.08, least_pages: int = 3, host: str = "source", text: str = "text") -> DataFrame:
     """Drop the boilerplate lines of each document's host from its text; other lines keep their order.
 
     Adds ``dropped_lines``. Null texts stay null and a null host is a host of

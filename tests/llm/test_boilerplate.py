@@ -32,3 +32,11 @@ def test_copies_of_a_page_count_once(spark):
     got = {x.doc_id: x.text for x in without_boilerplate(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()}
     assert {got[i] for i in range(30)} == {copied}
     assert got[100] == "story 0"
+
+
+def test_small_sites_lose_their_menu_too(spark):
+    rows = [(i, f"menu\nstory {i}", "four pages") for i in range(4)] + [(10 + i, f"menu\nstory {i}", "two pages") for i in range(2)]
+    rows += [(100 + i, f"{'footer' if i < 5 else i}\n{'twice' if i < 2 else -i}", "fifty pages") for i in range(50)]
+    got = {x.doc_id: x.text for x in without_boilerplate(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()}
+    assert [got[i] for i in (0, 3, 10)] == ["story 0", "story 3", "menu\nstory 0"]
+    assert got[100] == "twice" and got[104] == "-4"
