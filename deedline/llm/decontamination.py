@@ -1,18 +1,16 @@
 """Find benchmark items in documents, also when they were edited.
 
-A random walk reads a run of words and, at each step, stays or moves on
-depending on the word it stands on. It turns runs at a small edit distance into
-outputs at a small Hamming distance, because after an edit two walks soon fall
-into step again. A few sampled outputs are a signature that such runs often
-share. It is taken at every word of the items and the documents, by several
-walks. Where a signature of an item meets a document, it says where the whole
-item would begin; the exact edit distance decides on windows of the item's size
-that two different signatures agree on.
+Edits leave some runs of characters whole. A document that holds an item shares
+such runs with it, and they lie at nearly the same distance from each other in
+both. How many runs must agree follows from the item's length and the recall
+wanted for items that were edited as much as is allowed. The exact edit distance
+decides where enough agree. Everything happens in one pass over the documents.
 """
 
 from __future__ import annotations
 
 import re
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -20,20 +18,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deedline.llm.lineage import settled
-from deedline.llm.words import Words, mixed, slices, words
+from deedline.llm.words import slices
 from deedline.shipping import ship_by_value
 
-#: Shorter items turn up in any text by chance; a walk's signature also needs about as many words.
+#: Shorter items turn up in any text by chance.
 LEAST_WORDS = 8
-STEPS = 12
-SAMPLED = 4
-WALKS = 6
-#: Words whose walks are computed together, so that they stay in the processor's cache.
-WORDS_AT_ONCE = 1 << 14
-#: Words by which the beginnings of an item that two signatures point to may differ.
-NEAR_WORDS = 16
-#: Size of the bit array that tells most other signatures from those of items, however many items there are.
-FILTER_BITS = 24
+#: Share of items to find among those with as many edits, at random places, as the least likeness allows.
+RECALL = 0.9
+#: Characters of a run; a power of two.
+RUN = 8
+#: Longer items need no more runs than one of this length.
+MOST_COUNTED = 1000
+#: Characters of items that one pass over the documents looks for, so that their index fits any executor.
+ITEM_CHARS_AT_ONCE = 1 << 21
 _NO_WORD = re.compile(rb"[\x00-\x2f\x3a-\x40\x5b-\x60\x7b-\x7f]+")
 
 
@@ -42,26 +39,111 @@ def plain_words(text: bytes) -> str:
     return _NO_WORD.sub(b" ", text.lower()).strip().decode(errors="replace")
 
 
-def walk_signatures(hashes: np.ndarray) -> np.ndarray:
-    """One row of signatures for each walk: those of the runs that begin at each word."""
-    out = np.zeros((WALKS, len(hashes)), np.uint64)
-    apart = STEPS // SAMPLED  # samples next to each other would often be the same word
-    for walk in range(WALKS):
-        sampled = apart * np.arange(SAMPLED) + np.random.default_rng(walk).integers(apart - 1, size=SAMPLED)
-        for at in range(0, len(hashes), WORDS_AT_ONCE):
-            own = hashes[at : at + WORDS_AT_ONCE + STEPS]  # no walk gets further
-            moves = mixed(own + np.uint64(walk + 1))
-            signature = np.zeros(len(own) + 1, np.uint64)
-            for step in range(sampled[-1], -1, -1):  # what follows from each word, from the last sample to the first
-                stays = signature[:-1]
-                stays += (signature[1:] - stays) * (moves >> np.uint64(step) & np.uint64(1))
-                if step in sampled:
-                    stays *= np.uint64(0xD6E8FEB86659FD93)
-                    stays += own
-            out[walk, at : at + WORDS_AT_ONCE] = mixed(signature[:-1] + np.uint64(walk))[:WORDS_AT_ONCE]
+def runs(codes: np.ndarray) -> np.ndarray:
+    """Hash of the run of characters that begins at each place; the last places have none."""
+    out, size, base = codes.astype(np.uint64) + np.uint64(1), 1, 0x9E3779B97F4A7C15
+    while size < RUN:
+        out = out[:-size] * np.uint64(base) + out[size:]
+        size, base = 2 * size, base * base % (1 << 64)
+    return out * np.uint64(0xD6E8FEB86659FD93)
+
+
+def least_shared(longest: int, edits: float, recall: float = RECALL) -> np.ndarray:
+    """For each length up to ``longest``, how many runs stay whole in a share ``recall`` of texts, 1 at least.
+
+    Each character is edited with probability ``edits``. ``chance[k, n]`` is
+    that of n whole runs so far and k whole characters at the end.
+    """
+    chance = np.zeros((RUN + 1, longest + 2))
+    chance[0, 0] = 1
+    out = np.ones(longest + 1, np.int64)
+    for length in range(1, longest + 1):
+        whole = chance * (1 - edits)
+        after = np.zeros_like(chance)
+        after[0] = chance.sum(0) * edits
+        after[1:RUN] = whole[: RUN - 1]
+        after[RUN, 1:] = (whole[RUN - 1] + whole[RUN])[:-1]
+        chance = after
+        out[length] = max(1, np.searchsorted(np.cumsum(chance.sum(0)), 1 - recall, "right"))
     return out
 
 
+class Index(NamedTuple):
+    """Runs of items in order of their hash, and where each distinct one begins among them."""
+
+    hash: np.ndarray
+    first: np.ndarray
+    item: np.ndarray
+    at: np.ndarray
+    size: np.ndarray
+    maybe: np.ndarray  # by the upper bits of a hash: whether an item may have it
+    shift: np.uint64
+
+
+def codes_of(text: str) -> np.ndarray:
+    return np.frombuffer(text.encode("utf-32-le", "replace"), np.uint32)
+
+
+def index_of(items: list[str]) -> Index:
+    found = [runs(codes_of(x)) if len(x) >= RUN else np.zeros(0, np.uint64) for x in items]
+    counts = np.array([len(x) for x in found], np.int64)
+    every = np.concatenate(found)
+    order = np.argsort(every, kind="stable")
+    item = np.repeat(np.arange(len(items)), counts)
+    at = np.arange(len(every)) - np.repeat(np.cumsum(counts) - counts, counts)
+    distinct, first = np.unique(every[order], return_index=True)
+    bits = max(16, len(distinct).bit_length() + 4)
+    maybe = np.zeros(1 << bits, bool)
+    shift = np.uint64(64 - bits)
+    maybe[distinct >> shift] = True
+    return Index(distinct, np.append(first, len(every)), item[order], at[order], np.array([len(x) for x in items]), maybe, shift)
+
+
+def likely_places(texts: list[str], index: Index, least: np.ndarray, edits: float):
+    """Yield (text, item, start, end) where a text shares enough runs with an item for the item to lie between them.
+
+    An item's runs begin at some place of the text less their place in the
+    item. Edits move that difference by their number at most, so it stays
+    within two neighbouring bands of that width.
+    """
+    sizes = np.array([len(x) for x in texts], np.int64)
+    starts = np.cumsum(sizes) - sizes
+    hashes = runs(codes_of("".join(texts))) if sizes.sum() >= RUN else np.zeros(0, np.uint64)
+    place = np.flatnonzero(index.maybe[hashes >> index.shift])
+    among = np.minimum(np.searchsorted(index.hash, hashes[place]), len(index.hash) - 1)
+    text = np.searchsorted(starts, place, "right") - 1
+    same = (index.hash[among] == hashes[place]) & (place + RUN <= (starts + sizes)[text])
+    place, among, text = place[same], among[same], text[same]
+    times = index.first[among + 1] - index.first[among]
+    entry = np.repeat(index.first[among] - np.cumsum(times) + times, times) + np.arange(times.sum())
+    item, width = index.item[entry], (edits * index.size).astype(np.int64) + 1
+    apart = 4 * int(index.size.max())  # keeps the bands of one text from those of the next
+    begin = np.repeat(place + (text + 1) * apart, times) - index.at[entry]
+    key = item << 42 | begin // width[item]
+    order = np.argsort(key, kind="stable")
+    key, begin, place, text = key[order], begin[order], np.repeat(place, times)[order], np.repeat(text, times)[order]
+    if not len(key):
+        return
+    new = np.append(True, key[1:] != key[:-1])
+    band = np.flatnonzero(new)
+    shared = np.add.reduceat((new | np.append(True, place[1:] != place[:-1])).astype(np.int64), band)
+    low, high, key, text = np.minimum.reduceat(begin, band), np.maximum.reduceat(begin, band), key[band], text[band]
+    joins = np.append(key[1:] == key[:-1] + 1, False)
+    item = key >> 42
+    enough = shared + np.where(joins, np.append(shared[1:], 0), 0) >= least[np.minimum(index.size[item], len(least) - 1)]
+    part = enough | np.append(False, (enough & joins)[:-1])
+    follows = np.append(False, (part[1:] & part[:-1] & joins[:-1]))
+    at = np.flatnonzero(part)
+    heads = np.flatnonzero(~follows[at])
+    if not len(at):
+        return
+    low, high = np.minimum.reduceat(low[at], heads), np.maximum.reduceat(high[at], heads)
+    text, item = text[at][heads], item[at][heads]
+    offset = starts[text] + (text + 1) * apart
+    start = np.maximum(0, low - offset - width[item])
+    yield from zip(text.tolist(), item.tolist(), start.tolist(), (high - offset + index.size[item] + width[item]).tolist(), strict=True)
+
+
 def least_distance(item: str, text: str) -> int:
     """Least edit distance between ``item`` and any part of ``text``, with one bit for each character of the item."""
     full, last = (1 << len(item)) - 1, 1 << len(item) >> 1
@@ -80,50 +162,22 @@ def least_distance(item: str, text: str) -> int:
     return best
 
 
-def places(found: Words) -> np.ndarray:
-    """Each word's number in its text, from 0."""
-    return np.arange(len(found.text)) - np.searchsorted(found.text, found.text)
-
-
-def _item_signatures(items: DataFrame) -> DataFrame:
-    def sign(batches):
-        for batch in batches:
-            found = words(batch["words"])
-            columns = batch["item_id"].to_numpy()[found.text], places(found)
-            signature = pa.array(walk_signatures(found.hash).ravel().view(np.int64))
-            yield pa.RecordBatch.from_arrays([*[pa.array(np.tile(c, WALKS)) for c in columns], signature], ["item_id", "at", "signature"])
-
-    return items.mapInArrow(sign, "item_id long, at long, signature long").distinct()
-
-
-def _filter_of(signatures: DataFrame) -> np.ndarray:
-    """A fixed-size bit array in which every signature sets two bits."""
-    places = F.explode(F.array(*[F.shiftrightunsigned("signature", shift).bitwiseAND(F.lit((1 << FILTER_BITS) - 1)) for shift in (0, FILTER_BITS)]))
-    rows = signatures.select(places.alias("place")).groupBy(F.shiftright("place", 6).alias("cell"))
-    cells = rows.agg(F.bit_or(F.expr("shiftleft(1L, cast(place & 63 as int))")).alias("bits")).toArrow()
-    bits = np.zeros(1 << (FILTER_BITS - 6), np.int64)
-    bits[cells["cell"].to_numpy()] = cells["bits"].to_numpy()
-    return bits
+def _measured(docs: DataFrame, items: list[tuple[int, str]], edits: float) -> DataFrame:
+    """Least distance of each of ``items`` to the documents' parts that share enough runs with it."""
+    ids, texts = [x[0] for x in items], [x[1] for x in items]
+    least = least_shared(min(MOST_COUNTED, max(map(len, texts))), edits)
 
-
-def _met(docs: DataFrame, bits: np.ndarray) -> DataFrame:
-    """Word numbers and signatures in documents that may be those of items."""
-
-    def find(batches):
-        mask = np.uint64((1 << FILTER_BITS) - 1)
+    def measure(batches):
+        index = index_of(texts)
         for batch in batches:
             for part in slices(batch, "text"):
-                found = words(part["text"])
-                signatures = walk_signatures(found.hash)
-                hit = np.ones(signatures.shape, bool)
-                for shift in (0, FILTER_BITS):
-                    place = signatures >> np.uint64(shift) & mask
-                    hit &= bits.view(np.uint64)[place >> np.uint64(6)] >> (place & np.uint64(63)) & np.uint64(1) == 1
-                at = np.nonzero(hit)[1]
-                columns = part["doc_id"].take(pa.array(found.text[at])), pa.array(places(found)[at]), pa.array(signatures[hit].view(np.int64))
-                yield pa.RecordBatch.from_arrays([*columns], ["doc_id", "word", "signature"])
+                own = [plain_words(x or b"") for x in part["text"].to_pylist()]
+                docs, out = part["doc_id"].to_pylist(), []
+                for text, item, start, end in likely_places(own, index, least, edits):
+                    out.append((docs[text], ids[item], least_distance(texts[item], own[text][start:end]), len(texts[item])))
+                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in (zip(*out, strict=True) if out else [[]] * 4)], ["doc_id", "item_id", "distance", "n"])
 
-    return docs.mapInArrow(find, "doc_id long, word long, signature long")
+    return docs.mapInArrow(measure, "doc_id long, item_id long, distance long, n long")
 
 
 def contaminated(docs: DataFrame, benchmark: DataFrame, least_likeness: float = 0.8) -> DataFrame:
@@ -139,33 +193,18 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, least_likeness: float =
 
     def plain(batches):
         for batch in batches:
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([plain_words(x or b"") for x in batch.column(1).to_pylist()])], ["item_id", "words"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([plain_words(x or b"") for x in batch.column(1).to_pylist()], pa.string())], ["item_id", "words"])
 
     raw = benchmark.select(F.col("item_id").cast("long"), F.col("text").cast("binary"))
     items = raw.mapInArrow(plain, "item_id long, words string").groupBy("words").agg(F.min("item_id").alias("item_id"))
-    items = settled(items.select("item_id", "words", F.size(F.split("words", " ")).alias("n")).where(F.col("item_id").isNotNull() & (F.col("n") >= LEAST_WORDS)))
-    signatures = settled(_item_signatures(items.select("item_id", "words")))
-    docs = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null")
-    met = _met(docs, _filter_of(signatures)).join(signatures, "signature")
-    begin = F.col("word") - F.col("at")
-    near = met.groupBy("doc_id", "item_id", F.floor(begin / NEAR_WORDS))
-    agreed = near.agg(F.min("signature").alias("one"), F.max("signature").alias("other"), F.min(begin).alias("first"), F.max(begin).alias("last")).where("one <> other")
-    asked = settled(agreed.select("doc_id", "item_id", "first", "last")).join(items, "item_id")
-    asked = asked.groupBy("doc_id").agg(F.collect_list(F.struct("item_id", "first", "last", "n", "words")).alias("asked"))
-
-    def measure(batches):
-        for batch in batches:
-            out = []
-            for doc, text, asked in zip(*batch.columns, strict=True):
-                own = plain_words(text.as_py()).split(" ")
-                for x in asked.as_py():
-                    spare = 2 + x["n"] // 4  # edits may have moved the ends by some words
-                    window = " ".join(own[max(0, x["first"] - spare) : max(0, x["last"] + x["n"] + spare)])
-                    out.append((doc.as_py(), x["item_id"], least_distance(x["words"], window), len(x["words"])))
-            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in (zip(*out, strict=True) if out else [[]] * 4)], ["doc_id", "item_id", "distance", "n"])
-
-    texts = docs.join(asked, "doc_id").select("doc_id", F.col("text").cast("binary"), "asked")
-    measured = texts.mapInArrow(measure, "doc_id long, item_id long, distance long, n long")
+    items = settled(items.where(F.col("item_id").isNotNull() & (F.size(F.split("words", " ")) >= LEAST_WORDS)))
+    passes = (items.agg(F.sum(F.char_length("words"))).first()[0] or 0) // ITEM_CHARS_AT_ONCE + 1
+    docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary").alias("text")).where("doc_id is not null")
+    measured = docs.sparkSession.createDataFrame([], "doc_id long, item_id long, distance long, n long")
+    for i in range(passes):
+        some = [tuple(x) for x in items.where(F.pmod(F.xxhash64("words"), F.lit(passes)) == i).select("item_id", "words").collect()]
+        if some:
+            measured = measured.unionAll(_measured(docs, some, 1 - least_likeness))
     best = measured.groupBy("doc_id", "item_id").agg(F.min("distance").alias("distance"), F.first("n").alias("n"))
     return best.select("doc_id", "item_id", "distance", (1 - F.col("distance") / F.col("n")).alias("likeness")).where(F.col("likeness") >= least_likeness)
 

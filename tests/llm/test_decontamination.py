@@ -57,6 +57,16 @@ def test_items_are_found_whole_and_edited(spark, docs_of):
     assert {x.doc_id for x in kept.collect()} == set(range(len(texts) + 2)) - {d for d, _ in got}
 
 
+def test_recall_up_to_the_least_likeness(spark, docs_of):
+    r = random.Random(14)
+    items = [(i, sentence(r, r.randint(14, 60))) for i in range(100)]
+    shares = [0.12, 0.16, 0.2]
+    texts = [f"{sentence(r, 30)} {edited(r, text, int(len(text) * share))} {sentence(r, 30)}" for share in shares for _, text in items]
+    got = {(x.doc_id, x.item_id) for x in contaminated(docs_of(texts), spark.createDataFrame(items, "item_id long, text string")).collect()}
+    for k, share in enumerate(shares):
+        assert sum((100 * k + i, i) in got for i in range(100)) >= 90, share
+
+
 @pytest.mark.parametrize("which", [0, 1])
 def test_empty_tables(spark, docs_of, which):
     docs, items = docs_of(["some words " * 9]), spark.createDataFrame([(1, "some words " * 9)], "item_id long, text string")
