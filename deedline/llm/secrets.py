@@ -16,10 +16,12 @@ PATTERNS = {
 }
 LEAST_ASSIGNED = 8
 WINDOW = 20
-#: Least bits a character in some window: for strings of hexadecimal digits, and for those of mixed letters and digits.
-LEAST_BITS = {"hex": 3.0, "mixed": 3.7}
-#: Strings that look random but are public: placeholders, alphabets, and the grouped form of universally unique ids.
-ALLOWED = r"(?i)example|sample|dummy|placeholder|changeme|xxxx|0123456789|abcdefgh|[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}"
+#: Least bits a character in some window, by the characters that a string is made of: nine in ten random strings of 24 have more.
+LEAST_BITS = {"hex": 3.0, "capitals and digits": 3.5, "lower case and digits": 3.6, "letters of one case": 3.5, "letters": 3.7, "mixed": 3.7}
+#: What looks random but is public: placeholders, alphabets, a sample key of many manuals, and the grouped form of universally unique ids.
+ALLOWED = r"example|sample|dummy|placeholder|changeme|xxxx|0123456789|abcdefgh|wJalrXUtnFEMI/K7MDENG/bPxRfiCY|[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}"
+#: An allowed string with the letters and digits that it is joined to.
+ALLOWED_RUN = rf"(?<![A-Za-z0-9])[A-Za-z0-9]*?(?i:{ALLOWED})[A-Za-z0-9]*"
 
 
 def _weight(count: Column) -> Column:
@@ -32,13 +34,10 @@ def most_window_bits(value: Column, window: int = WINDOW) -> Column:
     The window slides by one character; only the counts of the character that
     enters and the one that leaves change, and with them the entropy's sum.
     """
-    chars = F.split(value, "")
-    alphabet = F.array_distinct(chars)
-
     def moved(counts: Column, at: Column, by: int) -> Column:
         return F.transform(counts, lambda n, i: F.when(i + 1 == at, n + by).otherwise(n))
 
-    def step(state: Column, i: Column) -> Column:
+    def step(chars: Column, alphabet: Column, state: Column, i: Column) -> Column:
         enters = F.array_position(alphabet, F.element_at(chars, i)).cast("int")
         leaves = F.when(i > window, F.array_position(alphabet, F.element_at(chars, F.greatest(i - window, F.lit(1)))).cast("int"))
         more = F.element_at(state.counts, enters)
@@ -50,17 +49,42 @@ def most_window_bits(value: Column, window: int = WINDOW) -> Column:
         bits = F.lit(math.log2(window)) - total / window
         return F.struct(counts.alias("counts"), total.alias("total"), F.when(i >= window, F.greatest(state.most, bits)).otherwise(state.most).alias("most"))
 
-    start = F.struct(F.transform(alphabet, lambda _: F.lit(0)).alias("counts"), F.lit(0.0).alias("total"), F.lit(0.0).alias("most"))
-    return F.aggregate(F.sequence(F.lit(1), F.size(chars)), start, step, lambda state: state.most)
+    def most(chars: Column) -> Column:
+        return F.transform(F.array(F.array_distinct(chars)), lambda alphabet: F.aggregate(
+            F.sequence(F.lit(1), F.size(chars)),
+            F.struct(F.transform(alphabet, lambda _: F.lit(0)).alias("counts"), F.lit(0.0).alias("total"), F.lit(0.0).alias("most")),
+            lambda state, i: step(chars, alphabet, state, i),
+            lambda state: state.most,
+        ))[0]
+
+    return F.transform(F.array(F.split(value, "")), most)[0]  # as a lambda's variable, the characters are split once and not at each step
+
+
+def _least_bits(value: Column) -> Column:
+    """The threshold for a string's character class; null without letters."""
+    digits, lower, upper = value.rlike("[0-9]"), value.rlike("[a-z]"), value.rlike("[A-Z]")
+    hexadecimal = digits & (lower | upper) & value.rlike("^([0-9a-f]+|[0-9A-F]+)$")
+    return (
+        F.when(hexadecimal, LEAST_BITS["hex"])
+        .when(digits & lower & upper, LEAST_BITS["mixed"])
+        .when(digits & lower, LEAST_BITS["lower case and digits"])
+        .when(digits & upper, LEAST_BITS["capitals and digits"])
+        .when(lower & upper, LEAST_BITS["letters"])
+        .when(lower | upper, LEAST_BITS["letters of one case"])
+    )
 
 
 def _is_random(value: Column) -> Column:
-    """Whether a candidate's windows are random enough for its character class and no allowed string explains it."""
-    digits = value.rlike("[0-9]")
-    hexadecimal = digits & value.rlike("[a-fA-F]") & value.rlike("^([0-9a-f]+|[0-9A-F]+)$")
-    mixed = digits & value.rlike("[a-z]") & value.rlike("[A-Z]")
-    least = F.when(hexadecimal, LEAST_BITS["hex"]).when(mixed, LEAST_BITS["mixed"])
-    return F.when(least.isNull() | value.rlike(ALLOWED), False).otherwise(most_window_bits(value) >= least)
+    """Whether some part of a candidate is random enough for its character class.
+
+    Allowed strings hide only the run of letters and digits that they stand in.
+    Signs belong to keys that mix all classes; elsewhere they join words or set
+    a name apart from its key, so the runs between them count one by one.
+    """
+    rest = F.regexp_replace(value, ALLOWED_RUN, " ")
+    mixed = F.filter(F.split(rest, " "), lambda part: part.rlike("[0-9]") & part.rlike("[a-z]") & part.rlike("[A-Z]"))
+    parts = F.array_distinct(F.concat(mixed, F.split(rest, "[^A-Za-z0-9]+")))
+    return F.exists(parts, lambda part: F.when(F.length(part) >= WINDOW, F.coalesce(most_window_bits(part) >= _least_bits(part), F.lit(False))).otherwise(False))
 
 
 def secret_spans(docs: DataFrame, text: str = "text") -> DataFrame:
