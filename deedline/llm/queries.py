@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from deedline.llm import quality, toxicity
 from deedline.llm.boilerplate import without_boilerplate
+from deedline.llm.byte_bpe import decoded, encoded, read_ranks
 from deedline.llm.decontamination import contaminated
 from deedline.llm.multiset_hash import digest, likeness, passage_sums
 from deedline.llm.packing import packed_documents
@@ -160,3 +161,15 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Token pieces of every document with their place in sequences of 1024 ids."""
     return packed_documents(_table(spark, folder, "documents"))
+
+
+def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Token count of every document, a digest of its ids, and one of the bytes that they decode to."""
+    ranks = read_ranks()
+    back = decoded(encoded(_table(spark, folder, "documents"), ranks).select("doc_id", "ids"), ranks)
+    return back.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
