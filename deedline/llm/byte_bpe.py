@@ -10,9 +10,11 @@ from __future__ import annotations
 import base64
 import os
 import re
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Regex, Tokenizer, models, pre_tokenizers
 
@@ -23,8 +25,9 @@ from deedline.shipping import ship_by_value
 #: A blank between two words. Tokens never reach over its left side, so texts can be cut there.
 _BETWEEN_WORDS = re.compile(r"(?<=\S) (?=\S)")
 #: Bytes of words that a task keeps the ids of.
-MOST_KEPT = 32_000_000
-WORDS_AT_ONCE = 2000
+MOST_KEPT = 16_000_000
+#: Bytes of text that a task encodes at a time; longer texts are encoded whole.
+TEXT_AT_ONCE = 1 << 20
 
 
 def byte_characters() -> list[str]:
@@ -54,59 +57,85 @@ def tokenizer(ranks: bytes, pattern: str = SPLIT) -> Tokenizer:
     return made
 
 
+class _Numbers(dict):
+    """Numbers words in the order in which they are first looked up; ``new`` lists those still to be encoded."""
+
+    def __init__(self):
+        super().__init__()
+        self.new: list[str] = []
+
+    def __missing__(self, word: str) -> int:
+        self.new.append(word)
+        self[word] = number = len(self)
+        return number
+
+
 class _Words:
-    """Ids and offsets of the words met so far, one after another in flat arrays."""
+    """Ids of the words met so far, one word after another in a flat array."""
 
     def __init__(self, ranks: bytes):
         self.tokenizer = tokenizer(ranks)
+        self.sizes = np.array([len(t) for t in token_bytes(ranks)])
         self.clear()
 
     def clear(self) -> None:
-        self.number: dict[str, int] = {}
-        self.kept = 0
-        self.first = [np.zeros(1, np.int64)]  # of each word's tokens; the last is their count
-        self.tokens = [np.zeros((3, 0), np.int32)]  # id, start, end
-
-    def learn(self, words: list[str]) -> None:
-        """Encode the words not met before, many in one text: where one ends in a sign and the next begins with a blank, no token spans both."""
-        new = [w for w in dict.fromkeys(words) if w not in self.number]
-        joined = [w for w in new if w[:1] == " " and not w[-1].isspace()]
-        apart = [[w] for w in new if w[:1] != " " or w[-1].isspace()]
-        for group in [*apart, *[joined[i : i + WORDS_AT_ONCE] for i in range(0, len(joined), WORDS_AT_ONCE)]]:
-            found = self.tokenizer.encode("".join(group), add_special_tokens=False)
-            tokens = np.array([found.ids, *zip(*found.offsets, strict=True)] if found.ids else np.zeros((3, 0)), np.int32)
-            begins = np.cumsum([0, *map(len, group)])
-            first = np.searchsorted(tokens[1], begins)
-            tokens[1:] -= np.repeat(begins[:-1], np.diff(first)).astype(np.int32)
-            self.first.append(self.first[-1][-1] + first[1:])
-            self.tokens.append(tokens)
-            self.number.update(zip(group, range(len(self.number), len(self.number) + len(group)), strict=True))
-            self.kept += begins[-1]
-        self.first, self.tokens = [np.concatenate(self.first)], [np.concatenate(self.tokens, axis=1)]
+        self.number, self.kept = _Numbers(), 0
+        self.first, self.ids = np.zeros(1, np.int64), np.zeros(0, np.int32)  # the last of ``first`` is the length of ``ids``
+
+    def learn(self) -> None:
+        """Encode new words, many in one text: where one ends in a sign and the next begins with a blank, no token spans both."""
+        groups, before = [], " "
+        for word in self.number.new:
+            if word[:1] != " " or before[-1:].isspace() or not before:
+                groups.append([])
+            groups[-1].append(word)
+            before = word
+        first, ids = [self.first], [self.ids]
+        for group, found in zip(groups, self.tokenizer.encode_batch_fast(["".join(g) for g in groups], add_special_tokens=False), strict=True):
+            own = np.array(found.ids, np.int32)
+            ends = np.cumsum([len(w.encode()) for w in group])  # in bytes, as are those of tokens
+            first.append(first[-1][-1] + np.searchsorted(np.cumsum(self.sizes[own]), ends, side="right"))
+            ids.append(own)
+            self.kept += int(ends[-1])
+        self.first, self.ids, self.number.new = np.concatenate(first), np.concatenate(ids), []
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """The number of tokens of each text; id, start and end of all of them."""
+        """The number of tokens of each text, and the ids of all of them."""
         if self.kept > MOST_KEPT:
             self.clear()
-        words, begins, counts = [], [], []
+        words, begins = [], []
         for text in texts:
+            begins.append(len(words))
             head, *others = _BETWEEN_WORDS.split(text)
-            own = [head, *[" " + w for w in others]]
-            words += own
-            counts.append(len(own))
-            begins.append(np.cumsum([0, *map(len, own[:-1])]))
-        self.learn(words)
-        first, tokens = self.first[0], self.tokens[0]
+            words.append(head)
+            words += [" " + w for w in others]
         at = np.fromiter(map(self.number.__getitem__, words), np.int64, len(words))
-        sizes = first[at + 1] - first[at]
+        self.learn()
+        sizes = self.first[at + 1] - self.first[at]
         ends = np.cumsum(sizes)
-        tokens = tokens[:, np.repeat(first[at] - ends + sizes, sizes) + np.arange(ends[-1])]
-        tokens[1:] += np.repeat(np.concatenate(begins), sizes).astype(np.int32)
-        return np.add.reduceat(sizes, np.cumsum([0, *counts[:-1]])), tokens
+        ids = self.ids[np.repeat(self.first[at] - ends + sizes, sizes) + np.arange(ends[-1])]
+        return np.add.reduceat(sizes, begins), ids
+
+    def offsets(self, texts: list[str], counts: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """First character of each token within its text, and the one after its last."""
+        signs = np.frombuffer("".join(texts).encode(), np.uint8)
+        character = np.cumsum((signs & 0xC0) != 0x80, dtype=np.int32) - 1  # of each byte
+        ends = np.cumsum(self.sizes[ids])
+        before = np.repeat(np.cumsum([0, *map(len, texts[:-1])]), counts).astype(np.int32)
+        return character[ends - self.sizes[ids]] - before, character[ends - 1] + 1 - before
 
 
 def _lists(sizes: np.ndarray, values: np.ndarray) -> pa.Array:
-    return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(sizes)]), pa.int32()), pa.array(values))
+    return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(sizes)]), pa.int32()), pa.array(values, pa.int32()))
+
+
+def _in_portions(batch: pa.RecordBatch, text: int) -> Iterator[pa.RecordBatch]:
+    """Cut a batch where its texts add up to ``TEXT_AT_ONCE`` bytes."""
+    sizes = pc.fill_null(pc.binary_length(batch.column(text)), 0).to_numpy(zero_copy_only=False)
+    cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // TEXT_AT_ONCE)) + 1
+    for start, stop in zip([0, *cuts], [*cuts, batch.num_rows], strict=True):
+        if stop > start:
+            yield batch.slice(start, stop - start)
 
 
 def read_ranks(path: str | None = None) -> bytes:
@@ -128,9 +157,11 @@ def encoded(docs: DataFrame, ranks: bytes, key: str = "doc_id", text: str = "tex
     def encode(batches):
         words = _Words(ranks)
         for batch in batches:
-            if batch.num_rows:
-                sizes, tokens = words.encode([t or "" for t in batch.column(1).to_pylist()])
-                yield pa.RecordBatch.from_arrays([batch.column(0), *[_lists(sizes, t) for t in tokens]], ["key", "ids", "starts", "ends"])
+            for portion in _in_portions(batch, 1):
+                texts = [t or "" for t in portion.column(1).to_pylist()]
+                counts, ids = words.encode(texts)
+                found = [_lists(counts, x) for x in (ids, *words.offsets(texts, counts, ids))]
+                yield pa.RecordBatch.from_arrays([portion.column(0), *found], ["key", "ids", "starts", "ends"])
 
     kind = docs.schema[key].dataType.simpleString()
     rows = docs.select(docs[key].alias("key"), docs[text].cast("string").alias("text"))
@@ -151,7 +182,8 @@ def decoded(rows: DataFrame, ranks: bytes, ids: str = "ids") -> DataFrame:
     def decode(batches):
         tokens = token_bytes(ranks)
         for batch in batches:
-            texts = [b"".join(map(tokens.__getitem__, own or ())) for own in batch.column(at).to_pylist()]
+            lists = (own.values for own in batch.column(at))
+            texts = [b"" if own is None else b"".join(map(tokens.__getitem__, own.to_numpy().tolist())) for own in lists]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.binary())], [*batch.schema.names, "decoded"])
 
     return rows.mapInArrow(decode, widened(rows.schema, decoded="binary"))
