@@ -25,7 +25,7 @@ from deedline.shipping import ship_by_value
 #: A blank between two words. Tokens never reach over its left side, so texts can be cut there.
 _BETWEEN_WORDS = re.compile(r"(?<=\S) (?=\S)")
 #: Bytes of words that a task keeps the ids of.
-MOST_KEPT = 16_000_000
+MOST_KEPT = 4_000_000
 #: Bytes of text that a task encodes at a time; longer texts are encoded whole.
 TEXT_AT_ONCE = 1 << 20
 
@@ -155,6 +155,7 @@ def encoded(docs: DataFrame, ranks: bytes, key: str = "doc_id", text: str = "tex
     ship_by_value()
 
     def encode(batches):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on every core already
         words = _Words(ranks)
         for batch in batches:
             for portion in _in_portions(batch, 1):
