@@ -41,12 +41,11 @@ def interleaved_shards(rows: DataFrame, shards: int, source: str = "source", key
     counts = _before(ranked.groupBy("range").agg(F.count("*").alias("n")), Window.partitionBy(F.lit(0)))
     place = F.row_number().over(Window.partitionBy("range").orderBy("fraction", "draw", "key"))
     position = F.col("before") + F.col("place") - 1
-    shard = F.expr(f"position * {shards} div total")
     return (
         ranked.withColumn("place", place)
         .join(counts, "range")
-        .select("row.*", position.alias("position"), "total")
-        .withColumn("shard", shard.cast("int"))
+        .select("row", position.alias("position"), "total")
+        .withColumn("shard", F.expr(f"int(position * {shards} div total)"))
         .withColumn("slot", F.expr(f"position - (shard * total + {shards - 1}) div {shards}"))
-        .select(*own, "shard", "slot")
+        .select("row.*", "shard", "slot")
     )

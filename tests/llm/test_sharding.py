@@ -21,8 +21,10 @@ def test_shards_are_equal_and_hold_the_mixture(spark):
 
 
 def test_odd_tables(spark):
-    twice = spark.createDataFrame([(1, "a", 5, "x")] * 3 + [(None, None, None, "y")], "doc_id long, source string, shard int, total string")
+    names = ["total", "position", "row", "range", "place", "before", "draw", "key", "fraction"]
+    twice = spark.createDataFrame([(1, "a", 5, *["x"] * 9)] * 3 + [(None, None, None, *["y"] * 9)], f"doc_id long, source string, shard int, {' string, '.join(names)} string")
     got = interleaved_shards(twice, 40)
-    assert got.columns == ["doc_id", "source", "total", "shard", "slot"]
+    assert got.columns == ["doc_id", "source", *names, "shard", "slot"]
+    assert {tuple(x[2:-2]) for x in got.collect()} == {("x",) * 9, ("y",) * 9}
     assert len({(x.shard, x.slot) for x in got.collect()}) == 4
     assert interleaved_shards(twice.limit(0), 3).count() == 0
