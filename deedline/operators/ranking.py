@@ -1,10 +1,12 @@
 """Global ranks, quantile buckets and running totals without a single-task window.
 
-An order over a whole table is cut into buckets that follow it: whole numbers
-of the ranked value, or the first letters of a name. The rows of each bucket
-are counted, the counts are summed up in a table with one row for each bucket,
-and rows are numbered inside their own bucket only. Every step depends on the
-rows' values alone, so a task that runs again gives the same numbers.
+An order over a whole table is cut into buckets that follow it: the ranked
+value together with the first letters of a name that settles ties. The rows of
+each bucket are counted, the counts are summed up in a table with one row for
+each bucket, and rows are numbered inside their own bucket only. Equal values
+therefore spread over as many tasks as their names have beginnings. Every step
+depends on the rows' values alone, so a task that runs again gives the same
+numbers.
 """
 
 from __future__ import annotations
@@ -14,21 +16,40 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+#: Letters of a name that tell buckets apart.
+PREFIX = 3
 
-def _numbered(df: DataFrame, counted: DataFrame, bucket: Column, order: Sequence[Column], name: str, number: Column) -> DataFrame:
-    """Add ``name``, ``number`` (a row number or rank) along ``order`` over the whole frame, and ``_total``, the row count.
 
-    ``bucket`` must never decrease along ``order``, nulls last. ``counted``
-    holds the same rows as ``df``, and may have fewer columns.
-    """
-    before = Window.orderBy(F.col("_of").asc_nulls_last()).rowsBetween(Window.unboundedPreceding, -1)
-    counts = counted.groupBy(bucket.alias("_of")).agg(F.count(F.lit(1)).alias("_n")).select(
-        "_of", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"),
-        F.sum("_n").over(Window.partitionBy()).alias("_total"),
+def _offsets(rows: DataFrame, bucket: Column, within: Sequence[str]) -> DataFrame:
+    """One row for each bucket ``_of`` of each ``_in_`` group: rows ``_before`` it, and ``_total`` of the group."""
+    groups = [f"_in_{c}" for c in within]
+    before = Window.partitionBy(*groups).orderBy(F.col("_of").asc_nulls_last()).rowsBetween(Window.unboundedPreceding, -1)
+    counts = rows.groupBy(*[F.col(c).alias(g) for c, g in zip(within, groups)], bucket.alias("_of")).agg(F.count(F.lit(1)).alias("_n"))
+    return counts.select(
+        *groups, "_of", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"),
+        F.sum("_n").over(Window.partitionBy(*groups)).alias("_total"),
     )
-    joined = df.withColumn("_bucket", bucket).join(counts, F.col("_bucket").eqNullSafe(F.col("_of")))
-    within = number.over(Window.partitionBy("_bucket").orderBy(*order))
-    return joined.withColumn(name, F.col("_before") + within).drop("_bucket", "_of", "_before")
+
+
+def _numbered(df: DataFrame, counted: DataFrame, bucket: Column, order: Sequence[Column] | None, name: str, within: Sequence[str] = ()) -> DataFrame:
+    """Add ``name``, the row number along ``order`` in each group of ``within``, and ``_total``, the group's row count.
+
+    ``bucket`` must never decrease along ``order``, nulls last. Without
+    ``order``, all rows of a bucket get its first number. ``counted`` holds the
+    same rows as ``df``, and may have fewer columns.
+    """
+    counts = _offsets(counted, bucket, within)
+    met = F.col("_bucket").eqNullSafe(F.col("_of"))
+    for c in within:
+        met = met & F.col(c).eqNullSafe(F.col(f"_in_{c}"))
+    joined = df.withColumn("_bucket", bucket).join(counts, met)
+    place = F.lit(1) if order is None else F.row_number().over(Window.partitionBy(*within, "_bucket").orderBy(*order))
+    return joined.withColumn(name, F.col("_before") + place).drop("_bucket", "_of", "_before", *[f"_in_{c}" for c in within])
+
+
+def _value_and_name(value: Column, name: str) -> Column:
+    """A bucket for rows ordered by ``value``, then ``name``, nulls last."""
+    return F.struct(value.isNull(), value, F.col(name).isNull(), F.substring(name, 1, PREFIX))
 
 
 def ntile_of(pos: Column, total: Column, buckets: int) -> Column:
@@ -43,31 +64,30 @@ def ntile_of(pos: Column, total: Column, buckets: int) -> Column:
     )
 
 
-def ntiles(df: DataFrame, specs: Sequence[tuple[str, str, bool]], buckets: int, key: Sequence[str]) -> DataFrame:
-    """Several SQL NTILE columns over the whole frame.
+def ntiles(df: DataFrame, specs: Sequence[tuple[str, str, bool]], buckets: int, key: Sequence[str], within: Sequence[str] = ()) -> DataFrame:
+    """Several SQL NTILE columns over the whole frame, or over each group of ``within``.
 
     ``specs`` holds (name, value column, whether ascending); nulls come last
-    and ties follow ``key``, which is unique.
+    and ties follow ``key``, which is unique and begins with a text column.
     """
     out = df
     for name, value, ascending in specs:
         v = F.col(value) if ascending else -F.col(value)
         order = [v.asc_nulls_last(), *[F.col(k).asc_nulls_last() for k in key]]
-        out = _numbered(out, df, F.floor(v), order, name, F.row_number())
+        out = _numbered(out, df, _value_and_name(v, key[0]), order, name, within)
         out = out.withColumn(name, ntile_of(F.col(name), F.col("_total"), buckets)).drop("_total")
     return out
 
 
 def rank_by(df: DataFrame, value: str, name: str) -> DataFrame:
     """SQL RANK by one column, ascending with nulls last: rows equal in ``value`` share the first position."""
-    v = F.col(value)
-    return _numbered(df, df, F.floor(v), [v.asc_nulls_last()], name, F.rank()).drop("_total")
+    return _numbered(df, df, F.col(value), None, name).drop("_total")
 
 
 def row_number(df: DataFrame, key: Sequence[str], name: str) -> DataFrame:
     """SQL ROW_NUMBER over the whole frame along ``key``, text columns that are unique together."""
     order = [F.col(k).asc_nulls_last() for k in key]
-    return _numbered(df, df, F.substring(key[0], 1, 3), order, name, F.row_number()).drop("_total")
+    return _numbered(df, df, F.substring(key[0], 1, PREFIX), order, name).drop("_total")
 
 
 def bucketed_running(

@@ -100,25 +100,34 @@ def supply_demand(staged_projects: DataFrame, staged_sales: DataFrame, default_d
 def supply_demand_gap_filled(
     staged_projects: DataFrame, staged_sales: DataFrame, default_district: str = DEFAULT_DISTRICT
 ) -> DataFrame:
-    """As supply_demand, with every calendar quarter of each locality and district present."""
+    """As supply_demand, with every calendar quarter of each locality and district present.
+
+    A quarter without supply in a district still shows the locality's sales,
+    since each district of a locality repeats them. Supply without a district
+    counts towards the default one.
+    """
     joined = _join_supply_demand(
         supply_by_quarter(staged_projects), demand_by_quarter(staged_sales), default_district
     ).filter(F.col("report_quarter").isNotNull() & F.col("locality").isNotNull())
-    spans = joined.groupBy("locality", "district").agg(
-        F.min("report_quarter").alias("_lo"), F.max("report_quarter").alias("_hi")
+    sold = ("units_sold", "median_price_per_sqft", "total_transaction_value_inr")
+    observed = joined.groupBy("locality", "district", "report_quarter").agg(
+        *[F.sum(c).cast("bigint").alias(c) for c in ("units_approved", "projects_launched")],
+        *[F.max(c).alias(c) for c in sold],
     )
-    spine = spans.select(
-        "locality", "district", F.explode(quarters_between(F.col("_lo"), F.col("_hi"))).alias("report_quarter")
+    w = Window.partitionBy("locality", "district").orderBy("report_quarter")
+    # each observed quarter stands for itself and for the empty ones up to the next
+    until = F.coalesce(F.add_months(F.lead("report_quarter").over(w), -3), F.col("report_quarter"))
+    spread = observed.withColumn("_until", until).select(
+        "locality", "district", "units_approved", "projects_launched", *sold,
+        F.posexplode(quarters_between(F.col("report_quarter"), F.col("_until"))).alias("_added", "report_quarter"),
     )
-    keys = ["locality", "district", "report_quarter"]
-    filled = spine.join(joined, keys, "left").select(
-        *keys,
-        *[F.coalesce(F.col(c), F.lit(0).cast(t)).alias(c) for c, t in (
-            ("units_approved", "bigint"), ("projects_launched", "bigint"), ("units_sold", "bigint"),
-            ("median_price_per_sqft", "double"), ("total_transaction_value_inr", "decimal(26,2)"),
-        )],
+    same_sales = Window.partitionBy("locality", "report_quarter")
+    filled = spread.select(
+        "locality", "district", "report_quarter",
+        *[F.when(F.col("_added") == 0, F.col(c)).otherwise(0).cast("bigint").alias(c) for c in ("units_approved", "projects_launched")],
+        *[F.coalesce(F.max(F.when(F.col("_added") == 0, F.col(c))).over(same_sales), F.lit(0).cast(t)).alias(c)
+          for c, t in zip(sold, ("bigint", "double", "decimal(26,2)"))],
     )
-    w = Window.partitionBy("locality", "district").orderBy("report_quarter")
     return _windowed(filled, w).select(*OUTPUT)
 
 

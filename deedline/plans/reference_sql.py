@@ -488,7 +488,10 @@ SELECT locality, district, report_quarter, units_approved, units_sold, median_pr
 FROM mh"""
 
 SUPPLY_DEMAND_GAP_FILLED_SQL = _ALL + "," + MARKET_CTE + f""",
-gf_rows AS (SELECT * FROM joined WHERE report_quarter IS NOT NULL AND locality IS NOT NULL),
+gf_rows AS (
+  SELECT locality, district, report_quarter, sum(units_approved) AS units_approved, sum(projects_launched) AS projects_launched
+  FROM joined WHERE report_quarter IS NOT NULL AND locality IS NOT NULL GROUP BY ALL
+),
 gf_spine AS (
   SELECT locality, district, unnest(generate_series(min(report_quarter), max(report_quarter), INTERVAL 3 MONTH))::DATE AS report_quarter
   FROM gf_rows GROUP BY locality, district
@@ -496,10 +499,11 @@ gf_spine AS (
 gf AS (
   SELECT sp.locality, sp.district, sp.report_quarter,
          coalesce(r.units_approved, 0)::BIGINT AS units_approved, coalesce(r.projects_launched, 0)::BIGINT AS projects_launched,
-         coalesce(r.units_sold, 0)::BIGINT AS units_sold, coalesce(r.median_price_per_sqft, 0.0) AS median_price_per_sqft,
-         coalesce(r.total_transaction_value_inr, 0)::DECIMAL(26,2) AS total_transaction_value_inr
+         coalesce(d.units_sold, 0)::BIGINT AS units_sold, coalesce(d.median_price_per_sqft, 0.0) AS median_price_per_sqft,
+         coalesce(d.total_transaction_value_inr, 0)::DECIMAL(26,2) AS total_transaction_value_inr
   FROM gf_spine sp LEFT JOIN gf_rows r
     ON sp.locality = r.locality AND sp.district = r.district AND sp.report_quarter = r.report_quarter
+  LEFT JOIN demand d ON sp.locality = d.locality AND sp.report_quarter = d.q
 ),
 gfw AS (
   SELECT *, sum(units_approved) OVER w4 AS s4, sum(units_sold) OVER w4 AS d4, lag(units_sold) OVER w AS prev

@@ -54,6 +54,21 @@ def test_frames_span_gaps_and_two_districts(spark):
     assert last.rolling_4q_supply == 5 and last.prev_q_units_sold == 0
 
 
+def test_filled_quarters_keep_the_locality_s_sales(spark):
+    q = [dt.date(2020, m, 1) for m in (1, 4, 7)]
+    # sales in the second quarter, when only D2 registered a project; two projects without a district count towards the default one
+    p = projects(spark, [("A", "D1", q[0], 10), ("A", "D1", q[2], 20), ("A", "D2", q[1], 7),
+                         ("A", None, q[0], 1), ("A", "Hyderabad", q[0], 2)])
+    s = sales(spark, [("A", q[1], "1000")] * 5)
+    rows = {(r.district, r.report_quarter): r for r in market.supply_demand_gap_filled(p, stg_transactions(s)).collect()}
+    assert set(rows) == {("D1", q[0]), ("D1", q[1]), ("D1", q[2]), ("D2", q[1]), ("Hyderabad", q[0])}
+    added = rows["D1", q[1]]
+    assert (added.units_approved, added.projects_launched) == (0, 0)
+    assert (added.units_sold, added.median_price_per_sqft, added.total_transaction_value_inr) == (5, 1000.0, 500_000)
+    assert (rows["D1", q[2]].prev_q_units_sold, rows["D1", q[2]].rolling_4q_demand) == (5, 5)
+    assert (rows["Hyderabad", q[0]].units_approved, rows["Hyderabad", q[0]].projects_launched) == (3, 2)
+
+
 def test_price_fairness_rolling_mean_of_medians(spark):
     q1, q2 = dt.date(2020, 1, 1), dt.date(2020, 4, 1)
     p = projects(spark, [("A", "D", dt.date(2020, 2, 1), 10), ("A", "D", dt.date(2020, 5, 1), 10)])
