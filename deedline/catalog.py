@@ -80,6 +80,10 @@ class Registry:
     def delay_features(self) -> DataFrame:
         return features.delay_features(self.stg_projects, self.builder_scorecard, self.supply_demand)
 
+    @cached_property
+    def delay_features_no_leak(self) -> DataFrame:
+        return features.delay_features_no_leak(self.stg_projects, self.stg_complaints, self.supply_demand)
+
     def check_tables(self) -> dict[str, DataFrame]:
         """The tables the declared data checks run on, by check table name."""
         return {

@@ -87,6 +87,11 @@ def builder_scorecard(spark: SparkSession, folder: str) -> DataFrame:
     return _reg(spark, folder).builder_scorecard
 
 
+def builder_scorecard_by_quarter(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
+    r = _reg(spark, folder)
+    return builders.builder_scorecard_by_quarter(r.stg_projects, r.stg_complaints, as_of)
+
+
 def builder_leaderboard(spark: SparkSession, folder: str) -> DataFrame:
     r = _reg(spark, folder)
     return builders.builder_leaderboard(r.raw_projects, r.raw_complaints)
@@ -163,6 +168,10 @@ def delay_features(spark: SparkSession, folder: str) -> DataFrame:
     return _reg(spark, folder).delay_features
 
 
+def delay_features_no_leak(spark: SparkSession, folder: str) -> DataFrame:
+    return _reg(spark, folder).delay_features_no_leak
+
+
 def delay_features_standalone(spark: SparkSession, folder: str) -> DataFrame:
     r = _reg(spark, folder)
     return features.delay_features_standalone(r.raw_projects, r.raw_complaints, r.raw_transactions)

@@ -3,12 +3,16 @@ leaderboard report, history, delay tiers and complaint density."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from deedline.functions.bands import RISK_LABELS, label_of
+from deedline.functions.dates import quarter_start
 from deedline.functions.numbers import mean_rounded, ratio
 from deedline.functions.text import builder_key
+from deedline.operators.calendar import quarters_between
 from deedline.operators.ranking import ntiles, rank_by
 from deedline.plans.staging import outcome_columns
 
@@ -51,12 +55,12 @@ def _with_complaints(groups: DataFrame, summary: DataFrame) -> DataFrame:
     })
 
 
-def _quartiles(df: DataFrame, delay_col: str, on_time_col: str, rate_col: str) -> DataFrame:
+def _quartiles(df: DataFrame, delay_col: str, on_time_col: str, rate_col: str, within: Sequence[str] = ()) -> DataFrame:
     df = ntiles(df, [
         ("delay_quartile", delay_col, True),
         ("reliability_quartile", on_time_col, False),
         ("complaint_quartile", rate_col, True),
-    ], 4, GROUP)
+    ], 4, GROUP, within)
     return df.withColumn(
         "risk_tier", F.floor((F.col("delay_quartile") + F.col("complaint_quartile") + 1) / 2).cast("int")
     )
@@ -87,9 +91,14 @@ def builder_scorecard(staged_projects: DataFrame, staged_complaints: DataFrame,
     groups = _delivery_groups(
         staged_projects.withColumnRenamed("builder_name_raw", "builder_name"), min_projects
     )
-    df = _with_complaints(groups, complaint_summary(staged_complaints)).select(
-        *GROUP,
-        F.col("total_projects").cast("bigint"), "total_units",
+    return _scored(_with_complaints(groups, complaint_summary(staged_complaints)))
+
+
+def _scored(groups: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """Rates, quartiles and risk tier from the sums of each group; quartiles compare the rows of one ``within``."""
+    df = groups.select(
+        *within, *GROUP,
+        F.col("total_projects").cast("bigint"), F.col("total_units").cast("bigint"),
         mean_rounded("_delay_sum", "_delay_n", 1).alias("avg_delay_days"),
         mean_rounded("_delay_sum", "_delay_n", 1, divide_by=30).alias("avg_delay_months"),
         F.col("on_time_count").cast("bigint"),
@@ -97,14 +106,70 @@ def builder_scorecard(staged_projects: DataFrame, staged_complaints: DataFrame,
         "total_complaints",
         ratio("total_complaints", "total_units", 2, times=100).alias("complaints_per_100_units"),
     )
-    df = _quartiles(df, "avg_delay_days", "on_time_pct", "complaints_per_100_units")
+    df = _quartiles(df, "avg_delay_days", "on_time_pct", "complaints_per_100_units", within)
     return df.select(
-        *GROUP, "total_projects", "total_units", "avg_delay_days", "avg_delay_months",
+        *within, *GROUP, "total_projects", "total_units", "avg_delay_days", "avg_delay_months",
         "on_time_count", "on_time_pct", "total_complaints", "complaints_per_100_units",
         "delay_quartile", "reliability_quartile", "complaint_quartile", "risk_tier",
     )
 
 
+def _at_quarter_ends(changes: DataFrame, key: Sequence[str], sums: Sequence[str], last: DataFrame) -> DataFrame:
+    """Sum up dated changes to one row for each key and quarter, from its first change to the quarter of the last date.
+
+    ``changes`` has ``_quarter``, the first day of a quarter; ``last`` has one
+    row with a date, ``_last``. Quarters without a change repeat the one before.
+    """
+    per_quarter = changes.groupBy(*key, "_quarter").agg(*[F.sum(c).alias(c) for c in sums])
+    along = Window.partitionBy(*key).orderBy("_quarter")
+    so_far = per_quarter.select(
+        *key, "_quarter", F.add_months(F.lead("_quarter").over(along), -3).alias("_until"),
+        *[F.sum(c).over(along.rowsBetween(Window.unboundedPreceding, 0)).alias(c) for c in sums],
+    )
+    end = quarter_start("_last")
+    return so_far.crossJoin(F.broadcast(last)).where(F.col("_quarter") <= end).select(
+        *key, *sums, F.explode(quarters_between(F.col("_quarter"), F.least(F.col("_until"), end))).alias("_quarter")
+    )
+
+
+def scorecard_history(staged_projects: DataFrame, staged_complaints: DataFrame, last: DataFrame, min_projects: int = 3) -> DataFrame:
+    """The scorecard at the end of every quarter up to that of ``last``, one row with a date ``_last``.
+
+    A registration, a delivery and a complaint each change the sums from their
+    own quarter on, so every quarter holds what was known by its last day.
+    """
+    dated = outcome_columns(staged_projects.withColumnRenamed("builder_name_raw", "builder_name"))
+    number = lambda c: F.coalesce(c.cast("long"), F.lit(0))
+    change = lambda date, **sums: F.struct(
+        quarter_start(date).alias("_quarter"),
+        *[number(sums.get(c, F.lit(0))).alias(c) for c in ("total_projects", "total_units", "_delay_sum", "_delay_n", "on_time_count")],
+    )
+    registered = change("registration_date", total_projects=F.lit(1), total_units=F.col("approved_units"))
+    delivered = F.when(F.col("actual_completion_date").isNotNull(), change(
+        F.greatest("registration_date", "actual_completion_date"), _delay_sum=F.col("delay_days"),
+        _delay_n=F.col("delay_days").isNotNull(), on_time_count=F.col("delivered_on_time"),
+    ))
+    changes = dated.select(*GROUP, F.explode(F.array(registered, delivered)).alias("_change")).where("_change is not null").select(*GROUP, "_change.*")
+    groups = _at_quarter_ends(changes, GROUP, ("total_projects", "total_units", "_delay_sum", "_delay_n", "on_time_count"), last)
+    filed = staged_complaints.where("builder_key is not null and complaint_date is not null").select(
+        "builder_key", quarter_start("complaint_date").alias("_quarter"), F.lit(1).cast("long").alias("total_complaints")
+    )
+    complaints = _at_quarter_ends(filed, ["builder_key"], ["total_complaints"], last)
+    known = groups.where(F.col("total_projects") >= min_projects).join(complaints, ["builder_key", "_quarter"], "left")
+    return _scored(known.withColumns({
+        "total_complaints": F.coalesce("total_complaints", F.lit(0)).cast("bigint"),
+        "quarter_end": F.last_day(F.add_months("_quarter", 2)),
+    }), ["quarter_end"])
+
+
+def builder_scorecard_by_quarter(staged_projects: DataFrame, staged_complaints: DataFrame, as_of=None, min_projects: int = 3) -> DataFrame:
+    """The scorecard as it stood at each quarter end up to ``as_of`` (default: today)."""
+    day = F.current_date() if as_of is None else F.to_date(F.lit(str(as_of)[:10]))
+    ended = F.date_sub(quarter_start(F.date_add(day, 1)), 1)  # last day of the last quarter that is over
+    last = staged_projects.sparkSession.range(1).select(ended.alias("_last"))
+    return scorecard_history(staged_projects, staged_complaints, last, min_projects)
+
+
 def _as_text(value, scale: int):
     """A rounded decimal as text with exactly ``scale`` digits; null becomes 'N/A'."""
     return F.coalesce(F.round(value, scale).cast("string"), F.lit("N/A"))

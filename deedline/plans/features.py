@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from deedline.functions.dates import quarter_start
+from deedline.functions.numbers import mean_rounded, ratio
 from deedline.functions.text import builder_key
+from deedline.operators.as_of import last_before
 from deedline.operators.latest import asc_nulls_last, pick_per_key
-from deedline.plans.builders import builder_delay_tier, builder_history, complaint_density
+from deedline.plans.builders import builder_delay_tier, builder_history, complaint_density, scorecard_history
 from deedline.plans.market import latest_locality_snapshot
 from deedline.plans.staging import outcome_columns
 
@@ -33,12 +38,11 @@ DEFAULTS = {
 }
 
 
-def _scorecard_per_key(scorecard: DataFrame) -> DataFrame:
+def _scorecard_per_key(scorecard: DataFrame, key: Sequence[str] = ("builder_key",), columns: Sequence[str] = ("complaints_per_100_units", "risk_tier")) -> DataFrame:
     """One scorecard row per key: most projects, then district, then name (ascending, nulls last)."""
     rank = [-F.col("total_projects"), *asc_nulls_last("district"), *asc_nulls_last("builder_name")]
     return pick_per_key(
-        scorecard.filter(F.col("builder_key").isNotNull()), ["builder_key"], rank,
-        ["complaints_per_100_units", "risk_tier"],
+        scorecard.filter(F.col("builder_key").isNotNull()), key, rank, columns,
     )
 
 
@@ -55,10 +59,15 @@ def delay_features(staged_projects: DataFrame, scorecard: DataFrame, supply_dema
         "locality", "months_of_inventory", "absorption_rate_pct", "oversupply_flag"
     )
     j = projects.join(history, "builder_key", "left").join(card, "builder_key", "left").join(snap, "locality", "left")
+    return _features(j)
+
+
+def _features(joined: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
+    """Label and features of projects joined with what is known about their builder and locality; ``extra`` columns stay."""
     d = DEFAULTS
-    return j.select(
+    return joined.select(
         "project_id", "project_name", F.col("builder_name_raw").alias("builder_name"), "locality", "district",
-        "expected_completion_date", "is_delayed",
+        *extra, "expected_completion_date", "is_delayed",
         F.col("approved_units").cast("int").alias("feat_approved_units"),
         F.datediff("expected_completion_date", "registration_date").alias("feat_planned_duration_days"),
         F.coalesce("builder_avg_delay_days", F.lit(d["feat_builder_avg_delay_days"])).alias("feat_builder_avg_delay_days"),
@@ -73,6 +82,50 @@ def delay_features(staged_projects: DataFrame, scorecard: DataFrame, supply_dema
     )
 
 
+def delay_features_no_leak(staged_projects: DataFrame, staged_complaints: DataFrame, supply_demand_rows: DataFrame) -> DataFrame:
+    """The label and features that could be known on the day before a project was registered.
+
+    Builder history counts the builder's other deliveries up to that day. The
+    complaint rate and risk tier are those of the last quarter end before it,
+    and the market state is that of an earlier quarter. What happened later
+    changes no row.
+    """
+    key_known = F.col("builder_key").isNotNull()
+    delivered = outcome_columns(staged_projects.where((F.col("project_status") == "completed") & key_known & F.col("actual_completion_date").isNotNull()))
+    daily = delivered.groupBy("builder_key", F.col("actual_completion_date").alias("_day")).agg(
+        F.count(F.lit(1)).alias("_done"), F.coalesce(F.sum("delay_days"), F.lit(0)).alias("_days"),
+        F.count("delay_days").alias("_timed"), F.count_if(F.col("is_delayed") == 1).alias("_late"),
+    )
+    sums = ["_done", "_days", "_timed", "_late"]
+    so_far = Window.partitionBy("builder_key").orderBy("_day").rowsBetween(Window.unboundedPreceding, 0)
+    history = daily.select("builder_key", "_day", *[F.sum(c).over(so_far).alias(c) for c in sums])
+
+    projects = outcome_columns(staged_projects.where(F.col("project_status").isin(*MODELLED_STATUSES)))
+    known = last_before(projects, history, "builder_key", "registration_date", "_day", sums)
+    # a project can be recorded as delivered before it was registered; its own outcome doesn't count
+    own = F.coalesce((F.col("project_status") == "completed") & key_known & (F.col("actual_completion_date") < F.col("registration_date")), F.lit(False))
+    own_share = {"_done": F.lit(1), "_days": F.coalesce("delay_days", F.lit(0)), "_timed": F.col("delay_days").isNotNull().cast("int"), "_late": F.coalesce((F.col("is_delayed") == 1).cast("int"), F.lit(0))}
+    known = known.withColumns({c: F.col(c) - F.when(own, x).otherwise(0) for c, x in own_share.items()}).withColumns({
+        "historical_project_count": F.col("_done"),
+        "builder_avg_delay_days": mean_rounded("_days", "_timed", 0),
+        "builder_delay_rate_pct": ratio("_late", "_done", 1, times=100),
+        "_quarter": quarter_start("registration_date"),
+    })
+
+    last = staged_projects.agg(F.add_months(F.max("registration_date"), -3).alias("_last"))
+    cards = _scorecard_per_key(scorecard_history(staged_projects, staged_complaints, last), ("builder_key", "quarter_end"))
+    cards = cards.withColumn("_quarter", F.date_add("quarter_end", 1)).drop("quarter_end")
+    states = pick_per_key(
+        supply_demand_rows.where("locality is not null and report_quarter is not null"), ["locality", "report_quarter"],
+        asc_nulls_last("district"), ["months_of_inventory", "absorption_rate_pct", "oversupply_flag"],
+    )
+    joined = last_before(
+        known.join(cards, ["builder_key", "_quarter"], "left"), states, "locality", "_quarter", "report_quarter",
+        ["months_of_inventory", "absorption_rate_pct", "oversupply_flag"],
+    )
+    return _features(joined, ["registration_date"])
+
+
 def delay_features_standalone(raw_projects: DataFrame, raw_complaints: DataFrame, raw_sales: DataFrame) -> DataFrame:
     """The same label and features straight from the three raw tables, without the marts."""
     projects = outcome_columns(raw_projects.filter(

@@ -518,6 +518,81 @@ SELECT locality, district, report_quarter, units_approved, projects_launched, un
        coalesce({_r('4 * s4', 'd4', 1)} > 18, false) AS oversupply_flag
 FROM gfw"""
 
+HISTORY_CTE = f"""
+quarter_ends AS (
+  SELECT (q + INTERVAL 3 MONTH - INTERVAL 1 DAY)::DATE AS quarter_end
+  FROM (SELECT unnest(generate_series(date_trunc('quarter', min(registration_date))::DATE, DATE '2026-12-31', INTERVAL 3 MONTH))::DATE AS q FROM stg_projects)
+),
+complaints_then AS (
+  SELECT quarter_end, builder_key, count(*) AS n FROM quarter_ends JOIN stg_complaints ON complaint_date <= quarter_end GROUP BY ALL
+),
+groups_then AS (
+  SELECT quarter_end, builder_key, builder_name_raw AS builder_name, district, count(*) AS total_projects,
+         sum(approved_units)::BIGINT AS total_units,
+         sum(delay_days) FILTER (WHERE actual_completion_date <= quarter_end) AS delay_sum,
+         count(delay_days) FILTER (WHERE actual_completion_date <= quarter_end) AS delay_n,
+         count(*) FILTER (WHERE delivered_on_time AND actual_completion_date <= quarter_end) AS on_time_count
+  FROM quarter_ends JOIN outcomes ON registration_date <= quarter_end
+  GROUP BY ALL HAVING count(*) >= 3
+),
+scored_then AS (
+  SELECT g.*, coalesce(c.n, 0)::BIGINT AS total_complaints,
+         {_r('g.delay_sum', 'g.delay_n', 1)} AS avg_delay_days, {_r('g.delay_sum', 'g.delay_n * 30', 1)} AS avg_delay_months,
+         {_r('100 * g.on_time_count', 'g.total_projects', 1)} AS on_time_pct,
+         {_r('100 * coalesce(c.n, 0)', 'g.total_units', 2)} AS complaints_per_100_units
+  FROM groups_then g LEFT JOIN complaints_then c ON g.builder_key = c.builder_key AND g.quarter_end = c.quarter_end
+),
+tiers_then AS (
+  SELECT *,
+    ntile(4) OVER (PARTITION BY quarter_end ORDER BY avg_delay_days ASC NULLS LAST, builder_key ASC NULLS LAST, builder_name ASC NULLS LAST, district ASC NULLS LAST)::INTEGER AS delay_quartile,
+    ntile(4) OVER (PARTITION BY quarter_end ORDER BY on_time_pct DESC NULLS LAST, builder_key ASC NULLS LAST, builder_name ASC NULLS LAST, district ASC NULLS LAST)::INTEGER AS reliability_quartile,
+    ntile(4) OVER (PARTITION BY quarter_end ORDER BY complaints_per_100_units ASC NULLS LAST, builder_key ASC NULLS LAST, builder_name ASC NULLS LAST, district ASC NULLS LAST)::INTEGER AS complaint_quartile
+  FROM scored_then
+),
+builder_scorecard_by_quarter AS (
+  SELECT quarter_end, builder_key, builder_name, district, total_projects, total_units, avg_delay_days, avg_delay_months,
+         on_time_count, on_time_pct, total_complaints, complaints_per_100_units,
+         delay_quartile, reliability_quartile, complaint_quartile,
+         ((delay_quartile + complaint_quartile + 1) // 2)::INTEGER AS risk_tier
+  FROM tiers_then
+)"""
+
+BUILDER_SCORECARD_BY_QUARTER_SQL = _ALL + "," + HISTORY_CTE + "\nSELECT * FROM builder_scorecard_by_quarter"
+
+DELAY_FEATURES_NO_LEAK_SQL = _ALL + "," + HISTORY_CTE + "," + MARKET_CTE + f""",
+known AS (
+  SELECT p.project_id, count(h.project_id) AS done,
+         {_r('sum(h.delay_days)', 'count(h.delay_days)', 0)} AS avg_delay,
+         {_r('100 * count(*) FILTER (WHERE h.is_delayed = 1)', 'count(h.project_id)', 1)} AS late_rate
+  FROM outcomes p LEFT JOIN outcomes h
+    ON h.builder_key = p.builder_key AND h.project_id <> p.project_id AND h.project_status = 'completed'
+       AND h.actual_completion_date < p.registration_date
+  GROUP BY p.project_id
+),
+cards AS (
+  SELECT * FROM builder_scorecard_by_quarter
+  QUALIFY row_number() OVER (PARTITION BY quarter_end, builder_key
+    ORDER BY total_projects DESC, district ASC NULLS LAST, builder_name ASC NULLS LAST) = 1
+),
+markets AS (
+  SELECT p.project_id, m.*
+  FROM stg_projects p JOIN supply_demand m ON m.locality = p.locality AND m.report_quarter < date_trunc('quarter', p.registration_date)
+  QUALIFY row_number() OVER (PARTITION BY p.project_id ORDER BY m.report_quarter DESC, m.district ASC NULLS LAST) = 1
+)
+SELECT p.project_id, p.project_name, p.builder_name_raw AS builder_name, p.locality, p.district, p.registration_date,
+       p.expected_completion_date, p.is_delayed, p.approved_units AS feat_approved_units,
+       datediff('day', p.registration_date, p.expected_completion_date)::INTEGER AS feat_planned_duration_days,
+       coalesce(k.avg_delay, 0.0) AS feat_builder_avg_delay_days, coalesce(k.late_rate, 50.0) AS feat_builder_delay_rate_pct,
+       k.done AS feat_builder_experience, coalesce(c.complaints_per_100_units, 0.0) AS feat_complaints_per_100_units,
+       coalesce(c.risk_tier, 2)::INTEGER AS feat_builder_risk_tier,
+       coalesce(m.months_of_inventory, 12.0) AS feat_locality_inventory_months,
+       coalesce(m.absorption_rate_pct, 50.0) AS feat_locality_absorption_rate,
+       coalesce(m.oversupply_flag::INTEGER, 0)::INTEGER AS feat_oversupply_flag, 0::INTEGER AS feat_approval_lag_days
+FROM outcomes p JOIN known k USING (project_id)
+LEFT JOIN cards c ON c.builder_key = p.builder_key AND c.quarter_end = (date_trunc('quarter', p.registration_date) - INTERVAL 1 DAY)::DATE
+LEFT JOIN markets m ON m.project_id = p.project_id
+WHERE p.project_status IN ('ongoing', 'completed', 'new_launch')"""
+
 DELAY_FEATURES_STANDALONE_SQL = _ALL + f""",
 sa_history AS (
   SELECT lower(trim(builder_name)) AS builder_key, count(*) AS n,
@@ -763,6 +838,8 @@ REFERENCE_SQL = {
     "builder_leaderboard": BUILDER_LEADERBOARD_SQL,
     "market_health": MARKET_HEALTH_SQL,
     "supply_demand_gap_filled": SUPPLY_DEMAND_GAP_FILLED_SQL,
+    "builder_scorecard_by_quarter": BUILDER_SCORECARD_BY_QUARTER_SQL,
+    "delay_features_no_leak": DELAY_FEATURES_NO_LEAK_SQL,
     "delay_features_standalone": DELAY_FEATURES_STANDALONE_SQL,
     "registration_trend": REGISTRATION_TREND_SQL,
     "delay_box_stats": DELAY_BOX_STATS_SQL,
