@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from deedline.catalog import Registry
 from deedline.plans import (
-    builder_names, builders, features, filings, loads, market, measures, model, pricing, quality, staging, training,
+    builder_names, builders, features, filings, loads, market, measures, model, pricing, quality, reports, staging, training,
 )
 from deedline.sources import csv_drop, landing, listings, sinks
 from deedline.streaming import deed_stream
@@ -296,6 +296,10 @@ def nightly_refresh(spark: SparkSession, folder: str) -> DataFrame:
     return loads.nightly_refresh(spark, folder)
 
 
+def export_reports(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
+    return loads.export_reports(spark, folder, as_of)
+
+
 def scrape_and_load(spark: SparkSession, folder: str) -> DataFrame:
     return loads.scrape_and_load(spark, folder)
 
@@ -382,6 +386,17 @@ def train_delay_models(spark: SparkSession, folder: str) -> DataFrame:
     return training.train_delay_models(spark, folder)
 
 
+def backtest_delay_models(spark: SparkSession, folder: str, cutoff: str = "2023-01-01") -> DataFrame:
+    r = _reg(spark, folder)
+    return training.backtest(r.delay_features_no_leak, r.stg_projects, cutoff)
+
+
+def buyer_report(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
+    r = _reg(spark, folder)
+    scores = model.delay_scores(training.fitted(spark, folder)).select("project_id", "delay_probability")
+    return reports.buyer_report(price_benchmark(spark, folder, as_of), r.builder_scorecard, market_health(spark, folder), scores)
+
+
 # streaming
 def incremental_deed_load(spark: SparkSession, folder: str) -> DataFrame:
     return deed_stream.incremental_deed_load(spark, folder)

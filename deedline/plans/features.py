@@ -38,7 +38,7 @@ DEFAULTS = {
 }
 
 
-def _scorecard_per_key(scorecard: DataFrame, key: Sequence[str] = ("builder_key",), columns: Sequence[str] = ("complaints_per_100_units", "risk_tier")) -> DataFrame:
+def scorecard_per_key(scorecard: DataFrame, key: Sequence[str] = ("builder_key",), columns: Sequence[str] = ("complaints_per_100_units", "risk_tier")) -> DataFrame:
     """One scorecard row per key: most projects, then district, then name (ascending, nulls last)."""
     rank = [-F.col("total_projects"), *asc_nulls_last("district"), *asc_nulls_last("builder_name")]
     return pick_per_key(
@@ -54,7 +54,7 @@ def delay_features(staged_projects: DataFrame, scorecard: DataFrame, supply_dema
     """
     projects = outcome_columns(staged_projects.filter(F.col("project_status").isin(*MODELLED_STATUSES)))
     history = builder_history(staged_projects, key_col="builder_key").filter(F.col("builder_key").isNotNull())
-    card = _scorecard_per_key(scorecard)
+    card = scorecard_per_key(scorecard)
     snap = latest_locality_snapshot(supply_demand_rows).filter(F.col("locality").isNotNull()).select(
         "locality", "months_of_inventory", "absorption_rate_pct", "oversupply_flag"
     )
@@ -113,7 +113,7 @@ def delay_features_no_leak(staged_projects: DataFrame, staged_complaints: DataFr
     })
 
     last = staged_projects.agg(F.add_months(F.max("registration_date"), -3).alias("_last"))
-    cards = _scorecard_per_key(scorecard_history(staged_projects, staged_complaints, last), ("builder_key", "quarter_end"))
+    cards = scorecard_per_key(scorecard_history(staged_projects, staged_complaints, last), ("builder_key", "quarter_end"))
     cards = cards.withColumn("_quarter", F.date_add("quarter_end", 1)).drop("quarter_end")
     states = pick_per_key(
         supply_demand_rows.where("locality is not null and report_quarter is not null"), ["locality", "report_quarter"],

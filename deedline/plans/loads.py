@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deedline.catalog import Registry
-from deedline.plans import cleaning, features, quality
+from deedline.plans import cleaning, features, quality, reports
 from deedline.sources import csv_drop, landing, listings, sinks
 from deedline.sources.headers import resolve_aliases
 
@@ -71,6 +71,14 @@ def build_marts(spark: SparkSession, folder: str, warehouse: str | None = None)
     return _report(spark, [(m, marts[m].rows) for m in MARTS], "mart_name string, row_count bigint")
 
 
+def export_reports(spark: SparkSession, folder: str, as_of=None, warehouse: str | None = None) -> DataFrame:
+    """Load the feeds, write the marts, and export them and the standalone reports in their published order."""
+    root = sinks.warehouse_root(spark, warehouse)
+    raw = load_feeds(spark, folder, root)[1]
+    marts = write_marts(spark, raw, root)
+    return reports.export_all(spark, raw, marts, Registry(spark, None, raw).stg_projects, root, as_of)
+
+
 def nightly_refresh(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
     """Load the feeds, rebuild staging and marts, run every declared check on them and write the results."""
     root = sinks.warehouse_root(spark, warehouse)

@@ -9,6 +9,7 @@ metrics are written.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -63,36 +64,36 @@ def stratified_split(features: DataFrame, seed: int = 42, test_share: float = TE
 
 # ---------- preprocessing ----------
 
-def median_impute(features: DataFrame, split: DataFrame) -> DataFrame:
+def median_impute(features: DataFrame, split: DataFrame, columns: Sequence[str] = FEATURES) -> DataFrame:
     """Per feature: median over training rows (interpolated) and nulls over all rows."""
     train = features.join(split.filter(F.col("split") == "train").select("project_id"), "project_id", "left_semi")
-    med = train.agg(*[F.percentile(F.col(c).cast("double"), 0.5).alias(c) for c in FEATURES])
-    nulls = features.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in FEATURES])
+    med = train.agg(*[F.percentile(F.col(c).cast("double"), 0.5).alias(c) for c in columns])
+    nulls = features.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in columns])
     return _long(med, "train_median", "double").join(_long(nulls, "null_count", "bigint"), "feature")
 
 
 def _long(wide: DataFrame, name: str, dtype: str) -> DataFrame:
     """One-row frame with a column per feature → one row per feature."""
     return wide.select(F.explode(F.array(*[
-        F.struct(F.lit(c).alias("feature"), F.col(c).cast(dtype).alias(name)) for c in FEATURES
+        F.struct(F.lit(c).alias("feature"), F.col(c).cast(dtype).alias(name)) for c in wide.columns
     ])).alias("r")).select("r.*")
 
 
 def apply_impute(features: DataFrame, medians: dict[str, float | None]) -> DataFrame:
     return features.withColumns({
-        c: F.coalesce(F.col(c).cast("double"), F.lit(medians.get(c)).cast("double")) for c in FEATURES
+        c: F.coalesce(F.col(c).cast("double"), F.lit(median).cast("double")) for c, median in medians.items()
     })
 
 
-def standardize(imputed: DataFrame, split: DataFrame) -> DataFrame:
+def standardize(imputed: DataFrame, split: DataFrame, columns: Sequence[str] = FEATURES) -> DataFrame:
     """Per feature: training mean and population deviation (0 replaced by 1)."""
     train = imputed.join(split.filter(F.col("split") == "train").select("project_id"), "project_id", "left_semi")
-    agg = train.agg(*[x for c in FEATURES for x in (F.avg(c).alias(f"m_{c}"), F.stddev_pop(c).alias(f"s_{c}"))])
+    agg = train.agg(*[x for c in columns for x in (F.avg(c).alias(f"m_{c}"), F.stddev_pop(c).alias(f"s_{c}"))])
     return agg.select(F.explode(F.array(*[
         F.struct(
             F.lit(c).alias("feature"), F.col(f"m_{c}").cast("double").alias("mean"),
             F.when(F.col(f"s_{c}") == 0, F.lit(1.0)).otherwise(F.col(f"s_{c}")).cast("double").alias("std"),
-        ) for c in FEATURES
+        ) for c in columns
     ])).alias("r")).select("r.*")
 
 
@@ -125,17 +126,21 @@ class FittedModels:
     test_rows: int
 
 
-def prepare(features: DataFrame, seed: int = 42):
-    """Split, impute, scale and weight; returns the prepared rows and fitted parameters."""
-    split = stratified_split(features, seed)
-    medians = {r["feature"]: r["train_median"] for r in median_impute(features, split).collect()}
+def prepare(features: DataFrame, seed: int = 42, split: DataFrame | None = None, columns: Sequence[str] = FEATURES):
+    """Split, impute, scale and weight; returns the prepared rows and fitted parameters.
+
+    All parameters come from training rows alone. ``split`` replaces the
+    seeded split; ``columns`` are the features to learn from.
+    """
+    split = stratified_split(features, seed) if split is None else split
+    medians = {r["feature"]: r["train_median"] for r in median_impute(features, split, columns).collect()}
     imputed = apply_impute(features, medians)
-    scaling = {r["feature"]: (r["mean"], r["std"]) for r in standardize(imputed, split).collect()}
+    scaling = {r["feature"]: (r["mean"], r["std"]) for r in standardize(imputed, split, columns).collect()}
     weights = {r[LABEL]: (r["logistic_weight"], r["boosted_weight"]) for r in class_weights(split).collect()}
     lw = F.create_map(*[x for k, (lwt, _b) in weights.items() for x in (F.lit(k), F.lit(lwt))])
     bw = F.create_map(*[x for k, (_l, bwt) in weights.items() for x in (F.lit(k), F.lit(bwt))])
     scaled_cols = {
-        f"z_{c}": (F.col(c) - F.lit(scaling[c][0] or 0.0)) / F.lit(scaling[c][1] or 1.0) for c in FEATURES
+        f"z_{c}": (F.col(c) - F.lit(scaling[c][0] or 0.0)) / F.lit(scaling[c][1] or 1.0) for c in columns
     }
     prepared = (
         imputed.join(split.select("project_id", "split"), "project_id", "left")
@@ -144,15 +149,17 @@ def prepare(features: DataFrame, seed: int = 42):
         .withColumn("boosted_weight", bw[F.col(LABEL)])
         .withColumn("label", F.col(LABEL).cast("double"))
     )
-    prepared = VectorAssembler(inputCols=list(FEATURES), outputCol="raw_features", handleInvalid="keep").transform(prepared)
+    prepared = VectorAssembler(inputCols=list(columns), outputCol="raw_features", handleInvalid="keep").transform(prepared)
     prepared = VectorAssembler(inputCols=list(scaled_cols), outputCol="scaled_features", handleInvalid="keep").transform(prepared)
     return prepared, medians, scaling, weights
 
 
-def fit_models(features: DataFrame, seed: int = 42, trees: int = 200) -> FittedModels:
+def fit_models(
+    features: DataFrame, seed: int = 42, trees: int = 200, split: DataFrame | None = None, columns: Sequence[str] = FEATURES
+) -> FittedModels:
     """Fit both models; boosting checkpoints every 10 rounds when the session names a checkpoint folder."""
     checkpoint_dir(features.sparkSession)
-    prepared, medians, scaling, weights = prepare(features, seed)
+    prepared, medians, scaling, weights = prepare(features, seed, split, columns)
     prepared = prepared.persist(StorageLevel.MEMORY_AND_DISK)
     train = prepared.filter(F.col("split") == "train")
     n_train = train.count()
@@ -277,6 +284,16 @@ def roc_curve(preds: DataFrame) -> DataFrame:
     return origin.unionByName(pts)
 
 
+def test_metrics(preds: DataFrame) -> DataFrame:
+    """Per model: ROC AUC, precision and recall of the delayed class, and accuracy."""
+    report = classification_report(preds)
+    delayed = report.filter(F.col("label") == "Delayed").select(
+        "model", F.col("precision").alias("precision_delayed"), F.col("recall").alias("recall_delayed")
+    )
+    accuracy = report.filter(F.col("label") == "accuracy").select("model", F.col("f1").alias("accuracy"))
+    return roc_auc(preds).select("model", "roc_auc").join(delayed, "model").join(accuracy, "model")
+
+
 def display_name(feature: str) -> str:
     """'feat_builder_avg_delay_days' → 'Builder Avg Delay Days'."""
     base = feature[5:] if feature.startswith("feat_") else feature
@@ -309,11 +326,14 @@ def feature_importance(fm: FittedModels, nodes: list[dict]) -> DataFrame:
     return df.withColumn("rank_no", F.row_number().over(w).cast("int"))
 
 
+def delay_scores(fm: FittedModels) -> DataFrame:
+    """All feature rows with ``delay_probability``, by the boosted model."""
+    return fm.boosted.transform(fm.features).withColumn("delay_probability", vector_to_array("probability")[1])
+
+
 def risk_watchlist(fm: FittedModels, k: int = 20) -> DataFrame:
-    active = fm.features.filter(F.col(LABEL).isNull())
-    scored = fm.boosted.transform(active).select(
-        "project_id", "project_name", "builder_name", "locality", "expected_completion_date",
-        vector_to_array("probability")[1].alias("delay_probability"),
+    scored = delay_scores(fm).filter(F.col(LABEL).isNull()).select(
+        "project_id", "project_name", "builder_name", "locality", "expected_completion_date", "delay_probability"
     )
     order = [F.col("delay_probability").desc(), F.col("project_id").asc()]
     top = scored.orderBy(*order).limit(k)

@@ -12,8 +12,11 @@ from pyspark.sql import functions as F
 
 from deedline.catalog import Registry
 from deedline.plans import attributions, model
+from deedline.plans.features import FEATURES, encode_risk_tier
 from deedline.sources import sinks
 
+METRICS = ("roc_auc", "precision_delayed", "recall_delayed", "accuracy")
+
 _FITTED: dict[tuple, model.FittedModels] = {}
 
 
@@ -64,6 +67,9 @@ def fitted(spark: SparkSession, folder: str, seed: int = 42, trees: int = 200,
         fm.boosted.write().overwrite().save(f"{saved}/boosted")
         spark.createDataFrame([(fm.train_rows, fm.test_rows)], "train_rows bigint, test_rows bigint").write.mode(
             "overwrite").parquet(f"{saved}/train_rows")
+    replaced = _FITTED.pop(key, None)
+    if replaced is not None:
+        replaced.features.unpersist()
     _FITTED[key] = fm
     return fm
 
@@ -110,16 +116,43 @@ def train_delay_models(spark: SparkSession, folder: str, warehouse: str | None =
     sinks.write_table(attributions.mean_abs_attribution(spark.read.parquet(written.path)), f"{root}/shap_summary")
     publish_watchlist(spark, fm, root)
     preds = model.all_test_predictions(fm)
-    auc = model.roc_auc(preds).select("model", "roc_auc")
-    rep = model.classification_report(preds)
-    delayed = rep.filter(F.col("label") == "Delayed").select(
-        "model", F.col("precision").alias("precision_delayed"), F.col("recall").alias("recall_delayed")
-    )
-    acc = rep.filter(F.col("label") == "accuracy").select("model", F.col("f1").alias("accuracy"))
-    metrics = auc.join(delayed, "model").join(acc, "model").select(
+    metrics = model.test_metrics(preds).select(
         "model", F.lit(fm.train_rows).cast("bigint").alias("train_rows"),
         F.lit(fm.test_rows).cast("bigint").alias("test_rows"),
         "roc_auc", "precision_delayed", "recall_delayed", "accuracy",
     )
     written = sinks.write_table(metrics.withColumn("note", F.lit(model.LABEL_LEAK_NOTE)), f"{root}/model_metrics")
     return spark.read.parquet(written.path).drop("note")
+
+
+def backtest(features: DataFrame, deliveries: DataFrame, cutoff: str = "2023-01-01", trees: int = 200) -> DataFrame:
+    """Learn from projects delivered before ``cutoff``, then predict those that were under construction on it.
+
+    ``features`` holds only what was known when each project was registered;
+    ``deliveries`` has ``project_id`` and ``actual_completion_date``. Both
+    models are fitted with the builder's risk tier as a number and as four
+    indicators. Nothing is fitted where the training rows lack a class.
+    """
+    spark, day = features.sparkSession, F.to_date(F.lit(str(cutoff)[:10]))
+    past = features.where(F.col(model.LABEL).isNotNull() & (F.col("registration_date") < day))
+    rows = past.join(deliveries.select("project_id", F.when(F.col("actual_completion_date") < day, "train").otherwise("test").alias("split")), "project_id")
+    tier = "feat_builder_risk_tier"
+    tiers = [f"tier_{k}" for k in range(1, 5)]
+    rows = rows.join(encode_risk_tier(rows), "project_id").persist(StorageLevel.MEMORY_AND_DISK)
+    split = rows.select("project_id", model.LABEL, "split")
+    sizes = {(r["split"], r[model.LABEL]): r["count"] for r in split.groupBy("split", model.LABEL).count().collect()}
+    n_train, n_test = (sizes.get((s, 0), 0) + sizes.get((s, 1), 0) for s in ("train", "test"))
+    delayed = sizes.get(("test", 1), 0) / n_test if n_test else None
+    found = []
+    for encoding, columns in (("plain", FEATURES), ("one_hot", [*[c for c in FEATURES if c != tier], *tiers])):
+        metrics = {}
+        if sizes.get(("train", 0)) and sizes.get(("train", 1)):
+            fm = model.fit_models(rows.drop("split"), trees=trees, split=split, columns=columns)
+            metrics = {r["model"]: r for r in model.test_metrics(model.all_test_predictions(fm)).collect()}
+            fm.features.unpersist()
+        for name in ("logistic", "boosted"):
+            own = metrics.get(name)
+            found.append((name, encoding, n_train, n_test, delayed, *[own and own[c] for c in METRICS]))
+    rows.unpersist()
+    return spark.createDataFrame(found, "model string, tier_encoding string, train_rows bigint, test_rows bigint, delayed_share double, "
+                                 + ", ".join(f"{c} double" for c in METRICS))
