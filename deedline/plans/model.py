@@ -26,6 +26,9 @@ from deedline.session import checkpoint_dir
 
 LABEL = "is_delayed"
 TEST_SHARE = 0.2
+#: Smaller leaves follow single projects, which tells little about later ones.
+LEAST_ROWS_PER_LEAF = 10
+ROWS_PER_TASK = 50_000
 LABEL_LEAK_NOTE = (
     "Builder history features include each project's own delivery outcome, "
     "so hold-out metrics overstate accuracy on genuinely new projects."
@@ -173,8 +176,8 @@ def fit_models(
         featuresCol="raw_features", labelCol="label", weightCol="boosted_weight",
         maxIter=trees, maxDepth=4, stepSize=0.05, subsamplingRate=0.8,
         featureSubsetStrategy="0.8", seed=seed, lossType="logistic", maxBins=256,
-        checkpointInterval=10,
-    ).fit(train)
+        minInstancesPerNode=LEAST_ROWS_PER_LEAF, checkpointInterval=10,
+    ).fit(train.coalesce(n_train // ROWS_PER_TASK + 1))  # every tree takes several passes, each with a task for every partition
     return FittedModels(prepared, medians, scaling, weights, logistic, boosted, n_train, n_test)
 
 

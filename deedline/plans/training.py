@@ -39,6 +39,11 @@ def _rows_tag(feats: DataFrame) -> str:
     return "-".join(str(x) for x in feats.agg(F.count(F.lit(1)), F.sum(digest)).collect()[0])
 
 
+def _written(rows: DataFrame, path: str) -> DataFrame:
+    """Write rows and read them back: fitting passes over them hundreds of times, and each task carries their lineage."""
+    return rows.sparkSession.read.parquet(sinks.write_table(rows, path).path)
+
+
 def fitted(spark: SparkSession, folder: str, seed: int = 42, trees: int = 200,
            warehouse: str | None = None, refit: bool = False) -> model.FittedModels:
     """Fit both models on the delay features of ``folder``, or reuse a fit of the same rows.
@@ -50,8 +55,9 @@ def fitted(spark: SparkSession, folder: str, seed: int = 42, trees: int = 200,
     key = (id(spark.sparkContext._jsc), _input_tag(spark, folder, seed, trees))
     if key in _FITTED and not refit:
         return _FITTED[key]
-    feats = Registry(spark, folder).delay_features
-    saved = f"{sinks.warehouse_root(spark, warehouse)}/models/fits/{_rows_tag(feats)}-{seed}-{trees}"
+    root = sinks.warehouse_root(spark, warehouse)
+    feats = _written(Registry(spark, folder).delay_features, f"{root}/models/feature_rows")
+    saved = f"{root}/models/fits/{_rows_tag(feats)}-{seed}-{trees}"
     if not refit and sinks.table_exists(spark, f"{saved}/train_rows"):
         prepared, medians, scaling, weights = model.prepare(feats, seed)
         prepared = prepared.persist(StorageLevel.MEMORY_AND_DISK)
@@ -125,7 +131,9 @@ def train_delay_models(spark: SparkSession, folder: str, warehouse: str | None =
     return spark.read.parquet(written.path).drop("note")
 
 
-def backtest(features: DataFrame, deliveries: DataFrame, cutoff: str = "2023-01-01", trees: int = 200) -> DataFrame:
+def backtest(
+    features: DataFrame, deliveries: DataFrame, cutoff: str = "2023-01-01", trees: int = 200, warehouse: str | None = None
+) -> DataFrame:
     """Learn from projects delivered before ``cutoff``, then predict those that were under construction on it.
 
     ``features`` holds only what was known when each project was registered;
@@ -138,7 +146,7 @@ def backtest(features: DataFrame, deliveries: DataFrame, cutoff: str = "2023-01-
     rows = past.join(deliveries.select("project_id", F.when(F.col("actual_completion_date") < day, "train").otherwise("test").alias("split")), "project_id")
     tier = "feat_builder_risk_tier"
     tiers = [f"tier_{k}" for k in range(1, 5)]
-    rows = rows.join(encode_risk_tier(rows), "project_id").persist(StorageLevel.MEMORY_AND_DISK)
+    rows = _written(rows.join(encode_risk_tier(rows), "project_id"), f"{sinks.warehouse_root(spark, warehouse)}/models/backtest_rows")
     split = rows.select("project_id", model.LABEL, "split")
     sizes = {(r["split"], r[model.LABEL]): r["count"] for r in split.groupBy("split", model.LABEL).count().collect()}
     n_train, n_test = (sizes.get((s, 0), 0) + sizes.get((s, 1), 0) for s in ("train", "test"))
@@ -153,6 +161,5 @@ def backtest(features: DataFrame, deliveries: DataFrame, cutoff: str = "2023-01-
         for name in ("logistic", "boosted"):
             own = metrics.get(name)
             found.append((name, encoding, n_train, n_test, delayed, *[own and own[c] for c in METRICS]))
-    rows.unpersist()
     return spark.createDataFrame(found, "model string, tier_encoding string, train_rows bigint, test_rows bigint, delayed_share double, "
                                  + ", ".join(f"{c} double" for c in METRICS))
