@@ -20,8 +20,10 @@ WINDOW = 20
 LEAST_BITS = {"hex": 3.0, "capitals and digits": 3.5, "lower case and digits": 3.6, "letters of one case": 3.5, "letters": 3.7, "mixed": 3.7}
 #: What looks random but is public: placeholders, alphabets, a sample key of many manuals, and the grouped form of universally unique ids.
 ALLOWED = r"example|sample|dummy|placeholder|changeme|xxxx|0123456789|abcdefgh|wJalrXUtnFEMI/K7MDENG/bPxRfiCY|[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}"
-#: An allowed string with the letters and digits that it is joined to.
-ALLOWED_RUN = rf"(?<![A-Za-z0-9])[A-Za-z0-9]*?(?i:{ALLOWED})[A-Za-z0-9]*"
+#: An allowed string with the letters and digits that it is joined to, up to 64 on each side.
+ALLOWED_RUN = rf"[A-Za-z0-9]{{0,64}}?(?i:{ALLOWED})[A-Za-z0-9]{{0,64}}"
+#: Characters that the window begins at in one go. Longer strings are scanned piece by piece, so work grows with their length.
+PIECE = 500
 
 
 def _weight(count: Column) -> Column:
@@ -60,6 +62,12 @@ def most_window_bits(value: Column, window: int = WINDOW) -> Column:
     return F.transform(F.array(F.split(value, "")), most)[0]  # as a lambda's variable, the characters are split once and not at each step
 
 
+def _some_window_has(value: Column, least: Column, window: int = WINDOW) -> Column:
+    """Whether some ``window`` characters reach ``least`` bits a character. Pieces overlap by a window; the first that reaches it ends the search."""
+    starts = F.sequence(F.lit(1), F.greatest(F.length(value) - window + 1, F.lit(1)), F.lit(PIECE))
+    return F.exists(starts, lambda at: most_window_bits(F.substring(value, at, F.lit(PIECE + window - 1)), window) >= least)
+
+
 def _least_bits(value: Column) -> Column:
     """The threshold for a string's character class; null without letters."""
     digits, lower, upper = value.rlike("[0-9]"), value.rlike("[a-z]"), value.rlike("[A-Z]")
@@ -77,14 +85,14 @@ def _least_bits(value: Column) -> Column:
 def _is_random(value: Column) -> Column:
     """Whether some part of a candidate is random enough for its character class.
 
-    Allowed strings hide only the run of letters and digits that they stand in.
+    Allowed strings hide only the letters and digits next to them.
     Signs belong to keys that mix all classes; elsewhere they join words or set
     a name apart from its key, so the runs between them count one by one.
     """
-    rest = F.regexp_replace(value, ALLOWED_RUN, " ")
+    rest = F.when(value.rlike(f"(?i:{ALLOWED})"), F.regexp_replace(value, ALLOWED_RUN, " ")).otherwise(value)
     mixed = F.filter(F.split(rest, " "), lambda part: part.rlike("[0-9]") & part.rlike("[a-z]") & part.rlike("[A-Z]"))
     parts = F.array_distinct(F.concat(mixed, F.split(rest, "[^A-Za-z0-9]+")))
-    return F.exists(parts, lambda part: F.when(F.length(part) >= WINDOW, F.coalesce(most_window_bits(part) >= _least_bits(part), F.lit(False))).otherwise(False))
+    return F.exists(parts, lambda part: F.when(F.length(part) >= WINDOW, F.coalesce(_some_window_has(part, _least_bits(part)), F.lit(False))).otherwise(False))
 
 
 def secret_spans(docs: DataFrame, text: str = "text") -> DataFrame:
