@@ -12,6 +12,7 @@ from __future__ import annotations
 import re
 from typing import NamedTuple
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -21,8 +22,10 @@ from deedline.llm.lineage import settled
 from deedline.llm.words import slices
 from deedline.shipping import ship_by_value
 
-#: Shorter items turn up in any text by chance.
-LEAST_WORDS = 8
+#: Shorter items are found only word for word, since any text holds something like them.
+LEAST_WORDS_EDITED = 8
+#: One or two words turn up in any text by chance.
+LEAST_WORDS = 3
 #: Share of items to find among those with as many edits, at random places, as the least likeness allows.
 RECALL = 0.9
 #: Characters of a run; a power of two.
@@ -39,6 +42,25 @@ def plain_words(text: bytes) -> str:
     return _NO_WORD.sub(b" ", text.lower()).strip().decode(errors="replace")
 
 
+#: Thai, Lao, Burmese, Khmer, Japanese and Chinese letters. Their words aren't set apart, so each letter counts as a word.
+UNSPACED = "\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff"
+_UNITS = re.compile(f"[{UNSPACED}]|[^ {UNSPACED}]+")
+_UNSPACED_EDGES = re.compile(f"^ (?=[{UNSPACED}])|(?<=[{UNSPACED}]) $")
+
+
+def count_words(words: str) -> int:
+    return len(_UNITS.findall(words))
+
+
+def word_for_word(items: list[str]) -> ahocorasick.Automaton:
+    """Finds items in a text between blanks; letters of unspaced scripts need none beside them."""
+    found = ahocorasick.Automaton()
+    for i, item in enumerate(items):
+        found.add_word(_UNSPACED_EDGES.sub("", f" {item} "), i)
+    found.make_automaton()
+    return found
+
+
 def runs(codes: np.ndarray) -> np.ndarray:
     """Hash of the run of characters that begins at each place; the last places have none."""
     out, size, base = codes.astype(np.uint64) + np.uint64(1), 1, 0x9E3779B97F4A7C15
@@ -164,17 +186,22 @@ def least_distance(item: str, text: str) -> int:
 
 def _measured(docs: DataFrame, items: list[tuple[int, str]], edits: float) -> DataFrame:
     """Least distance of each of ``items`` to the documents' parts that share enough runs with it."""
+    short = [x for x in items if count_words(x[1]) < LEAST_WORDS_EDITED]
+    items = [x for x in items if count_words(x[1]) >= LEAST_WORDS_EDITED]
     ids, texts = [x[0] for x in items], [x[1] for x in items]
-    least = least_shared(min(MOST_COUNTED, max(map(len, texts))), edits)
+    least = least_shared(min(MOST_COUNTED, max(map(len, texts), default=1)), edits)
 
     def measure(batches):
-        index = index_of(texts)
+        index = index_of(texts) if texts else None
+        whole = word_for_word([x[1] for x in short]) if short else None
         for batch in batches:
             for part in slices(batch, "text"):
                 own = [plain_words(x or b"") for x in part["text"].to_pylist()]
                 docs, out = part["doc_id"].to_pylist(), []
-                for text, item, start, end in likely_places(own, index, least, edits):
+                for text, item, start, end in likely_places(own, index, least, edits) if texts else ():
                     out.append((docs[text], ids[item], least_distance(texts[item], own[text][start:end]), len(texts[item])))
+                for doc_id, text in zip(docs, own, strict=True) if short else ():
+                    out += [(doc_id, short[i][0], 0, len(short[i][1])) for i in {i for _, i in whole.iter(f" {text} ")}]
                 yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in (zip(*out, strict=True) if out else [[]] * 4)], ["doc_id", "item_id", "distance", "n"])
 
     return docs.mapInArrow(measure, "doc_id long, item_id long, distance long, n long")
@@ -186,18 +213,21 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, least_likeness: float =
     ``distance`` is the least edit distance between the item's words and any
     part of the document's, ignoring case and punctuation; ``likeness`` is 1
     less its share of the item's length, and ``least_likeness`` or more. Items
-    with the same words count as one, under their smallest id. Null texts,
-    documents without an id and items of fewer than 8 words are never found.
+    with the same words count as one, under their smallest id. Items of fewer
+    than 8 words are found only word for word, those of one or two words never.
+    A letter counts as a word in scripts that don't set words apart. Null texts
+    and documents without an id are never found.
     """
     ship_by_value()
 
     def plain(batches):
         for batch in batches:
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([plain_words(x or b"") for x in batch.column(1).to_pylist()], pa.string())], ["item_id", "words"])
+            words = [plain_words(x or b"") for x in batch.column(1).to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(words, pa.string()), pa.array(map(count_words, words), pa.int64())], ["item_id", "words", "n"])
 
     raw = benchmark.select(F.col("item_id").cast("long"), F.col("text").cast("binary"))
-    items = raw.mapInArrow(plain, "item_id long, words string").groupBy("words").agg(F.min("item_id").alias("item_id"))
-    items = settled(items.where(F.col("item_id").isNotNull() & (F.size(F.split("words", " ")) >= LEAST_WORDS)))
+    items = raw.mapInArrow(plain, "item_id long, words string, n long").where(F.col("item_id").isNotNull() & (F.col("n") >= LEAST_WORDS))
+    items = settled(items.groupBy("words").agg(F.min("item_id").alias("item_id")))
     passes = (items.agg(F.sum(F.char_length("words"))).first()[0] or 0) // ITEM_CHARS_AT_ONCE + 1
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary").alias("text")).where("doc_id is not null")
     measured = docs.sparkSession.createDataFrame([], "doc_id long, item_id long, distance long, n long")

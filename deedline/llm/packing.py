@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 import zlib
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +23,6 @@ from deedline.llm.tokens import Encoder
 from deedline.shipping import ship_by_value
 
 PIECES_AT_ONCE = 20_000
-MOST_EXCHANGES = 6
 
 
 def token_pieces(docs: DataFrame, ranks: bytes, capacity: int, end_id: int) -> DataFrame:
@@ -124,7 +124,7 @@ def packed_sequences(pieces: DataFrame, capacity: int) -> DataFrame:
     bins = lambda rows: rows.where("offset = 0").count()
     done, loose = [], _packed(pieces, capacity, 0)
     used = bins(loose)
-    for turn in range(1, MOST_EXCHANGES + 1):
+    for turn in count(1):
         if used <= least:
             break
         full, open_ = loose.where(F.col("filled") == capacity), loose.where(F.col("filled") < capacity)

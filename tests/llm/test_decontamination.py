@@ -71,3 +71,10 @@ def test_recall_up_to_the_least_likeness(spark, docs_of):
 def test_empty_tables(spark, docs_of, which):
     docs, items = docs_of(["some words " * 9]), spark.createDataFrame([(1, "some words " * 9)], "item_id long, text string")
     assert contaminated(docs.limit(which), items.limit(1 - which)).count() == 0
+
+
+def test_short_items_are_found_word_for_word(spark, docs_of):
+    items = ["Who wrote Hamlet?", "什么是光合作用", "植物如何利用阳光制造养分", "yes", "The End", "What is 2 + 2?"]
+    texts = ["... he asked WHO wrote, Hamlet", "who wrote hamlets", "who once wrote hamlet", "请问什么是光合作用呢?", "请问什么是光和作用呢?", "老师问植物如何利用阳光制造养料吗", "yes. The end", "what is 2 2", "what is 22", None]
+    found = contaminated(docs_of(texts), spark.createDataFrame(list(enumerate(items)), "item_id long, text string"))
+    assert {(x.doc_id, x.item_id, x.distance) for x in found.collect()} == {(0, 0, 0), (3, 1, 0), (5, 2, 1), (7, 5, 0)}
