@@ -91,6 +91,11 @@ def nightly_refresh(spark: SparkSession, folder: str, warehouse: str | None = No
     return spark.read.parquet(sinks.write_table(quality.quality_report(tables), f"{root}/quality_report").path)
 
 
+def _parsed_once(rows: DataFrame, path: str) -> DataFrame:
+    """Write parsed rows and read them back, so that counts, header names and each feed don't parse the sources again."""
+    return rows.sparkSession.read.parquet(sinks.write_table(rows, path).path)
+
+
 def _clean_feed(stacked: DataFrame, names: list[str], feed: str, order_cols: list[str]) -> DataFrame:
     cleaner, columns = CLEANERS[feed]
     present = [c for c in columns if c in names]
@@ -139,7 +144,7 @@ def scrape_and_load(spark: SparkSession, folder: str, warehouse: str | None = No
     root = sinks.warehouse_root(spark, warehouse)
     stamp = sinks.load_stamp()
     pages = landing.read_table(spark, folder, landing.LISTING_PAGES)
-    rows = listings.listing_feed_rows(pages, max_pages)
+    rows = _parsed_once(listings.listing_feed_rows(pages, max_pages), f"{root}/scraped_rows")
     order = ["crawl_id", "page_no", "row_no"]
     out = []
     for feed in ("projects", "complaints"):
@@ -162,7 +167,7 @@ def csv_drop_load(spark: SparkSession, folder: str, warehouse: str | None = None
     root = sinks.warehouse_root(spark, warehouse)
     stamp = sinks.load_stamp()
     files = landing.read_table(spark, folder, landing.FEED_FILES)
-    records = csv_drop.landed_records(files)
+    records = _parsed_once(csv_drop.landed_records(files), f"{root}/dropped_records")
     picked = {r["feed"]: r["n"] for r in csv_drop.pick_files(files).groupBy("feed").agg(F.count(F.lit(1)).alias("n")).collect()}
     order = ["landed_at", "drop_id", "record_no"]
     out = []
