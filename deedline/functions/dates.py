@@ -30,6 +30,16 @@ def quarter_start(c) -> Column:
     return F.trunc(_col(c), "quarter")
 
 
+def as_of_day(as_of=None) -> Column:
+    """A date or ISO date string as a date; today without one."""
+    return F.current_date() if as_of is None else F.to_date(F.lit(str(as_of)[:10]))
+
+
+def open_quarter(day: Column) -> Column:
+    """First day of the earliest quarter that isn't over by the end of ``day``."""
+    return quarter_start(F.date_add(day, 1))
+
+
 def day_diff(end, start) -> Column:
     """Whole days from ``start`` to ``end``; null if either is null."""
     return F.datediff(_col(end), _col(start))

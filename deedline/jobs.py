@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from deedline.catalog import Registry
 from deedline.plans import (
-    builder_names, builders, features, filings, loads, market, measures, model, pricing, quality, reports, staging, training,
+    builder_names, builders, complaints, features, filings, forecasts, loads, market, mart_refresh, measures, model, nowcast, pricing,
+    quality, reports, staging, training,
 )
 from deedline.sources import csv_drop, landing, listings, sinks
 from deedline.streaming import deed_stream
@@ -163,6 +164,28 @@ def price_benchmark(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
     return pricing.price_benchmark(r.raw_projects, r.raw_transactions, as_of)
 
 
+# outlook
+def delivery_forecast(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
+    """Write how late each risk tier delivers to the table of delivery curves, and judge unfinished projects by it."""
+    r = _reg(spark, folder)
+    followed = forecasts.followed_projects(r.stg_projects, r.builder_scorecard, as_of)
+    curves = sinks.write_table(forecasts.delivery_curves(followed), f"{sinks.warehouse_root(spark)}/delivery_curves")
+    return forecasts.delivery_forecast(followed, spark.read.parquet(curves.path))
+
+
+def upcoming_supply(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
+    r = _reg(spark, folder)
+    return forecasts.upcoming_supply(forecasts.followed_projects(r.stg_projects, r.builder_scorecard, as_of), r.stg_transactions, as_of)
+
+
+def sales_nowcast(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
+    return nowcast.sales_nowcast(landing.read_table(spark, folder, landing.DEED_REGISTRATIONS), as_of)
+
+
+def complaint_backlog(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
+    return complaints.complaint_backlog(_reg(spark, folder).stg_complaints, as_of)
+
+
 # features
 def delay_features(spark: SparkSession, folder: str) -> DataFrame:
     return _reg(spark, folder).delay_features
@@ -292,6 +315,10 @@ def build_marts(spark: SparkSession, folder: str) -> DataFrame:
     return loads.build_marts(spark, folder)
 
 
+def refresh_changed_marts(spark: SparkSession, folder: str, since: str | None = None) -> DataFrame:
+    return mart_refresh.refresh_changed_marts(spark, folder, since)
+
+
 def nightly_refresh(spark: SparkSession, folder: str) -> DataFrame:
     return loads.nightly_refresh(spark, folder)
 

@@ -88,15 +88,20 @@ def builder_stats(staged_projects: DataFrame, staged_complaints: DataFrame, min_
 
 def builder_scorecard(staged_projects: DataFrame, staged_complaints: DataFrame, min_projects: int = 3) -> DataFrame:
     """Delivery record, complaint rate, quartiles and a 1-4 risk tier per builder and district."""
+    return with_risk_tiers(builder_rates(staged_projects, staged_complaints, min_projects))
+
+
+def builder_rates(staged_projects: DataFrame, staged_complaints: DataFrame, min_projects: int = 3) -> DataFrame:
+    """The scorecard without what compares builders: each row depends on its own builder alone."""
     groups = _delivery_groups(
         staged_projects.withColumnRenamed("builder_name_raw", "builder_name"), min_projects
     )
-    return _scored(_with_complaints(groups, complaint_summary(staged_complaints)))
+    return _rates(_with_complaints(groups, complaint_summary(staged_complaints)))
 
 
-def _scored(groups: DataFrame, within: Sequence[str] = ()) -> DataFrame:
-    """Rates, quartiles and risk tier from the sums of each group; quartiles compare the rows of one ``within``."""
-    df = groups.select(
+def _rates(groups: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """Rates from the sums of each group."""
+    return groups.select(
         *within, *GROUP,
         F.col("total_projects").cast("bigint"), F.col("total_units").cast("bigint"),
         mean_rounded("_delay_sum", "_delay_n", 1).alias("avg_delay_days"),
@@ -106,7 +111,11 @@ def _scored(groups: DataFrame, within: Sequence[str] = ()) -> DataFrame:
         "total_complaints",
         ratio("total_complaints", "total_units", 2, times=100).alias("complaints_per_100_units"),
     )
-    df = _quartiles(df, "avg_delay_days", "on_time_pct", "complaints_per_100_units", within)
+
+
+def with_risk_tiers(rates: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """Add quartiles and risk tier, which compare the rows of one ``within``."""
+    df = _quartiles(rates, "avg_delay_days", "on_time_pct", "complaints_per_100_units", within)
     return df.select(
         *within, *GROUP, "total_projects", "total_units", "avg_delay_days", "avg_delay_months",
         "on_time_count", "on_time_pct", "total_complaints", "complaints_per_100_units",
@@ -156,10 +165,10 @@ def scorecard_history(staged_projects: DataFrame, staged_complaints: DataFrame,
     )
     complaints = _at_quarter_ends(filed, ["builder_key"], ["total_complaints"], last)
     known = groups.where(F.col("total_projects") >= min_projects).join(complaints, ["builder_key", "_quarter"], "left")
-    return _scored(known.withColumns({
+    return with_risk_tiers(_rates(known.withColumns({
         "total_complaints": F.coalesce("total_complaints", F.lit(0)).cast("bigint"),
         "quarter_end": F.last_day(F.add_months("_quarter", 2)),
-    }), ["quarter_end"])
+    }), ["quarter_end"]), ["quarter_end"])
 
 
 def builder_scorecard_by_quarter(staged_projects: DataFrame, staged_complaints: DataFrame, as_of=None, min_projects: int = 3) -> DataFrame:

@@ -162,13 +162,14 @@ def valid_deed(min_psf: float = 500, max_psf: float = 100000):
     )
 
 
-def clean_transactions(deeds: DataFrame, order=SOURCE_ORDER, min_psf=500, max_psf=100000) -> DataFrame:
+def clean_transactions(deeds: DataFrame, order=SOURCE_ORDER, min_psf=500, max_psf=100000, keep=()) -> DataFrame:
     """Raw transactions: the first *valid* deed per id in source order.
 
     Validity (positive area and price, plausible unit price) leads the
     keep-first order, so a later valid copy wins over an earlier invalid one
     and invalid rows are dropped afterwards. Amounts are parsed once, before
-    the shuffle; names and dates after it.
+    the shuffle; names and dates after it. ``keep`` names landed columns to
+    pass on.
     """
     df = _order_columns(_ensure(deeds, TRANSACTION_COLUMNS), order)
     typed = with_deed_amounts(df).select(
@@ -176,7 +177,7 @@ def clean_transactions(deeds: DataFrame, order=SOURCE_ORDER, min_psf=500, max_ps
         "registration_doc_no", "locality", "district", "registration_date",
         "area_sqft", "total_price_inr", "price_per_sqft", "property_type",
         F.coalesce(valid_deed(min_psf, max_psf), F.lit(False)).alias("_valid"),
-        *_order_names(order),
+        *_order_names(order), *keep,
     ).filter(has_id("transaction_id"))
     rank = [F.col("_valid").desc()] + [F.col(c).asc() for c in _order_names(order)]
     first = first_per_key(typed, ["transaction_id"], rank).filter(F.col("_valid"))
@@ -185,6 +186,6 @@ def clean_transactions(deeds: DataFrame, order=SOURCE_ORDER, min_psf=500, max_ps
         title_case("locality").alias("locality"),
         "district",
         parse_date("registration_date").alias("registration_date"),
-        "area_sqft", "total_price_inr", "price_per_sqft", "property_type",
+        "area_sqft", "total_price_inr", "price_per_sqft", "property_type", *keep,
     )
-    return conform(cleaned, TRANSACTION_TYPES)
+    return conform(cleaned, TRANSACTION_TYPES | {c: deeds.schema[c].dataType for c in keep})

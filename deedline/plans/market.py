@@ -90,7 +90,12 @@ def supply_demand(staged_projects: DataFrame, staged_sales: DataFrame, default_d
     Frames count rows, so they span gaps between observed quarters; a
     locality in two districts repeats its sales in both rows.
     """
-    joined = _join_supply_demand(supply_by_quarter(staged_projects), demand_by_quarter(staged_sales), default_district)
+    return supply_against_demand(supply_by_quarter(staged_projects), demand_by_quarter(staged_sales), default_district)
+
+
+def supply_against_demand(supply: DataFrame, demand: DataFrame, default_district: str = DEFAULT_DISTRICT) -> DataFrame:
+    """``supply_demand`` from its quarterly sums; each row depends on its own locality alone."""
+    joined = _join_supply_demand(supply, demand, default_district)
     w = Window.partitionBy("locality").orderBy(
         F.col("report_quarter").asc_nulls_last(), F.col("district").asc_nulls_last()
     )

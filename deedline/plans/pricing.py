@@ -20,12 +20,21 @@ def price_fairness(staged_projects: DataFrame, staged_sales: DataFrame) -> DataF
     quarter and three preceding rows). Medians are carried as whole half-paise
     so the rolling mean and the premium are exact.
     """
-    market = staged_sales.groupBy("locality", "registration_quarter").agg(
+    return fairness_against(staged_projects, quarter_medians(staged_sales))
+
+
+def quarter_medians(staged_sales: DataFrame) -> DataFrame:
+    """Per locality and quarter, the median unit price in half-paise (``_med2``) and the number of sales (``_n``)."""
+    return staged_sales.groupBy("locality", "registration_quarter").agg(
         (F.round(percentile_paise("price_per_sqft", 0.5) * 2, 0)).cast("long").alias("_med2"),
         F.count(F.lit(1)).alias("_n"),
     )
+
+
+def fairness_against(staged_projects: DataFrame, medians: DataFrame) -> DataFrame:
+    """``price_fairness`` from quarterly medians; each row depends on its own locality alone."""
     w = Window.partitionBy("locality").orderBy(F.col("registration_quarter").asc_nulls_last()).rowsBetween(-3, 0)
-    market = market.withColumns({
+    market = medians.withColumns({
         "_mkt_sum": F.sum("_med2").over(w),
         "_mkt_rows": F.count(F.lit(1)).over(w),
         "market_txn_count": F.sum("_n").over(w).cast("bigint"),

@@ -794,6 +794,87 @@ SELECT 'projects' AS feed, (SELECT count(*) FROM project_filings) AS rows_landed
 UNION ALL SELECT 'complaints', (SELECT count(*) FROM complaint_filings), (SELECT count(*) FROM raw_complaints)
 UNION ALL SELECT 'transactions', (SELECT count(*) FROM deed_registrations), (SELECT count(*) FROM raw_transactions)"""
 
+# What is still to come, as of the end of 2026 (sales: of 2025).
+_FOLLOWED_CTE = """
+followed AS (
+  SELECT p.*, coalesce(c.risk_tier, 2)::INTEGER AS tier,
+         CASE WHEN actual_completion_date <= DATE '2026-12-31' THEN actual_completion_date - expected_completion_date END AS delay,
+         CASE WHEN actual_completion_date > DATE '2026-12-31'
+                OR (actual_completion_date IS NULL AND project_status IN ('ongoing', 'new_launch'))
+              THEN DATE '2026-12-31' - expected_completion_date END AS waited
+  FROM stg_projects p LEFT JOIN card c ON p.builder_key = c.builder_key
+  WHERE registration_date <= DATE '2026-12-31' AND expected_completion_date IS NOT NULL
+),
+deliveries AS (SELECT tier, delay AS d, count(*) AS n FROM followed WHERE delay IS NOT NULL GROUP BY ALL),
+curve AS (
+  SELECT tier, d, product(1 - n / (SELECT count(*) FROM followed f WHERE f.tier = e.tier AND coalesce(f.delay, f.waited) >= e.d))
+                  OVER (PARTITION BY tier ORDER BY d) AS s
+  FROM deliveries e
+),
+waiting AS (
+  SELECT f.*, coalesce((SELECT min(s) FROM curve c WHERE c.tier = f.tier AND d <= waited), 1) AS s_now FROM followed f WHERE waited IS NOT NULL
+)"""
+DELIVERY_FORECAST_SQL = _MARTS + "," + _FOLLOWED_CTE + """
+SELECT project_id, project_name, builder_name_raw AS builder_name, locality, expected_completion_date, tier AS builder_risk_tier,
+       waited::INTEGER AS overdue_days,
+       CASE WHEN waited >= 0 THEN 0.0 WHEN tier IN (SELECT tier FROM curve)
+            THEN 1 - coalesce((SELECT min(s) FROM curve c WHERE c.tier = w.tier AND d <= 0), 1) / s_now END::DOUBLE AS on_time_probability,
+       (expected_completion_date + (SELECT min(d) FROM curve c WHERE c.tier = w.tier AND d > waited AND s / s_now <= 0.5 + 1e-9)::INTEGER)::DATE AS likely_date,
+       (expected_completion_date + (SELECT min(d) FROM curve c WHERE c.tier = w.tier AND d > waited AND s / s_now <= 0.25 + 1e-9)::INTEGER)::DATE AS late_date
+FROM waiting w"""
+UPCOMING_SUPPLY_SQL = _MARTS + "," + _FOLLOWED_CTE + """,
+quarters AS (SELECT unnest(generate_series(DATE '2027-01-01', DATE '2060-01-01', INTERVAL 3 MONTH))::DATE AS q),
+spread AS (
+  SELECT locality, approved_units, q, date_trunc('quarter', expected_completion_date)::DATE = q AS promised,
+         ((CASE WHEN q = DATE '2027-01-01' THEN s_now ELSE coalesce((SELECT min(s) FROM curve c WHERE c.tier = w.tier AND d < q - expected_completion_date), 1) END)
+          - coalesce((SELECT min(s) FROM curve c WHERE c.tier = w.tier AND d < (q + INTERVAL 3 MONTH)::DATE - expected_completion_date), 1)) / s_now AS chance
+  FROM waiting w CROSS JOIN quarters
+)
+SELECT locality, q AS quarter, sum(CASE WHEN promised THEN approved_units ELSE 0 END)::BIGINT AS promised_units,
+       sum(approved_units * chance)::DOUBLE AS expected_units,
+       (SELECT count(*) FROM stg_transactions t WHERE t.locality = spread.locality
+        AND registration_date > DATE '2025-12-31' AND registration_date <= DATE '2026-12-31') AS sold_last_year
+FROM spread WHERE q <= (SELECT max(q) FROM spread WHERE promised OR chance > 0) GROUP BY locality, q"""
+SALES_NOWCAST_SQL = _ALL + f""",
+arrived AS (
+  SELECT {_strip('transaction_id')} AS transaction_id, date_trunc('quarter', min(landed_at))::DATE AS known
+  FROM deed_amounts WHERE ppsf_cents BETWEEN 50000 AND 10000000 GROUP BY 1
+),
+dated AS (
+  SELECT locality, registration_quarter AS q, datediff('quarter', registration_quarter, DATE '2025-10-01') AS age,
+         greatest(datediff('quarter', registration_quarter, known), 0) AS lag
+  FROM stg_transactions JOIN arrived USING (transaction_id) WHERE registration_quarter IS NOT NULL
+),
+known AS (SELECT * FROM dated WHERE lag <= age),
+step AS (
+  SELECT a, count(*) FILTER (WHERE lag <= a) AS before, count(*) FILTER (WHERE lag <= a + 1) AS after
+  FROM known JOIN (SELECT unnest(range(0, 400)) AS a) ON age >= a + 1 GROUP BY a
+),
+expected AS (
+  SELECT locality, q, age, count(*) AS units_known,
+         count(*) * coalesce((SELECT product(CASE WHEN before > 0 THEN after / before ELSE 1 END) FROM step WHERE a >= age), 1) AS units_expected
+  FROM known GROUP BY locality, q, age
+)
+SELECT e.locality, e.q AS quarter, e.age::INTEGER AS age, e.units_known, e.units_expected::DOUBLE AS units_expected,
+       (100 * (e.units_expected / p.units_expected - 1))::DOUBLE AS growth_pct
+FROM expected e LEFT JOIN expected p ON e.locality IS NOT DISTINCT FROM p.locality AND p.age = e.age + 1"""
+COMPLAINT_BACKLOG_SQL = _ALL + f""",
+filed AS (
+  SELECT lower({_strip('complaint_category')}) AS category, complaint_date AS since,
+         CASE WHEN lower({_strip('resolution_status')}) IS DISTINCT FROM 'pending' AND days_to_resolution IS NOT NULL
+              THEN complaint_date + greatest(days_to_resolution, 0) END AS closed_on
+  FROM stg_complaints WHERE complaint_date <= DATE '2026-12-31'
+),
+ends AS (
+  SELECT last_day((q + INTERVAL 2 MONTH)::DATE) AS quarter_end, q::DATE AS q
+  FROM (SELECT unnest(generate_series(date_trunc('quarter', min(since)), TIMESTAMP '2026-10-01', INTERVAL 3 MONTH)) AS q FROM filed)
+)
+SELECT category, quarter_end, count(*) FILTER (WHERE since BETWEEN q AND quarter_end) AS filed,
+       count(*) FILTER (WHERE closed_on BETWEEN q AND quarter_end) AS closed,
+       count(*) FILTER (WHERE since <= quarter_end AND (closed_on IS NULL OR closed_on > quarter_end)) AS open_at_end,
+       (quantile_cont(quarter_end - since, 0.5) FILTER (WHERE since <= quarter_end AND (closed_on IS NULL OR closed_on > quarter_end)))::DOUBLE AS median_open_days
+FROM filed CROSS JOIN ends GROUP BY category, quarter_end"""
+
 # Query name → reference statement.
 REFERENCE_SQL = {
     "clean_projects": CLEAN_PROJECTS_SQL,
@@ -856,4 +937,8 @@ REFERENCE_SQL = {
     "price_benchmark": PRICE_BENCHMARK_SQL,
     "kpi_builders": KPI_BUILDERS_SQL,
     "kpi_market": KPI_MARKET_SQL,
+    "delivery_forecast": DELIVERY_FORECAST_SQL,
+    "upcoming_supply": UPCOMING_SUPPLY_SQL,
+    "sales_nowcast": SALES_NOWCAST_SQL,
+    "complaint_backlog": COMPLAINT_BACKLOG_SQL,
 }

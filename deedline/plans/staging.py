@@ -34,8 +34,8 @@ def stg_complaints(raw_complaints: DataFrame) -> DataFrame:
     )
 
 
-def stg_transactions(raw_transactions: DataFrame, min_psf=500, max_psf=100000) -> DataFrame:
-    """Sales with a quarter column and a plausible unit price; undated rows stay."""
+def stg_transactions(raw_transactions: DataFrame, min_psf=500, max_psf=100000, keep=()) -> DataFrame:
+    """Sales with a quarter column and a plausible unit price; undated rows stay. ``keep`` names columns to pass on."""
     tid = F.col("transaction_id")
     if "registration_doc_no" in raw_transactions.columns:
         tid = F.coalesce(tid, F.col("registration_doc_no"))
@@ -44,7 +44,7 @@ def stg_transactions(raw_transactions: DataFrame, min_psf=500, max_psf=100000) -
     ).select(
         tid.alias("transaction_id"), "locality", "district", "registration_date",
         quarter_start("registration_date").alias("registration_quarter"),
-        "area_sqft", "total_price_inr", "price_per_sqft", "property_type",
+        "area_sqft", "total_price_inr", "price_per_sqft", "property_type", *keep,
     )
 
 

@@ -58,7 +58,8 @@ def _same(a, b):
 
 
 # The reference statements of these jobs end at this date.
-AS_OF = dict.fromkeys(("builder_scorecard_by_quarter", "quarter_spine", "trailing_price_benchmark", "price_benchmark"), {"as_of": "2026-12-31"})
+AS_OF = dict.fromkeys(("builder_scorecard_by_quarter", "quarter_spine", "trailing_price_benchmark", "price_benchmark",
+                       "delivery_forecast", "upcoming_supply", "complaint_backlog"), {"as_of": "2026-12-31"}) | {"sales_nowcast": {"as_of": "2025-12-31"}}
 
 
 @pytest.fixture(scope="module", params=["sf0.001", "odd"])
