@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from deedline.catalog import Registry
 from deedline.plans import (
-    builder_names, builders, complaints, features, filings, forecasts, loads, market, mart_refresh, measures, model, nowcast, pricing,
+    builder_names, builders, complaints, features, filings, forecasts, loads, market, mart_refresh, measures, model, nowcast, price_index as prices, pricing,
     quality, reports, staging, training,
 )
 from deedline.sources import csv_drop, landing, listings, sinks
@@ -164,6 +164,12 @@ def price_benchmark(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
     return pricing.price_benchmark(r.raw_projects, r.raw_transactions, as_of)
 
 
+def price_index(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the sums that the fit needs, so that sales are read once, and return the index."""
+    sums = sinks.write_table(prices.sale_sums(_reg(spark, folder).stg_transactions), f"{sinks.warehouse_root(spark)}/sale_sums")
+    return prices.price_index(spark.read.parquet(sums.path))
+
+
 # outlook
 def delivery_forecast(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
     """Write how late each risk tier delivers to the table of delivery curves, and judge unfinished projects by it."""
