@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from deedline.catalog import Registry
 from deedline.plans import cleaning, features, quality, reports
+from deedline.shipping import ship_by_value
 from deedline.sources import csv_drop, landing, listings, sinks
-from deedline.sources.headers import resolve_aliases
+from deedline.sources.headers import ALIASES, resolve_aliases
 
 RAW_TABLES = {"projects": "raw_projects", "complaints": "raw_complaints", "transactions": "raw_transactions"}
 MARTS = ("builder_scorecard", "supply_demand", "price_fairness", "delay_features")
@@ -96,46 +97,35 @@ def _parsed_once(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.parquet(sinks.write_table(rows, path).path)
 
 
-def _clean_feed(stacked: DataFrame, names: list[str], feed: str, order_cols: list[str]) -> DataFrame:
-    cleaner, columns = CLEANERS[feed]
-    present = [c for c in columns if c in names]
-    df = stacked
-    for c in columns:
-        if c not in df.columns:
-            df = df.withColumn(c, F.lit(None).cast("string"))
-    if feed == "projects":
-        return cleaner(df, order=order_cols, present=present)
-    return cleaner(df, order=order_cols)
+def _with_header_names(rows: DataFrame, feed: str) -> DataFrame:
+    """Add ``_named``: for canonical columns that a crawl's pages call otherwise, the name that they use.
 
+    Only names that mean a column are gathered for each crawl. On pages
+    without a header row the first record gives the names, so all names
+    together grow with the pages.
+    """
+    ship_by_value()
+    known = F.array(*[F.lit(n) for column, aliases in ALIASES[feed].items() for n in (column, *aliases)])
 
-def _canonical_fields(rows: DataFrame, feed: str) -> DataFrame:
-    """Rename each crawl's header names to canonical ones, crawl by crawl.
+    @F.udf("map<string,string>")
+    def named(names):
+        return {new: old for old, new in zip(names, resolve_aliases(names, feed)) if old != new}
 
-    The rename table is built from the distinct names of each crawl, which
-    are bounded by its header, and applied with ``transform_keys``.
-    """
-    names = rows.select("crawl_id", F.explode(F.map_keys("fields")).alias("k")).distinct().collect()
-    per_crawl: dict[int, list[str]] = {}
-    for r in names:
-        per_crawl.setdefault(r["crawl_id"], []).append(r["k"])
-    renames = []
-    for crawl, keys in per_crawl.items():
-        keys = sorted(keys)
-        for old, new in zip(keys, resolve_aliases(keys, feed)):
-            if old != new:
-                renames.append((crawl, old, new))
-    if not renames:
-        return rows
-    table = rows.sparkSession.createDataFrame(renames, "crawl_id bigint, k string, new_k string").groupBy(
-        "crawl_id"
-    ).agg(F.map_from_entries(F.collect_list(F.struct("k", "new_k"))).alias("_rename"))
-    joined = rows.join(F.broadcast(table), "crawl_id", "left")
-    return joined.withColumn(
-        "fields",
-        F.when(F.col("_rename").isNull(), F.col("fields")).otherwise(
-            F.transform_keys("fields", lambda k, v: F.coalesce(F.col("_rename")[k], k))
-        ),
-    ).drop("_rename")
+    found = rows.select("crawl_id", F.explode(F.array_intersect(F.map_keys("fields"), known)).alias("name"))
+    per_crawl = found.groupBy("crawl_id").agg(F.sort_array(F.collect_set("name")).alias("names"))
+    return rows.join(per_crawl.select("crawl_id", named("names").alias("_named")), "crawl_id", "left")
+
+
+def _stack_scraped(rows: DataFrame, feed: str, order: list[str]) -> DataFrame:
+    """One text column for each canonical column of the feed, and all other named values as JSON in ``other_fields``."""
+    columns = CLEANERS[feed][1]
+    name = {c: F.coalesce(F.col("_named")[c], F.lit(c)) for c in columns}
+    named = _with_header_names(rows, feed).withColumn("_names", F.array(*name.values()))
+    return named.select(
+        *order, *[F.col("fields")[F.col("_names")[i]].alias(c) for i, c in enumerate(columns)],
+        F.to_json(F.map_filter("fields", lambda k, _: ~F.array_contains("_names", k)), {"ignoreNullFields": "false"}).alias("other_fields"),
+        *([F.map_contains_key("fields", F.col("_names")[columns.index("approved_units")]).alias("_units_present")] if feed == "projects" else []),
+    )
 
 
 def scrape_and_load(spark: SparkSession, folder: str, warehouse: str | None = None,
@@ -148,15 +138,15 @@ def scrape_and_load(spark: SparkSession, folder: str, warehouse: str | None = No
     order = ["crawl_id", "page_no", "row_no"]
     out = []
     for feed in ("projects", "complaints"):
-        feed_rows = _canonical_fields(rows.filter(F.col("feed") == feed), feed)
-        stats = feed_rows.agg(
-            F.count_distinct("crawl_id", "page_no").alias("pages"), F.count(F.lit(1)).alias("rows")
+        stacked = _parsed_once(_stack_scraped(rows.filter(F.col("feed") == feed), feed, order), f"{root}/scraped_{feed}")
+        stats = stacked.agg(
+            F.count_distinct("crawl_id", "page_no").alias("pages"), F.count(F.lit(1)).alias("rows"),
+            *([F.bool_or("_units_present").alias("units")] if feed == "projects" else []),
         ).collect()[0]
-        names = sorted(r[0] for r in feed_rows.select(F.explode(F.map_keys("fields"))).distinct().collect())
-        stacked = feed_rows.select(*order, *[F.col("fields")[n].alias(n) for n in names])
-        sinks.save_csv(stacked, f"{root}/scraped_{feed}_csv")
-        stacked = stacked.withColumn("_units_present", F.lit(True))
-        cleaned = _clean_feed(stacked, names, feed, order)
+        sinks.save_csv(stacked.drop("_units_present"), f"{root}/scraped_{feed}_csv")
+        if feed == "projects":  # a column that some page has is there for all rows
+            stacked = stacked.withColumn("_units_present", F.lit(bool(stats["units"])))
+        cleaned = CLEANERS[feed][0](stacked, order=order)
         n = sinks.replace_table(cleaned, f"{root}/{RAW_TABLES[feed]}", stamp).rows
         out.append((feed, stats["pages"] or 0, stats["rows"] or 0, n))
     return _report(spark, out, "feed string, pages_used bigint, rows_scraped bigint, rows_loaded bigint")
@@ -174,12 +164,11 @@ def csv_drop_load(spark: SparkSession, folder: str, warehouse: str | None = None
     for feed in ("projects", "complaints", "transactions"):
         feed_rows = records.filter(F.col("feed") == feed)
         stats = feed_rows.agg(F.count(F.lit(1)).alias("rows")).collect()[0]
-        names = sorted(r[0] for r in feed_rows.select(F.explode(F.map_keys("fields"))).distinct().collect())
         stacked = feed_rows.select(
-            *order, *[F.col("fields")[n].alias(n) for n in names],
+            *order, *[F.col("fields")[c].alias(c) for c in CLEANERS[feed][1]],
             F.map_contains_key("fields", "approved_units").alias("_units_present"),
         )
-        cleaned = _clean_feed(stacked, names, feed, order)
+        cleaned = CLEANERS[feed][0](stacked, order=order)
         n = sinks.replace_table(cleaned, f"{root}/{RAW_TABLES[feed]}", stamp).rows
         out.append((feed, picked.get(feed, 0), stats["rows"] or 0, n))
     return _report(spark, out, "feed string, files_used bigint, rows_landed bigint, rows_loaded bigint")
