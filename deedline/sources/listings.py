@@ -20,6 +20,7 @@ from deedline.sources.headers import LISTING_COLUMNS, mangle_duplicates, snake
 
 PAGE_SIZE = 20
 DEFAULT_PAGES = 350
+PAGES_AT_ONCE = 100
 _TOTAL_HINT = re.compile(r"total|records|showing", re.I)
 _NUMBER = re.compile(r"[\d,]+")
 _ASCII_LETTER = re.compile(r"[A-Za-z]")
@@ -126,20 +127,23 @@ PARSED_SCHEMA = (
 
 
 def _parse_batches(batches):
-    for pdf in batches:
-        totals, tables, records = [], [], []
-        for html, feed in zip(pdf["html"], pdf["feed"]):
-            p = _PageParser()
-            p.feed(html)
-            p.close()
-            totals.append(advertised_total(p.texts))
-            tables.append(p.has_table)
-            records.append(table_records(p.rows, feed))
-        yield pd.DataFrame({
-            "crawl_id": pdf["crawl_id"], "feed": pdf["feed"], "page_no": pdf["page_no"],
-            "advertised_total": pd.array(totals, dtype="Int64"), "has_table": tables,
-            "records": records,
-        })
+    """Parse ``PAGES_AT_ONCE`` pages at a time: their records take many times the memory of the stored pages."""
+    for batch in batches:
+        for start in range(0, len(batch), PAGES_AT_ONCE):
+            pdf = batch.iloc[start:start + PAGES_AT_ONCE]
+            totals, tables, records = [], [], []
+            for html, feed in zip(pdf["html"], pdf["feed"]):
+                p = _PageParser()
+                p.feed(html)
+                p.close()
+                totals.append(advertised_total(p.texts))
+                tables.append(p.has_table)
+                records.append(table_records(p.rows, feed))
+            yield pd.DataFrame({
+                "crawl_id": pdf["crawl_id"].array, "feed": pdf["feed"].array, "page_no": pdf["page_no"].array,
+                "advertised_total": pd.array(totals, dtype="Int64"), "has_table": tables,
+                "records": records,
+            })
 
 
 def fetched_pages(pages: DataFrame) -> DataFrame:

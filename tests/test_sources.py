@@ -98,3 +98,15 @@ def test_refresh_beside_another_load(spark, data_dir, tmp_path):
         report = loads.nightly_refresh(spark, folder, wh).collect()
         other.result()
     assert len(report) == 30 and all(r.passed == (r.failures == 0) for r in report)
+
+
+def test_pages_are_parsed_a_few_at_a_time():
+    import pandas as pd
+
+    n = 2 * listings.PAGES_AT_ONCE + 1
+    stored = pd.DataFrame({"crawl_id": 1, "feed": "projects", "page_no": range(1, n + 1), "html": [page(i % 3, i) for i in range(n)]})
+    parsed = list(listings._parse_batches([stored]))
+    assert [len(p) for p in parsed] == [listings.PAGES_AT_ONCE] * 2 + [1]
+    whole = pd.concat(parsed)
+    assert list(whole["page_no"]) == list(range(1, n + 1))
+    assert [len(r) for r in whole["records"]] == [i % 3 for i in range(n)]
