@@ -63,3 +63,14 @@ def test_backtest_without_both_classes_fits_nothing(rows, tmp_path):
     for r in training.backtest(one_class, one_class, "2023-01-01", warehouse=str(tmp_path)).collect():
         assert r.train_rows > 0 and r.test_rows > 0 and r.delayed_share is not None
         assert (r.roc_auc, r.precision_delayed, r.recall_delayed, r.accuracy) == (None,) * 4
+
+
+def test_passes_over_training_rows_report_little(spark, rows):
+    """Kept rows hold the same values without the plan that made them, and tasks don't multiply with the rows."""
+    wide = rows.groupBy("project_id").agg(*[F.max(c).alias(c) for c in FEATURES]).join(rows.select("project_id", "is_delayed"), "project_id")
+    kept = model.keep_rows(wide)
+    plan = kept._jdf.queryExecution().executedPlan().toString()
+    assert "Aggregate" not in plan and "Join" not in plan
+    assert sorted(map(repr, kept.collect())) == sorted(map(repr, wide.collect()))
+    kept.unpersist()
+    assert [model.tasks_per_pass(n, 12) for n in (0, 400, 120_000, 6_000_000, 40_000_000)] == [1, 1, 3, 12, 41]
