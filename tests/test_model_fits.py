@@ -74,3 +74,15 @@ def test_passes_over_training_rows_report_little(spark, rows):
     assert sorted(map(repr, kept.collect())) == sorted(map(repr, wide.collect()))
     kept.unpersist()
     assert [model.tasks_per_pass(n, 12) for n in (0, 400, 120_000, 6_000_000, 40_000_000)] == [1, 1, 3, 12, 41]
+
+
+def test_the_split_is_joined_once_for_all_parameters(spark, rows):
+    """Prepared rows and everything learned from them come from one joined table, with the same values as the single steps."""
+    prepared, medians, scaling, weights = model.prepare(rows)
+    assert "Join" not in prepared._jdf.queryExecution().executedPlan().toString()
+    split = model.stratified_split(rows)
+    assert {r.project_id: r.split for r in prepared.collect()} == {r.project_id: r.split for r in split.collect()}
+    assert medians == {r.feature: r.train_median for r in model.median_impute(rows, split).collect()}
+    for r in model.standardize(model.apply_impute(rows, medians), split).collect():
+        assert scaling[r.feature] == pytest.approx((r["mean"], r["std"]))
+    assert weights == {r.is_delayed: (r.logistic_weight, r.boosted_weight) for r in model.class_weights(split).collect()}
