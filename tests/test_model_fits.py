@@ -1,6 +1,7 @@
 """The fitted models: optimum of the logistic loss, scaling, weights, and the back-test."""
 
 import datetime as dt
+import threading
 
 import numpy as np
 import pytest
@@ -86,3 +87,15 @@ def test_the_split_is_joined_once_for_all_parameters(spark, rows):
     for r in model.standardize(model.apply_impute(rows, medians), split).collect():
         assert scaling[r.feature] == pytest.approx((r["mean"], r["std"]))
     assert weights == {r.is_delayed: (r.logistic_weight, r.boosted_weight) for r in model.class_weights(split).collect()}
+
+
+def test_backtest_fits_both_encodings_at_once(rows, tmp_path, monkeypatch):
+    fit, both = model.fit_models, threading.Barrier(2)
+
+    def meeting(*args, **settings):
+        both.wait(timeout=60)  # breaks if one fit has to end before the other begins
+        return fit(*args, **settings)
+
+    monkeypatch.setattr(model, "fit_models", meeting)
+    got = training.backtest(rows, rows, "2023-01-01", trees=2, warehouse=str(tmp_path)).collect()
+    assert len(got) == 4 and all(r.roc_auc is not None for r in got)
